@@ -2,13 +2,13 @@
 
 from tillroll.operators.latest import latest_per_key
 from tillroll.operators.months import carry_forward_months, month_sequence, spread_months
-from tillroll.operators.ranking import count_rank, keep_top
+from tillroll.operators.ranking import keep_top, weighted_rank
 
 __all__ = [
     "carry_forward_months",
-    "count_rank",
     "keep_top",
     "latest_per_key",
     "month_sequence",
     "spread_months",
+    "weighted_rank",
 ]

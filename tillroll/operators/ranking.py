@@ -4,12 +4,10 @@
 limit on both sides of the shuffle.  Use it on inputs that are already aggregated, so a
 group is bounded (names per customer, days per customer, names per month).
 
-``count_rank`` gives SQL ``RANK()`` semantics for rows whose groups can be huge (one
-shopper may hold a third of all rows).  A window over such a group would run in one
-task; instead rows are counted per (group, order value) with map-side partial
-aggregation, the counts are ranked in a window whose size is the number of distinct
-order values, and the ranks are joined back on (group, order value), a key that spreads
-the hot group over many tasks.
+``weighted_rank`` gives SQL ``RANK()`` semantics over rows folded into (key, units)
+pairs.  Groups can be huge (one shopper may hold a third of all rows), so raw rows are
+never windowed per group: they are folded first with map-side partial aggregation, and
+the window sees one row per distinct key of a group.
 """
 
 from __future__ import annotations
@@ -29,28 +27,23 @@ def keep_top(df: DataFrame, by: Sequence[str], order: Sequence[Column], rank_col
     return kept.drop("_rank")
 
 
-def count_rank(
+def weighted_rank(
     df: DataFrame,
     by: Sequence[str],
     order_col: str,
     rank_col: str,
+    weight: str,
     descending: bool = False,
-    weight: str | None = None,
 ) -> DataFrame:
-    """Add ``rank_col`` = 1 + number of rows of the same ``by`` group with a strictly earlier
-    (or, when ``descending``, later) ``order_col`` value.
+    """Add ``rank_col`` = 1 + total ``weight`` of the rows of the same ``by`` group whose date
+    ``order_col`` is strictly earlier (or, when ``descending``, later).
 
-    ``weight`` names a column of row multiplicities when ``df`` holds pre-aggregated rows.
-    NULL order values sort first ascending and last descending, as Spark's default does.
+    This is SQL ``RANK()`` over rows that were folded into (key, multiplicity) pairs: the window
+    runs over the folded rows, one per distinct key, not over the units they stand for.
+    ``order_col`` must be a non-NULL date.
     """
-    units = F.col(weight) if weight else F.lit(1)
-    per_value = df.groupBy(*by, order_col).agg(F.sum(units).alias("_n"))
-    direction = F.desc(order_col) if descending else F.asc(order_col)
-    before = Window.partitionBy(*by).orderBy(direction).rowsBetween(Window.unboundedPreceding, -1)
-    ranks = per_value.select(
-        *by,
-        order_col,
-        (F.coalesce(F.sum("_n").over(before), F.lit(0)) + 1).cast("int").alias(rank_col),
-    )
-    cond = [df[c].eqNullSafe(ranks[c]) for c in (*by, order_col)]
-    return df.join(ranks, cond, "inner").select(df["*"], ranks[rank_col])
+    day = F.unix_date(F.col(order_col))
+    ordered = Window.partitionBy(*by).orderBy(day.desc() if descending else day.asc())
+    before = ordered.rangeBetween(Window.unboundedPreceding, -1)
+    rank = F.coalesce(F.sum(weight).over(before), F.lit(0)) + 1
+    return df.withColumn(rank_col, rank.cast("int"))

@@ -7,8 +7,9 @@ menu rows.
 Purchases are first folded to one row per (customer, day, product) with a ``units``
 count.  That partial aggregation happens before any shuffle, so the member join and the
 per-customer windows see at most days x products rows of even the busiest shopper.
-Results that list purchases one row per unit are expanded back at the end, in tasks keyed
-by (customer, day), so no single task emits one shopper's whole history.
+Results that list purchases one row per unit are expanded back at the end, after the folded
+rows are hash-spread on (customer, day, product), so no single task emits one shopper's
+whole history.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.operators import count_rank, latest_per_key
+from tillroll.operators import keep_top, latest_per_key, weighted_rank
 from tillroll.plans.sales import BASE_RATE, BONUS_PRODUCTS, BONUS_RATE, item_rate
 
 BASE_PRODUCTS = ("ramen", "curry")
@@ -39,28 +40,32 @@ def member_purchase_units(purchases: DataFrame, menu: DataFrame, members: DataFr
 
 
 def expand_units(df: DataFrame) -> DataFrame:
-    """One row per unit again: a folded row with units = n becomes n identical rows."""
-    return df.withColumn("_unit", F.explode(F.sequence(F.lit(1), F.col("units").cast("int")))).drop("_unit", "units")
+    """One row per unit again: a folded row with units = n becomes n identical rows.
+
+    The folded rows are first spread by (customer, day, product) so the expansion of a busy
+    shopper runs in many tasks rather than in the task that ranked them.
+    """
+    spread = df.repartition("customer_id", "order_date", "product_id")
+    return spread.withColumn("_unit", F.explode(F.sequence(F.lit(1), F.col("units").cast("int")))).drop("_unit", "units")
 
 
 def member_purchases_ranked(purchases: DataFrame, menu: DataFrame, members: DataFrame) -> DataFrame:
     """Members' purchases on or after joining, ranked by day, earliest first (same day, same rank)."""
     kept = member_purchase_units(purchases, menu, members).where(F.col("order_date") >= F.col("join_date"))
-    ranked = count_rank(kept, ["customer_id"], "order_date", "purchase_rank", weight="units")
+    ranked = weighted_rank(kept, ["customer_id"], "order_date", "purchase_rank", weight="units")
     return expand_units(ranked).select("customer_id", "order_date", "product_name", "purchase_rank")
 
 
 def pre_member_purchases_ranked(purchases: DataFrame, menu: DataFrame, members: DataFrame) -> DataFrame:
     """Members' purchases before joining, ranked by day, latest first."""
     kept = member_purchase_units(purchases, menu, members).where(F.col("order_date") < F.col("join_date"))
-    ranked = count_rank(kept, ["customer_id"], "order_date", "purchase_rank", descending=True, weight="units")
+    ranked = weighted_rank(kept, ["customer_id"], "order_date", "purchase_rank", weight="units", descending=True)
     return expand_units(ranked).select("customer_id", "order_date", "product_name", "purchase_rank")
 
 
 def _rows_on_extreme_day(kept: DataFrame, latest: bool) -> DataFrame:
-    pick = F.max("order_date") if latest else F.min("order_date")
-    day = kept.groupBy("customer_id").agg(pick.alias("order_date"))
-    on_day = kept.join(day, ["customer_id", "order_date"], "inner")
+    order = F.desc("order_date") if latest else F.asc("order_date")
+    on_day = keep_top(kept, ["customer_id"], [order])
     return expand_units(on_day).select("customer_id", "order_date", "product_name")
 
 
