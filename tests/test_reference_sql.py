@@ -7,7 +7,7 @@ import pytest
 
 from tests.compare import compare, duck_connection
 from tillroll import queries
-from tillroll.plans import has_reference_sql, reference_sql
+from tillroll.reference import has_reference_sql, reference_sql
 
 NAMES = sorted(
     name

@@ -9,6 +9,7 @@ from tillroll.functions.columns import (
     month_start,
     next_month_start,
     signed_amount,
+    utc_date,
     utc_midnight,
 )
 
@@ -21,5 +22,6 @@ __all__ = [
     "month_start",
     "next_month_start",
     "signed_amount",
+    "utc_date",
     "utc_midnight",
 ]

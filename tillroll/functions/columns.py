@@ -68,3 +68,8 @@ def is_customer_code(c: str | Column) -> Column:
     """True for a well-formed shopper code; a trailing blank or lower-case prefix fails."""
     c = _col(c)
     return (F.length(c) == 11) & c.rlike(CUSTOMER_CODE_PATTERN)
+
+
+def utc_date(ts: str | Column) -> Column:
+    """The UTC calendar date of an instant, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(_col(ts)) / 86400).cast("int"))

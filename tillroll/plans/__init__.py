@@ -1,18 +1,9 @@
 """The analyses: pure functions from input DataFrames to a lazy result DataFrame.
 
-Each query that has an exact definition also ships the DuckDB SQL it must agree with, as
-``<query>.sql`` in this folder; tests run both and compare.
+Queries with an exact definition ship the DuckDB SQL they must agree with as
+``<query>.sql`` in this folder (see ``tillroll.reference``).
 """
 
-from __future__ import annotations
+from tillroll.reference import has_reference_sql, reference_sql
 
-from importlib import resources
-
-
-def reference_sql(name: str) -> str:
-    """The DuckDB SQL that states the result of query ``name`` over tables named as in a data set."""
-    return resources.files(__package__).joinpath(f"{name}.sql").read_text()
-
-
-def has_reference_sql(name: str) -> bool:
-    return resources.files(__package__).joinpath(f"{name}.sql").is_file()
+__all__ = ["has_reference_sql", "reference_sql"]

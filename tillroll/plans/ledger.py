@@ -34,10 +34,8 @@ def daily_totals(
     )
 
 
-def daily_running_totals(
-    transactions: DataFrame, credit_types: Sequence[str] = CREDIT_TYPES, debit_types: Sequence[str] = DEBIT_TYPES
-) -> DataFrame:
-    """Cumulative deposits and expenses per customer and day.
+def running_from_daily(daily: DataFrame) -> DataFrame:
+    """Cumulative deposits and expenses per customer and day, from ``daily_totals`` rows.
 
     The frame is RANGE up to the current day with NULL days last, so an undated day covers
     every row of the customer and dated days leave undated rows out.
@@ -47,7 +45,7 @@ def daily_running_totals(
         .orderBy(F.asc_nulls_last("txn_date"))
         .rangeBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    return daily_totals(transactions, credit_types, debit_types).select(
+    return daily.select(
         "customer_id",
         "txn_date",
         F.coalesce(F.sum("credit").over(upto), F.lit(0)).alias("cumulative_deposit"),
@@ -55,6 +53,25 @@ def daily_running_totals(
     )
 
 
+def daily_running_totals(
+    transactions: DataFrame, credit_types: Sequence[str] = CREDIT_TYPES, debit_types: Sequence[str] = DEBIT_TYPES
+) -> DataFrame:
+    return running_from_daily(daily_totals(transactions, credit_types, debit_types))
+
+
+def closing_balance_from_daily(daily: DataFrame) -> DataFrame:
+    """Month-end balances with the one-month carry (see ``monthly_closing_balance``), from ``daily_totals`` rows."""
+    running = running_from_daily(daily)
+    monthly = running.groupBy("customer_id", month_start("txn_date").alias("month_start")).agg(
+        (F.max("cumulative_deposit") - F.max("cumulative_expense")).alias("closing_balance")
+    )
+    active = monthly.where(F.col("month_start").isNotNull())
+    spread = spread_months(active, ["customer_id"], "month_start")
+    return spread.select(
+        "customer_id", "month_start", F.when(F.col("_pos") <= 1, F.col("closing_balance")).alias("closing_balance")
+    )
+
+
 def running_totals(
     transactions: DataFrame, credit_types: Sequence[str] = CREDIT_TYPES, debit_types: Sequence[str] = DEBIT_TYPES
 ) -> DataFrame:
@@ -112,11 +129,7 @@ def monthly_closing_balance(
     Active months hold their balance; the first idle month after an active one repeats it
     and later idle months in the same gap are NULL (a one-step carry of the unfilled value).
     """
-    active = active_month_balance(transactions, credit_types, debit_types).where(F.col("month_start").isNotNull())
-    spread = spread_months(active, ["customer_id"], "month_start")
-    return spread.select(
-        "customer_id", "month_start", F.when(F.col("_pos") <= 1, F.col("closing_balance")).alias("closing_balance")
-    )
+    return closing_balance_from_daily(daily_totals(transactions, credit_types, debit_types))
 
 
 def monthly_net(

@@ -1,5 +1,9 @@
 """Every analysis bound to a data-set folder: ``fn(spark, data_dir) -> DataFrame``.
 
+Jobs that write tables publish them below ``spark.checkpoint.dir`` (see
+``tillroll.sources.tables.output_root``), one folder per input data set, and return the
+published rows.  Streaming jobs run until they have caught up with the files present.
+
 A data-set folder holds ``purchases``, ``menu``, ``loyalty_members``,
 ``customer_transactions``, ``customer_nodes`` and ``regions`` as ``<name>.parquet``.  These
 functions read the tables with their declared schemas and call the analyses with their
@@ -10,9 +14,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.plans import ledger, loyalty, nodes, quality, sales
+from tillroll.plans import jobs, ledger, loyalty, nodes, quality, sales
 from tillroll.sources import dataset_row_counts as _dataset_row_counts
-from tillroll.sources import read_table
+from tillroll.sources import ingest, read_table
+from tillroll.sources.tables import output_root, read_latest
+from tillroll.streaming import ledger as ledger_streams
+from tillroll.streaming import purchases as purchase_streams
+from tillroll.streaming.feeds import run_to_end, table_stream
 
 
 def _sales(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -230,3 +238,116 @@ def region_monthly_closing_balance(spark: SparkSession, data_dir: str) -> DataFr
     return nodes.region_monthly_closing_balance(
         _ledger(spark, data_dir), read_table(spark, data_dir, "customer_nodes"), read_table(spark, data_dir, "regions")
     )
+
+
+# Ingestion and table maintenance
+
+
+def purchases_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ingest.ingest_purchases(spark, data_dir, output_root(spark, data_dir)).table
+
+
+def transactions_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ingest.ingest_transactions(spark, data_dir, output_root(spark, data_dir)).table
+
+
+def menu_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ingest.ingest_menu(spark, data_dir, output_root(spark, data_dir)).table
+
+
+def loyalty_members_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ingest.ingest_loyalty_members(spark, data_dir, output_root(spark, data_dir)).table
+
+
+def customer_nodes_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ingest.ingest_customer_nodes(spark, data_dir, output_root(spark, data_dir)).table
+
+
+def regions_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ingest.load_regions(spark, data_dir, output_root(spark, data_dir)).table
+
+
+def _upsert(spark: SparkSession, data_dir: str, name: str, key: str, version_col: str) -> DataFrame:
+    root = f"{output_root(spark, data_dir)}/upserts"
+    table_dir = f"{root}/{name}"
+    stream = table_stream(spark, data_dir, name)
+    run_to_end(*ledger_streams.start_upsert(spark, stream, table_dir, [key], version_col, f"{root}/_checkpoints/{name}"))
+    table = read_latest(spark, table_dir)
+    return table if table is not None else read_table(spark, data_dir, name).limit(0)
+
+
+def transactions_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _upsert(spark, data_dir, "customer_transactions", "txn_id", "loaded_at")
+
+
+def members_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _upsert(spark, data_dir, "loyalty_members", "customer_id", "updated_at")
+
+
+# Jobs
+
+
+def restaurant_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    purchases, menu, members = _loyalty(spark, data_dir)
+    return jobs.restaurant_report_job(spark, purchases, menu, members, f"{output_root(spark, data_dir)}/restaurant_report")
+
+
+def closing_balance_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return jobs.closing_balance_job(spark, _ledger(spark, data_dir), f"{output_root(spark, data_dir)}/closing_balance")
+
+
+# Streams, each run until it has caught up with the files present
+
+
+def _stream_dir(spark: SparkSession, data_dir: str) -> str:
+    return f"{output_root(spark, data_dir)}/streams"
+
+
+def purchases_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    out = _stream_dir(spark, data_dir)
+    run_to_end(*purchase_streams.start_purchases_ingest(table_stream(spark, data_dir, "purchases"), out))
+    return purchase_streams.read_purchases_ingest(spark, out)
+
+
+def stream_customer_spend(spark: SparkSession, data_dir: str) -> DataFrame:
+    out = _stream_dir(spark, data_dir)
+    stream = table_stream(spark, data_dir, "purchases")
+    run_to_end(*purchase_streams.start_customer_spend(stream, read_table(spark, data_dir, "menu"), out))
+    return purchase_streams.read_table(spark, out, "customer_spend", "customer_id string, amount_spent bigint")
+
+
+def stream_customer_visit_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    out = _stream_dir(spark, data_dir)
+    run_to_end(*purchase_streams.start_customer_visit_days(table_stream(spark, data_dir, "purchases"), out))
+    return purchase_streams.read_table(spark, out, "customer_visit_days", "customer_id string, days_visited bigint")
+
+
+def stream_daily_product_units(spark: SparkSession, data_dir: str) -> DataFrame:
+    out = _stream_dir(spark, data_dir)
+    stream = table_stream(spark, data_dir, "purchases")
+    run_to_end(*purchase_streams.start_daily_product_units(stream, read_table(spark, data_dir, "menu"), out))
+    return purchase_streams.read_table(spark, out, "daily_product_units", "order_date date, product_name string, units bigint")
+
+
+def stream_hourly_ingest_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    out = _stream_dir(spark, data_dir)
+    run_to_end(*purchase_streams.start_hourly_ingest_volume(spark, table_stream(spark, data_dir, "purchases"), out))
+    return purchase_streams.read_table(
+        spark, out, "hourly_ingest_volume", "hour_start timestamp, arrived_rows bigint, late_rows bigint"
+    )
+
+
+def stream_transactions_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    out = _stream_dir(spark, data_dir)
+    run_to_end(*ledger_streams.start_transactions_dedup(table_stream(spark, data_dir, "customer_transactions"), out))
+    return spark.read.parquet(f"{out}/transactions_dedup")
+
+
+def stream_monthly_closing_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    out = _stream_dir(spark, data_dir)
+    run_to_end(
+        *ledger_streams.start_monthly_closing_balance(spark, table_stream(spark, data_dir, "customer_transactions"), out)
+    )
+    return purchase_streams.read_table(
+        spark, out, "monthly_closing_balance", "customer_id bigint, month_start date, closing_balance bigint"
+    )

@@ -32,16 +32,12 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "tillr
 def shared_dir(spark: SparkSession) -> str:
     """The folder all executors share, as named by ``spark.checkpoint.dir``.
 
-    Jobs write their tables and streaming checkpoints below it, and long plans are cut
-    there with ``DataFrame.checkpoint()``.  It is never chosen by the library: a cluster
-    names it, and tests set it only when it is unset.
+    Jobs publish their tables and streaming checkpoints below it, so a rerun or a restart in
+    a new application finds them again.  The configured folder is used as given; when only
+    ``SparkContext.setCheckpointDir`` was called (as tests do), that folder is used.  The
+    library never picks one itself.
     """
-    folder = spark.sparkContext.getCheckpointDir()
-    if not folder:
-        folder = spark.conf.get("spark.checkpoint.dir", None)
-        if folder:
-            spark.sparkContext.setCheckpointDir(folder)
-            folder = spark.sparkContext.getCheckpointDir()
+    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not folder:
         raise RuntimeError("spark.checkpoint.dir is not set; name a folder that every executor can reach")
     return folder.rstrip("/")

@@ -1,0 +1,63 @@
+"""Keeping a latest-version-per-key table current as batches of rows arrive.
+
+Merging a batch unions it with the table's current version and keeps, per key, the row
+with the greatest version column (``max_by``, partially aggregated before the shuffle).
+Rows that tie on (key, version) are identical, so merging is idempotent: merging a batch
+twice, or replaying a batch after a stop, gives the same table, and any split of the input
+into batches gives the same final table.  Each merge publishes a new table version.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterable, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tillroll.operators import latest_per_key
+from tillroll.sources.tables import publish, read_latest
+
+
+def merge_batch(spark: SparkSession, batch: DataFrame, table_dir: str, key: Sequence[str], version_col: str) -> DataFrame:
+    """Merge one batch into the table at ``table_dir`` and return the new current table."""
+    current = read_latest(spark, table_dir)
+    rows = batch if current is None else current.select(*batch.columns).unionByName(batch)
+    return publish(spark, latest_per_key(rows, key, version_col), table_dir)
+
+
+def merge_batches(
+    spark: SparkSession, batches: Iterable[DataFrame], table_dir: str, key: Sequence[str], version_col: str
+) -> DataFrame | None:
+    """Merge batches in arrival order; returns the final table (None when there was no batch)."""
+    table = None
+    for batch in batches:
+        table = merge_batch(spark, batch, table_dir, key, version_col)
+    return table
+
+
+def _null_safe_on(left: DataFrame, right: DataFrame, key: Sequence[str]):
+    cond = None
+    for c in key:
+        term = left[c].eqNullSafe(right[c])
+        cond = term if cond is None else cond & term
+    return cond
+
+
+def replace_keys(spark: SparkSession, updates: DataFrame, table_dir: str, key: Sequence[str]) -> DataFrame:
+    """Publish the table with the rows of ``updates`` replacing those of equal ``key`` (NULLs
+    equal); keys absent from ``updates`` keep their rows.  Used for update-mode stream output."""
+    current = read_latest(spark, table_dir)
+    if current is None:
+        return publish(spark, updates, table_dir)
+    kept = current.join(updates.select(*key), _null_safe_on(current, updates, key), "left_anti")
+    return publish(spark, kept.select(*updates.columns).unionByName(updates), table_dir)
+
+
+def replace_groups(
+    spark: SparkSession, fresh: DataFrame, touched: DataFrame, table_dir: str, key: Sequence[str]
+) -> DataFrame:
+    """Publish the table with every row of the ``touched`` groups replaced by ``fresh``."""
+    current = read_latest(spark, table_dir)
+    if current is None:
+        return publish(spark, fresh, table_dir)
+    kept = current.join(touched.select(*key), _null_safe_on(current, touched, key), "left_anti")
+    return publish(spark, kept.select(*fresh.columns).unionByName(fresh), table_dir)
