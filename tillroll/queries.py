@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.plans import jobs, ledger, loyalty, nodes, quality, sales
+from tillroll.plans import approx, jobs, ledger, loyalty, nodes, propensity, quality, sales, segments
 from tillroll.sources import dataset_row_counts as _dataset_row_counts
 from tillroll.sources import ingest, read_table
 from tillroll.sources.tables import output_root, read_latest
@@ -240,6 +240,36 @@ def region_monthly_closing_balance(spark: SparkSession, data_dir: str) -> DataFr
     )
 
 
+# Approximate analyses
+
+
+def approx_customer_visit_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_customer_visit_days(read_table(spark, data_dir, "purchases"))
+
+
+def approx_monthly_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_monthly_active_customers(_ledger(spark, data_dir))
+
+
+def approx_balance_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_balance_quantiles(_ledger(spark, data_dir))
+
+
+def approx_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_top_products(*_sales(spark, data_dir))
+
+
+# Targeting
+
+
+def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    return segments.customer_segments(*_sales(spark, data_dir))
+
+
+def member_join_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
+    return propensity.member_join_propensity(*_loyalty(spark, data_dir))
+
+
 # Ingestion and table maintenance
 
 
