@@ -67,15 +67,20 @@ def fit_join_model(rows: DataFrame, reg_param: float = 0.01) -> PipelineModel:
         stages=[
             VectorAssembler(inputCols=FEATURES, outputCol="raw_features"),
             StandardScaler(inputCol="raw_features", outputCol="features"),
-            LogisticRegression(featuresCol="features", labelCol="label", regParam=reg_param, maxIter=50),
+            LogisticRegression(featuresCol="features", labelCol="label", regParam=reg_param, maxIter=25),
         ]
     )
     return pipeline.fit(rows)
 
 
 def member_join_propensity(purchases: DataFrame, menu: DataFrame, members: DataFrame) -> DataFrame:
-    """Non-members with their behaviour features and ``join_score``, the modelled probability of joining."""
-    rows = training_rows(purchases, menu, members)
+    """Non-members with their behaviour features and ``join_score``, the modelled probability of joining.
+
+    The training rows are checkpointed to the session's shared checkpoint folder first: the
+    scaler, the optimiser's passes and the scoring all read them, and the stored copy both
+    saves recomputing the feature joins and survives the loss of an executor.
+    """
+    rows = training_rows(purchases, menu, members).checkpoint(eager=True)
     model = fit_join_model(rows)
     candidates = rows.where(F.col("label") == 0.0)
     scored = model.transform(candidates)

@@ -22,6 +22,8 @@ from tillroll.functions import month_start
 from tillroll.operators import keep_top
 
 BONUS_PRODUCTS = ("sushi",)
+# Day number that sorts an undated purchase before every real date.
+UNDATED_DAY = -(2**31)
 BASE_RATE = 10
 BONUS_RATE = 20
 
@@ -51,12 +53,12 @@ def customer_first_items(purchases: DataFrame, menu: DataFrame) -> DataFrame:
     """Distinct item names bought on each customer's earliest day; an undated row counts as earliest.
 
     The first day of each (customer, name) is aggregated first, so the ranking window sees at
-    most one row per name of a customer.
+    most one row per name of a customer.  Days are compared as day numbers with an undated
+    row mapped below every date, which keeps the aggregate a hash aggregate.
     """
-    first = paired(purchases, menu).groupBy("customer_id", "product_name").agg(
-        F.min(F.struct(F.col("order_date").isNotNull().alias("dated"), F.col("order_date").alias("day"))).alias("first")
-    )
-    return keep_top(first, ["customer_id"], [F.col("first")]).select("customer_id", "product_name")
+    day = F.coalesce(F.unix_date("order_date"), F.lit(UNDATED_DAY))
+    first = paired(purchases, menu).groupBy("customer_id", "product_name").agg(F.min(day).alias("first_day"))
+    return keep_top(first, ["customer_id"], [F.col("first_day")]).select("customer_id", "product_name")
 
 
 def item_counts(purchases: DataFrame, menu: DataFrame, count_col=None) -> DataFrame:
