@@ -23,21 +23,31 @@ from tillroll.plans.sales import BONUS_PRODUCTS
 FEATURES = ["visit_days", "units", "log_spend", "distinct_items", "tenure_days", "bonus_share", "spend_per_visit"]
 
 
-def behaviour_features(purchases: DataFrame, menu: DataFrame) -> DataFrame:
+def fold_purchases(purchases: DataFrame) -> DataFrame:
+    """Purchases of known customers as (customer_id, order_date, product_id, units).
+
+    Folding happens before any join on customer_id, so a shopper with a large share of all
+    rows reaches the member joins as at most one row per day and product.
+    """
+    known = purchases.where(F.col("customer_id").isNotNull())
+    return known.groupBy("customer_id", "order_date", "product_id").agg(F.count(F.lit(1)).alias("units"))
+
+
+def behaviour_features(units: DataFrame, menu: DataFrame) -> DataFrame:
     """Per customer: visit days, units, log spend, distinct products, tenure, bonus-item share
-    and spend per visit, over the purchase rows given."""
+    and spend per visit, over folded purchase rows (see ``fold_purchases``)."""
     by_id = menu.groupBy("product_id").agg(
         F.sum("price").alias("price_total"),
         F.max(F.col("product_name").isin(*BONUS_PRODUCTS).cast("int")).alias("is_bonus"),
     )
-    rows = purchases.join(by_id, "product_id", "left")
+    rows = units.join(by_id, "product_id", "left")
     agg = rows.groupBy("customer_id").agg(
         F.count_distinct("order_date").alias("visit_days"),
-        F.count(F.lit(1)).alias("units"),
-        F.coalesce(F.sum("price_total"), F.lit(0)).alias("spend"),
+        F.sum("units").alias("units"),
+        F.coalesce(F.sum(F.col("price_total") * F.col("units")), F.lit(0)).alias("spend"),
         F.count_distinct("product_id").alias("distinct_items"),
         F.coalesce(F.datediff(F.max("order_date"), F.min("order_date")), F.lit(0)).alias("tenure_days"),
-        F.coalesce(F.avg(F.coalesce("is_bonus", F.lit(0))), F.lit(0.0)).alias("bonus_share"),
+        (F.sum(F.coalesce("is_bonus", F.lit(0)) * F.col("units")) / F.sum("units")).alias("bonus_share"),
     )
     return agg.select(
         "customer_id",
@@ -53,7 +63,7 @@ def behaviour_features(purchases: DataFrame, menu: DataFrame) -> DataFrame:
 
 def training_rows(purchases: DataFrame, menu: DataFrame, members: DataFrame) -> DataFrame:
     """(customer_id, features..., label): members' pre-join behaviour (1) and non-members' (0)."""
-    known = purchases.where(F.col("customer_id").isNotNull())
+    known = fold_purchases(purchases)
     joined = current_members(members).where(F.col("join_date").isNotNull()).select("customer_id", "join_date")
     before = known.join(joined, "customer_id", "inner").where(F.col("order_date") < F.col("join_date")).drop("join_date")
     positives = joined.select("customer_id").join(behaviour_features(before, menu), "customer_id", "left").na.fill(0.0)
