@@ -160,3 +160,26 @@ def test_empty_inputs(spark):
     assert sales.customer_total_spend(p, m).count() == 0
     assert sales.top_selling_item(p, m).count() == 0
     assert loyalty.member_purchases_ranked(p, m, members).count() == 0
+
+
+def test_duplicate_dimension_rows_multiply(spark):
+    p = purchases_df(spark, [("a", "2021-01-05", 1), ("a", "2021-01-12", 1)])
+    m = menu_df(spark, [(1, "sushi", 10), (1, "sushi", 12)])
+    members = members_df(spark, [("a", "2021-01-10"), ("a", "2021-01-10"), ("a", None)])
+    assert rows_of(sales.customer_total_spend(p, m)) == [("a", 44)]
+    ranked = rows_of(loyalty.member_purchases_ranked(p, m, members))
+    assert ranked == [("a", D("2021-01-12"), "sushi", 1)] * 4
+    detail = rows_of(loyalty.member_promo_points_detail(p, m, members))
+    assert ("a", "sushi", D("2021-01-05"), None, None) in detail
+    assert ("a", "sushi", D("2021-01-05"), D("2021-01-10"), (10 + 12) * 2 * 20) in detail
+
+
+def test_decimal_prices(spark):
+    p = purchases_df(spark, [("a", "2021-01-05", 1), ("a", "2021-01-06", 2)])
+    m = spark.createDataFrame(
+        [(1, "sushi", 1.25), (2, "tea", 0.5)], "product_id bigint, product_name string, price double"
+    ).selectExpr("product_id", "product_name", "CAST(price AS DECIMAL(10, 2)) AS price")
+    spend = sales.customer_total_spend(p, m).first()
+    assert str(spend.amount_spent) == "1.75"
+    points = {r.product_name: r.points for r in sales.points_by_item(p, m).collect()}
+    assert {k: float(v) for k, v in points.items()} == {"sushi": 25.0, "tea": 5.0}

@@ -118,7 +118,7 @@ def member_promo_points_detail(
         .when(name.isin(*base_products) & pre, F.col("spend") * base_rate)
         .when(F.col("order_date") >= F.col("join_date"), F.col("spend") * member_rate)
     )
-    return groups.select("customer_id", "product_name", "order_date", "join_date", points.cast("bigint").alias("points"))
+    return groups.select("customer_id", "product_name", "order_date", "join_date", points.alias("points"))
 
 
 def member_promo_points(
@@ -156,7 +156,7 @@ def first_week_promo_points(
     doubled = F.col("product_name").isin(*bonus_products) | in_promo
     rate = F.when(doubled, F.lit(bonus_rate)).otherwise(F.lit(base_rate))
     return rows.groupBy("customer_id").agg(
-        F.sum(F.col("price") * F.col("units") * rate).cast("bigint").alias("total_points")
+        F.sum(F.col("price") * F.col("units") * rate).alias("total_points")
     )
 
 
@@ -187,7 +187,7 @@ def membership_spend_split(purchases: DataFrame, menu: DataFrame, members: DataF
     return out.select(
         "customer_id",
         "join_date",
-        *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in ("spend_before", "spend_after", "days_before", "days_after")],
+        *[F.coalesce(F.col(c), F.lit(0)).alias(c) for c in ("spend_before", "spend_after", "days_before", "days_after")],
     )
 
 

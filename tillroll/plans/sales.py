@@ -172,7 +172,7 @@ def points_by_item(
     """Points per customer and item name: summed price times the item's rate."""
     groups = paired(purchases, menu).groupBy("customer_id", "product_name").agg(F.sum("price").alias("spend"))
     points = F.col("spend") * item_rate(bonus_products, base_rate, bonus_rate)
-    return groups.select("customer_id", "product_name", points.cast("bigint").alias("points"))
+    return groups.select("customer_id", "product_name", points.alias("points"))
 
 
 def customer_points(
@@ -198,5 +198,5 @@ def points_by_month(
     rows = paired(purchases, menu).where(F.col("order_date").isNotNull())
     earned = F.col("price") * item_rate(bonus_products, base_rate, bonus_rate)
     return rows.groupBy("customer_id", month_start("order_date").alias("month_start")).agg(
-        F.sum(earned).cast("bigint").alias("points")
+        F.sum(earned).alias("points")
     )
