@@ -247,3 +247,29 @@ def duplicate_transactions(transactions: DataFrame) -> DataFrame:
         )
         .where(F.col("row_count") >= 2)
     )
+
+
+def transaction_type_summary(transactions: DataFrame) -> DataFrame:
+    """Per transaction type as written (NULL one type): rows, distinct customers and total amount."""
+    return transactions.groupBy("txn_type").agg(
+        F.count(F.lit(1)).alias("txn_rows"),
+        F.count_distinct("customer_id").alias("customers"),
+        F.sum("txn_amount").alias("total_amount"),
+    )
+
+
+def monthly_engaged_customers(
+    transactions: DataFrame, credit_types: Sequence[str] = CREDIT_TYPES, debit_types: Sequence[str] = DEBIT_TYPES
+) -> DataFrame:
+    """Per active month: customers with more than one credit row and at least one debit row in it.
+
+    Counted from one row per (customer, month) of type counts, so a busy account adds one
+    row per month, not its transactions.
+    """
+    dated = transactions.where(F.col("txn_date").isNotNull())
+    per_customer = dated.groupBy("customer_id", month_start("txn_date").alias("month_start")).agg(
+        F.count(F.when(F.col("txn_type").isin(*credit_types), F.lit(1))).alias("credits"),
+        F.count(F.when(F.col("txn_type").isin(*debit_types), F.lit(1))).alias("debits"),
+    )
+    engaged = (F.col("credits") > 1) & (F.col("debits") >= 1)
+    return per_customer.groupBy("month_start").agg(F.count(F.when(engaged, F.lit(1))).alias("engaged_customers"))

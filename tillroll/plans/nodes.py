@@ -83,3 +83,19 @@ def region_monthly_closing_balance(
     return totals.join(regions.select("region_id", "region_name"), "region_id", "left").select(
         "month_start", "region_id", "region_name", "customers", "total_balance"
     )
+
+
+def node_reallocation_days(customer_nodes: DataFrame, regions: DataFrame) -> DataFrame:
+    """Per region: closed allocations (start and end known), total and average days an account
+    stayed on its node before reallocation (both days counted), and the longest stay."""
+    closed = customer_nodes.where(F.col("start_date").isNotNull() & F.col("end_date").isNotNull())
+    days = F.datediff("end_date", "start_date") + 1
+    per_region = closed.groupBy("region_id").agg(
+        F.count(F.lit(1)).alias("closed_allocations"),
+        F.sum(days).cast("bigint").alias("total_days"),
+        F.avg(days).alias("avg_days_on_node"),
+        F.max(days).alias("max_days_on_node"),
+    )
+    return per_region.join(regions.select("region_id", "region_name"), "region_id", "left").select(
+        "region_id", "region_name", "closed_allocations", "total_days", "avg_days_on_node", "max_days_on_node"
+    )

@@ -223,6 +223,14 @@ def transactions_quality_report(spark: SparkSession, data_dir: str) -> DataFrame
     return quality.transactions_quality_report(_ledger(spark, data_dir))
 
 
+def transaction_type_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ledger.transaction_type_summary(_ledger(spark, data_dir))
+
+
+def monthly_engaged_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ledger.monthly_engaged_customers(_ledger(spark, data_dir))
+
+
 # Allocations
 
 
@@ -240,6 +248,10 @@ def region_monthly_closing_balance(spark: SparkSession, data_dir: str) -> DataFr
     )
 
 
+def node_reallocation_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    return nodes.node_reallocation_days(read_table(spark, data_dir, "customer_nodes"), read_table(spark, data_dir, "regions"))
+
+
 # Approximate analyses
 
 
