@@ -15,7 +15,7 @@ from tillroll.streaming.feeds import start
 def start_transactions_dedup(stream: DataFrame, out_dir: str, until_caught_up: bool = True) -> list[StreamingQuery]:
     """Append each ledger row the first time it arrives; later identical copies are dropped.
 
-    Rows equal in (txn_id, loaded_at) are identical copies by the feed's contract, so the
+    Rows equal in (txn_id, loaded_at) are identical copies by the feed's guarantee, so the
     deduplication state holds just those two values per row seen, not the rows themselves.
     """
     first_arrivals = stream.dropDuplicates(["txn_id", "loaded_at"])
