@@ -118,3 +118,14 @@ def test_closing_balance_job_rerun_replaces(spark, odd_dir, scratch):
 def test_publish_returns_stored_rows(spark, scratch):
     df = publish(spark, spark.range(4).withColumn("x", F.col("id") * 2), f"{scratch}/p")
     assert rows_of(df) == [(0, 0), (1, 2), (2, 4), (3, 6)]
+
+
+def test_running_writer_keeps_only_its_newest_versions(spark, scratch):
+    table = f"{scratch}/live"
+    os.makedirs(f"{table}/00000000T000000000000Z-found")
+    open(f"{table}/00000000T000000000000Z-found/_SUCCESS", "w").close()
+    for n in range(4):
+        write_version(spark.range(n + 1), table, keep_own=2)
+    names = sorted(os.listdir(table))
+    assert len(names) == 3 and names[0].endswith("-found")
+    assert read_latest(spark, table).count() == 4

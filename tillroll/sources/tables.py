@@ -4,7 +4,9 @@ A table is a folder; every write adds a new version folder beneath it and never
 existing one.  A version counts only once Spark's commit protocol has written its
 ``_SUCCESS`` marker, so a job stopped half-way leaves nothing readers can see, and a rerun
 simply publishes a newer version: the table is replaced without deleting or appending.
-Version names sort by creation time.  Pruning old versions is left to the storage's own
+Version names sort by creation time.  A long-running writer (a stream publishing every
+micro-batch) may keep only its newest few versions: it removes versions that it wrote itself
+earlier in the same run, never ones it found.  Anything older is left to the storage's own
 retention tooling.
 """
 
@@ -27,10 +29,27 @@ def version_name() -> str:
     return f"{stamp}-{uuid.uuid4().hex[:8]}"
 
 
-def write_version(df: DataFrame, table_dir: str) -> str:
-    """Write ``df`` as a new version of the table at ``table_dir``; returns the version folder."""
-    path = f"{table_dir.rstrip('/')}/{version_name()}"
+# Version folders this process has written, per table folder, oldest first.
+_WRITTEN_THIS_RUN: dict[str, list[str]] = {}
+
+
+def write_version(df: DataFrame, table_dir: str, keep_own: int | None = None) -> str:
+    """Write ``df`` as a new version of the table at ``table_dir``; returns the version folder.
+
+    With ``keep_own`` = k, versions of this table written earlier by this same process are
+    removed once the new one is committed, keeping the newest k of them.
+    """
+    table_dir = table_dir.rstrip("/")
+    path = f"{table_dir}/{version_name()}"
     df.write.mode("errorifexists").parquet(path)
+    own = _WRITTEN_THIS_RUN.setdefault(table_dir, [])
+    own.append(path)
+    if keep_own is not None:
+        spark = df.sparkSession
+        while len(own) > max(keep_own, 1):
+            old = own.pop(0)
+            fs, jpath = _fs(spark, old)
+            fs.delete(jpath, True)
     return path
 
 
@@ -59,10 +78,10 @@ def read_latest(spark: SparkSession, table_dir: str, schema: str | None = None)
     return reader.parquet(path)
 
 
-def publish(spark: SparkSession, df: DataFrame, table_dir: str) -> DataFrame:
+def publish(spark: SparkSession, df: DataFrame, table_dir: str, keep_own: int | None = None) -> DataFrame:
     """Write a new version and return it read back, so callers continue from the stored table
     rather than from the plan that produced it."""
-    path = write_version(df, table_dir)
+    path = write_version(df, table_dir, keep_own)
     return spark.read.parquet(path)
 
 

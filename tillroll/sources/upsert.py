@@ -17,11 +17,19 @@ from tillroll.operators import latest_per_key
 from tillroll.sources.tables import publish, read_latest
 
 
-def merge_batch(spark: SparkSession, batch: DataFrame, table_dir: str, key: Sequence[str], version_col: str) -> DataFrame:
-    """Merge one batch into the table at ``table_dir`` and return the new current table."""
+def merge_batch(
+    spark: SparkSession,
+    batch: DataFrame,
+    table_dir: str,
+    key: Sequence[str],
+    version_col: str,
+    keep_own: int | None = None,
+) -> DataFrame:
+    """Merge one batch into the table at ``table_dir`` and return the new current table.
+    ``keep_own`` limits how many versions written by this run are kept (see ``write_version``)."""
     current = read_latest(spark, table_dir)
     rows = batch if current is None else current.select(*batch.columns).unionByName(batch)
-    return publish(spark, latest_per_key(rows, key, version_col), table_dir)
+    return publish(spark, latest_per_key(rows, key, version_col), table_dir, keep_own)
 
 
 def merge_batches(
@@ -42,22 +50,29 @@ def _null_safe_on(left: DataFrame, right: DataFrame, key: Sequence[str]):
     return cond
 
 
-def replace_keys(spark: SparkSession, updates: DataFrame, table_dir: str, key: Sequence[str]) -> DataFrame:
+def replace_keys(
+    spark: SparkSession, updates: DataFrame, table_dir: str, key: Sequence[str], keep_own: int | None = None
+) -> DataFrame:
     """Publish the table with the rows of ``updates`` replacing those of equal ``key`` (NULLs
     equal); keys absent from ``updates`` keep their rows.  Used for update-mode stream output."""
     current = read_latest(spark, table_dir)
     if current is None:
-        return publish(spark, updates, table_dir)
+        return publish(spark, updates, table_dir, keep_own)
     kept = current.join(updates.select(*key), _null_safe_on(current, updates, key), "left_anti")
-    return publish(spark, kept.select(*updates.columns).unionByName(updates), table_dir)
+    return publish(spark, kept.select(*updates.columns).unionByName(updates), table_dir, keep_own)
 
 
 def replace_groups(
-    spark: SparkSession, fresh: DataFrame, touched: DataFrame, table_dir: str, key: Sequence[str]
+    spark: SparkSession,
+    fresh: DataFrame,
+    touched: DataFrame,
+    table_dir: str,
+    key: Sequence[str],
+    keep_own: int | None = None,
 ) -> DataFrame:
     """Publish the table with every row of the ``touched`` groups replaced by ``fresh``."""
     current = read_latest(spark, table_dir)
     if current is None:
-        return publish(spark, fresh, table_dir)
+        return publish(spark, fresh, table_dir, keep_own)
     kept = current.join(touched.select(*key), _null_safe_on(current, touched, key), "left_anti")
-    return publish(spark, kept.select(*fresh.columns).unionByName(fresh), table_dir)
+    return publish(spark, kept.select(*fresh.columns).unionByName(fresh), table_dir, keep_own)

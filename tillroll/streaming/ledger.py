@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillroll.plans import ledger
 from tillroll.sources.upsert import merge_batch, replace_groups, replace_keys
 from tillroll.streaming.feeds import start
+from tillroll.streaming.purchases import KEEP_OWN_VERSIONS
 
 
 def start_transactions_dedup(stream: DataFrame, out_dir: str, until_caught_up: bool = True) -> list[StreamingQuery]:
@@ -37,10 +38,10 @@ def start_monthly_closing_balance(spark: SparkSession, stream: DataFrame, out_di
 
     def apply(changed: DataFrame, batch_id: int) -> None:
         changed = changed.persist()
-        all_days = replace_keys(spark, changed, daily_dir, ["customer_id", "txn_date"])
+        all_days = replace_keys(spark, changed, daily_dir, ["customer_id", "txn_date"], keep_own=KEEP_OWN_VERSIONS)
         touched = changed.select("customer_id").distinct()
         fresh = ledger.closing_balance_from_daily(all_days.join(touched, "customer_id", "left_semi"))
-        replace_groups(spark, fresh, touched, result_dir, ["customer_id"])
+        replace_groups(spark, fresh, touched, result_dir, ["customer_id"], keep_own=KEEP_OWN_VERSIONS)
         changed.unpersist()
 
     writer = daily.writeStream.outputMode("update").foreachBatch(apply)
@@ -59,6 +60,6 @@ def start_upsert(
     """Merge each arriving batch into a latest-version-per-key table (greater version wins)."""
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        merge_batch(spark, batch, table_dir, key, version_col)
+        merge_batch(spark, batch, table_dir, key, version_col, keep_own=KEEP_OWN_VERSIONS)
 
     return [start(stream.writeStream.foreachBatch(merge), checkpoint, until_caught_up)]

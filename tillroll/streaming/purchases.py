@@ -22,11 +22,14 @@ from tillroll.streaming.feeds import start
 ON_TIME_DAYS = 4
 # Hourly feed monitoring: a row is late when its order day is over two days before its arrival day.
 LATE_ARRIVAL_DAYS = 2
+# Versions of a result table a running stream keeps of its own writes (the newest, and the one
+# readers may still be using).
+KEEP_OWN_VERSIONS = 2
 
 
 def _publish_each_batch(table_dir: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        write_version(batch, table_dir)
+        write_version(batch, table_dir, keep_own=KEEP_OWN_VERSIONS)
 
     return write
 
@@ -108,7 +111,7 @@ def start_hourly_ingest_volume(spark: SparkSession, stream: DataFrame, out_dir:
     table_dir = f"{out_dir}/hourly_ingest_volume"
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        replace_keys(spark, batch, table_dir, ["hour_start"])
+        replace_keys(spark, batch, table_dir, ["hour_start"], keep_own=KEEP_OWN_VERSIONS)
 
     writer = hourly.writeStream.outputMode("update").foreachBatch(merge)
     return [start(writer, f"{out_dir}/_checkpoints/hourly_ingest_volume", until_caught_up)]
