@@ -236,17 +236,28 @@ def transactions_dedup(transactions: DataFrame) -> DataFrame:
 
 
 def duplicate_transactions(transactions: DataFrame) -> DataFrame:
-    """Transaction ids on two or more rows: rows, distinct load times, and whether the amount changed."""
-    amounts = F.count_distinct("txn_amount") + F.max(F.col("txn_amount").isNull().cast("int"))
-    return (
-        transactions.groupBy("txn_id")
-        .agg(
-            F.count(F.lit(1)).alias("row_count"),
-            F.count_distinct("loaded_at").alias("versions"),
-            (amounts >= 2).alias("amount_changed"),
-        )
-        .where(F.col("row_count") >= 2)
+    """Transaction ids on two or more rows: rows, distinct load times, and whether the amount changed.
+
+    Two hash aggregates and no distinct count: rows are first summed per (txn_id, loaded_at),
+    so the number of those groups is the number of load times; the amount changed when its
+    least and greatest values differ, or when NULL and non-NULL amounts are both present.
+    """
+    per_load = transactions.groupBy("txn_id", "loaded_at").agg(
+        F.count(F.lit(1)).alias("_rows"),
+        F.count("txn_amount").alias("_amounts"),
+        F.min("txn_amount").alias("_low"),
+        F.max("txn_amount").alias("_high"),
+    )
+    per_id = per_load.groupBy("txn_id").agg(
+        F.sum("_rows").alias("row_count"),
+        F.count(F.lit(1)).alias("versions"),
+        F.sum("_amounts").alias("_amounts"),
+        F.min("_low").alias("_low"),
+        F.max("_high").alias("_high"),
     )
+    mixed_nulls = (F.col("_amounts") > 0) & (F.col("_amounts") < F.col("row_count"))
+    changed = F.coalesce(F.col("_low") < F.col("_high"), F.lit(False)) | mixed_nulls
+    return per_id.where(F.col("row_count") >= 2).select("txn_id", "row_count", "versions", changed.alias("amount_changed"))
 
 
 def transaction_type_summary(transactions: DataFrame) -> DataFrame:
