@@ -129,3 +129,15 @@ def test_running_writer_keeps_only_its_newest_versions(spark, scratch):
     names = sorted(os.listdir(table))
     assert len(names) == 3 and names[0].endswith("-found")
     assert read_latest(spark, table).count() == 4
+
+
+def test_command_line_lists_and_publishes(spark, odd_dir, scratch, capsys):
+    from tillroll.__main__ import main
+
+    assert main(["list"]) == 0
+    listed = capsys.readouterr().out
+    assert "monthly_closing_balance:" in listed and "customer_total_spend:" in listed
+    assert main(["run", "customer_total_spend", odd_dir, "--out", scratch]) == 0
+    assert read_latest(spark, f"{scratch}/customer_total_spend").count() == sales.customer_total_spend(
+        read_table(spark, odd_dir, "purchases"), read_table(spark, odd_dir, "menu")
+    ).count()

@@ -33,10 +33,12 @@ def _loyalty(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame,
 
 
 def _ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sum of menu price over each customer's paired purchases; NULL when every price is NULL."""
     return read_table(spark, data_dir, "customer_transactions")
 
 
 def dataset_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows per table of the data set; each table is also registered as a temp view."""
     return _dataset_row_counts(spark, data_dir)
 
 
@@ -44,66 +46,82 @@ def dataset_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def customer_total_spend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sum of menu price over each customer's paired purchases; NULL when every price is NULL."""
     return sales.customer_total_spend(*_sales(spark, data_dir))
 
 
 def customer_visit_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct non-NULL order dates per customer, from purchases alone (unlisted products count)."""
     return sales.customer_visit_days(read_table(spark, data_dir, "purchases"))
 
 
 def customer_first_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct item names bought on each customer's earliest day; an undated row counts as earliest."""
     return sales.customer_first_items(*_sales(spark, data_dir))
 
 
 def top_selling_item(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The n most bought item names with their counts; ties by name ascending, NULL last."""
     return sales.top_selling_item(*_sales(spark, data_dir))
 
 
 def customer_item_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Units per customer and item name, most bought first; the NULL-name group counts 0."""
     return sales.customer_item_counts(*_sales(spark, data_dir))
 
 
 def customer_favorite_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each customer's most bought item names, every tie kept, with rank 1."""
     return sales.customer_favorite_items(*_sales(spark, data_dir))
 
 
 def product_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Units and revenue per day and item name; an undated row forms its own day."""
     return sales.product_daily_sales(*_sales(spark, data_dir))
 
 
 def monthly_product_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank of each item name by units within each calendar month (ties share a rank)."""
     return sales.monthly_product_ranking(*_sales(spark, data_dir))
 
 
 def customer_monthly_spend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spend per customer and month, with the running total over the customer's months."""
     return sales.customer_monthly_spend(*_sales(spark, data_dir))
 
 
 def customer_rfm(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recency, frequency and money per customer in one pass over purchases."""
     return sales.customer_rfm(*_sales(spark, data_dir))
 
 
 def unknown_product_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Purchases of product ids that no menu row lists, summarised per product id."""
     return sales.unknown_product_purchases(*_sales(spark, data_dir))
 
 
 def menu_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Product ids listed on several menu rows, how those rows differ, and the latest price."""
     return sales.menu_key_conflicts(read_table(spark, data_dir, "menu"))
 
 
 def points_by_item(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Points per customer and item name: summed price times the item's rate."""
     return sales.points_by_item(*_sales(spark, data_dir))
 
 
 def customer_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Points per customer, members or not: the item points summed."""
     return sales.customer_points(*_sales(spark, data_dir))
 
 
 def points_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Points each customer earned per calendar month."""
     return sales.points_by_month(*_sales(spark, data_dir))
 
 
 def purchases_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, NULL keys, unlisted products, malformed customer codes, repeats and late arrivals."""
     return quality.purchases_quality_report(*_sales(spark, data_dir))
 
 
@@ -111,47 +129,58 @@ def purchases_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def member_purchases_ranked(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Members' purchases on or after joining, ranked by day, earliest first (same day, same rank)."""
     return loyalty.member_purchases_ranked(*_loyalty(spark, data_dir))
 
 
 def first_purchase_as_member(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every purchase on each member's first purchase day on or after joining, repeats kept."""
     return loyalty.first_purchase_as_member(*_loyalty(spark, data_dir))
 
 
 def pre_member_purchases_ranked(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Members' purchases before joining, ranked by day, latest first."""
     return loyalty.pre_member_purchases_ranked(*_loyalty(spark, data_dir))
 
 
 def last_purchase_before_membership(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every purchase on each member's last purchase day before joining, repeats kept."""
     return loyalty.last_purchase_before_membership(*_loyalty(spark, data_dir))
 
 
 def pre_member_spend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct product ids and total spend of each member before joining."""
     return loyalty.pre_member_spend(*_loyalty(spark, data_dir))
 
 
 def member_promo_points_detail(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Members' points per item and day before ``before`` (exclusive)."""
     return loyalty.member_promo_points_detail(*_loyalty(spark, data_dir))
 
 
 def member_promo_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The detail points summed per member; NULL when every part is NULL."""
     return loyalty.member_promo_points(*_loyalty(spark, data_dir))
 
 
 def first_week_promo_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Members' points through the cutoff (inclusive), doubled for bonus items or in the first week of membership."""
     return loyalty.first_week_promo_points(*_loyalty(spark, data_dir))
 
 
 def membership_spend_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each current member with a join date: spend and visit days before joining and from joining on."""
     return loyalty.membership_spend_split(*_loyalty(spark, data_dir))
 
 
 def member_days_to_first_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days from each current member's join date to their first purchase on or after it."""
     purchases, _, members = _loyalty(spark, data_dir)
     return loyalty.member_days_to_first_purchase(purchases, members)
 
 
 def members_without_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Member customer ids that never appear, exactly, in purchases."""
     purchases, _, members = _loyalty(spark, data_dir)
     return loyalty.members_without_purchases(purchases, members)
 
@@ -160,74 +189,92 @@ def members_without_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def running_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every ledger row, the customer's deposits and expenses up to and including its date."""
     return ledger.running_totals(_ledger(spark, data_dir))
 
 
 def monthly_cumulative_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per customer and active month (undated rows: a NULL month), the highest running totals reached."""
     return ledger.monthly_cumulative_totals(_ledger(spark, data_dir))
 
 
 def active_month_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deposits minus expenses to date for each month with a row (monthly highs, as above)."""
     return ledger.active_month_balance(_ledger(spark, data_dir))
 
 
 def activity_span(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each customer's last and first month with a dated row; both NULL when all rows are undated."""
     return ledger.activity_span(_ledger(spark, data_dir))
 
 
 def month_spine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every month of each customer's own first-to-last active range, with the bounds repeated."""
     return ledger.month_spine(_ledger(spark, data_dir))
 
 
 def monthly_closing_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Balance for every month of each customer's range."""
     return ledger.monthly_closing_balance(_ledger(spark, data_dir))
 
 
 def monthly_closing_balance_filled(spark: SparkSession, data_dir: str) -> DataFrame:
+    """True month-end balance for every month of each customer's range, carried over gaps of any length."""
     return ledger.monthly_closing_balance_filled(_ledger(spark, data_dir))
 
 
 def monthly_balance_change(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Month-over-month change of the true balance; NULL for a range's first month, 0 for idle months."""
     return ledger.monthly_balance_change(_ledger(spark, data_dir))
 
 
 def negative_balance_months(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customer months whose true month-end balance is below zero, idle months included."""
     return ledger.negative_balance_months(_ledger(spark, data_dir))
 
 
 def latest_closing_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each customer's balance at the end of their last active month: the net of all dated rows."""
     return ledger.latest_closing_balance(_ledger(spark, data_dir))
 
 
 def customer_daily_net_flow(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per customer and dated day: deposits, expenses, net flow and rows."""
     return ledger.customer_daily_net_flow(_ledger(spark, data_dir))
 
 
 def monthly_ledger_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per calendar month: active customers, deposits, expenses and rows (undated rows left out)."""
     return ledger.monthly_ledger_totals(_ledger(spark, data_dir))
 
 
 def transactions_monthly_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows and amount per customer, month and transaction type exactly as written."""
     return ledger.transactions_monthly_by_type(_ledger(spark, data_dir))
 
 
 def transactions_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per distinct ledger row over all columns (NULLs equal), corrections kept."""
     return ledger.transactions_dedup(_ledger(spark, data_dir))
 
 
 def duplicate_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transaction ids on two or more rows: rows, distinct load times, and whether the amount changed."""
     return ledger.duplicate_transactions(_ledger(spark, data_dir))
 
 
 def transactions_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, NULLs, unknown or oddly written types, reversals, repeats, reused ids and late loads."""
     return quality.transactions_quality_report(_ledger(spark, data_dir))
 
 
 def transaction_type_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per transaction type as written (NULL one type): rows, distinct customers and total amount."""
     return ledger.transaction_type_summary(_ledger(spark, data_dir))
 
 
 def monthly_engaged_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per active month: customers with more than one credit row and at least one debit row in it."""
     return ledger.monthly_engaged_customers(_ledger(spark, data_dir))
 
 
@@ -235,20 +282,24 @@ def monthly_engaged_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def customer_current_node(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each account's latest allocation and its region name."""
     return nodes.customer_current_node(read_table(spark, data_dir, "customer_nodes"), read_table(spark, data_dir, "regions"))
 
 
 def region_customer_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accounts per region, by their latest allocation."""
     return nodes.region_customer_counts(read_table(spark, data_dir, "customer_nodes"), read_table(spark, data_dir, "regions"))
 
 
 def region_monthly_closing_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total true month-end balance per region and month, each account counted in the region."""
     return nodes.region_monthly_closing_balance(
         _ledger(spark, data_dir), read_table(spark, data_dir, "customer_nodes"), read_table(spark, data_dir, "regions")
     )
 
 
 def node_reallocation_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per region: closed allocations (start and end known), total and average days an account."""
     return nodes.node_reallocation_days(read_table(spark, data_dir, "customer_nodes"), read_table(spark, data_dir, "regions"))
 
 
@@ -256,18 +307,22 @@ def node_reallocation_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_customer_visit_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct non-NULL visit days per customer (0 when none), counted exactly."""
     return approx.approx_customer_visit_days(read_table(spark, data_dir, "purchases"))
 
 
 def approx_monthly_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct customers per calendar month with a dated row, counted exactly."""
     return approx.approx_monthly_active_customers(_ledger(spark, data_dir))
 
 
 def approx_balance_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate 50th, 90th and 99th percentiles of true month-end balances per month, with exact counts."""
     return approx.approx_balance_quantiles(_ledger(spark, data_dir))
 
 
 def approx_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The k best-selling item names with their unit counts, in one pass over purchases."""
     return approx.approx_top_products(*_sales(spark, data_dir))
 
 
@@ -275,10 +330,12 @@ def approx_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """customer_id, RFM measures, r/f/m scores and a named segment, for every customer with an id."""
     return segments.customer_segments(*_sales(spark, data_dir))
 
 
 def member_join_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Non-members with their behaviour features and ``join_score``, the modelled probability of joining."""
     return propensity.member_join_propensity(*_loyalty(spark, data_dir))
 
 
@@ -286,26 +343,32 @@ def member_join_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def purchases_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean purchases table plus a quarantine of rows missing a customer, day or product."""
     return ingest.ingest_purchases(spark, data_dir, output_root(spark, data_dir)).table
 
 
 def transactions_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean ledger table plus a quarantine of rows missing a date, type or amount."""
     return ingest.ingest_transactions(spark, data_dir, output_root(spark, data_dir)).table
 
 
 def menu_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The menu unchanged, and a report of product ids listed on several rows."""
     return ingest.ingest_menu(spark, data_dir, output_root(spark, data_dir)).table
 
 
 def loyalty_members_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The membership feed unchanged as the members table, and a one-row defect report."""
     return ingest.ingest_loyalty_members(spark, data_dir, output_root(spark, data_dir)).table
 
 
 def customer_nodes_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Allocation history unchanged, and a one-row report of unknown regions, missing start."""
     return ingest.ingest_customer_nodes(spark, data_dir, output_root(spark, data_dir)).table
 
 
 def regions_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The region dimension unchanged."""
     return ingest.load_regions(spark, data_dir, output_root(spark, data_dir)).table
 
 
@@ -319,10 +382,12 @@ def _upsert(spark: SparkSession, data_dir: str, name: str, key: str, version_col
 
 
 def transactions_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Latest version of each transaction id, merged batch by batch from the ledger feed."""
     return _upsert(spark, data_dir, "customer_transactions", "txn_id", "loaded_at")
 
 
 def members_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Latest membership row of each customer, merged batch by batch from the membership feed."""
     return _upsert(spark, data_dir, "loyalty_members", "customer_id", "updated_at")
 
 
@@ -330,11 +395,13 @@ def members_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def restaurant_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish every sales and loyalty analysis as a table and return a per-customer summary."""
     purchases, menu, members = _loyalty(spark, data_dir)
     return jobs.restaurant_report_job(spark, purchases, menu, members, f"{output_root(spark, data_dir)}/restaurant_report")
 
 
 def closing_balance_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish month-end balances with the one-month carry and return the published rows."""
     return jobs.closing_balance_job(spark, _ledger(spark, data_dir), f"{output_root(spark, data_dir)}/closing_balance")
 
 
@@ -346,12 +413,14 @@ def _stream_dir(spark: SparkSession, data_dir: str) -> str:
 
 
 def purchases_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean purchases table kept current from the feed; unattributable rows go to quarantine."""
     out = _stream_dir(spark, data_dir)
     run_to_end(*purchase_streams.start_purchases_ingest(table_stream(spark, data_dir, "purchases"), out))
     return purchase_streams.read_purchases_ingest(spark, out)
 
 
 def stream_customer_spend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each customer's total spend, kept current from the purchase feed."""
     out = _stream_dir(spark, data_dir)
     stream = table_stream(spark, data_dir, "purchases")
     run_to_end(*purchase_streams.start_customer_spend(stream, read_table(spark, data_dir, "menu"), out))
@@ -359,12 +428,14 @@ def stream_customer_spend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_customer_visit_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each customer's distinct visit days, kept current from the purchase feed."""
     out = _stream_dir(spark, data_dir)
     run_to_end(*purchase_streams.start_customer_visit_days(table_stream(spark, data_dir, "purchases"), out))
     return purchase_streams.read_table(spark, out, "customer_visit_days", "customer_id string, days_visited bigint")
 
 
 def stream_daily_product_units(spark: SparkSession, data_dir: str) -> DataFrame:
+    """On-time units per day and item name from the purchase feed; late purchases go to a side table."""
     out = _stream_dir(spark, data_dir)
     stream = table_stream(spark, data_dir, "purchases")
     run_to_end(*purchase_streams.start_daily_product_units(stream, read_table(spark, data_dir, "menu"), out))
@@ -372,6 +443,7 @@ def stream_daily_product_units(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_hourly_ingest_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows arriving per UTC hour in the purchase feed and how many are late."""
     out = _stream_dir(spark, data_dir)
     run_to_end(*purchase_streams.start_hourly_ingest_volume(spark, table_stream(spark, data_dir, "purchases"), out))
     return purchase_streams.read_table(
@@ -380,12 +452,14 @@ def stream_hourly_ingest_volume(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def stream_transactions_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ledger rows from the feed, each distinct row once however late its copies arrive."""
     out = _stream_dir(spark, data_dir)
     run_to_end(*ledger_streams.start_transactions_dedup(table_stream(spark, data_dir, "customer_transactions"), out))
     return spark.read.parquet(f"{out}/transactions_dedup")
 
 
 def stream_monthly_closing_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Month-end balances with the one-month carry, kept current from the ledger feed."""
     out = _stream_dir(spark, data_dir)
     run_to_end(
         *ledger_streams.start_monthly_closing_balance(spark, table_stream(spark, data_dir, "customer_transactions"), out)
