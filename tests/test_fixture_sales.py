@@ -183,3 +183,16 @@ def test_decimal_prices(spark):
     assert str(spend.amount_spent) == "1.75"
     points = {r.product_name: r.points for r in sales.points_by_item(p, m).collect()}
     assert {k: float(v) for k, v in points.items()} == {"sushi": 25.0, "tea": 5.0}
+
+
+def test_membership_flags_and_ranking(tables):
+    ranked = rows_of(loyalty.member_purchase_ranking(*tables))
+    c1_member = sorted((r[1], r[4], r[5]) for r in ranked if r[0] == "c1" and r[4] == "Y")
+    assert c1_member == [
+        (D("2021-01-10"), "Y", 1), (D("2021-01-10"), "Y", 1), (D("2021-01-16"), "Y", 3),
+        (D("2021-01-17"), "Y", 4), (D("2021-01-31"), "Y", 5),
+    ]
+    assert all(r[5] is None for r in ranked if r[4] == "N")
+    assert sum(1 for r in ranked if r[0] == "c3") == 1 and all(r[4] == "N" for r in ranked if r[0] == "c3")
+    flagged = rows_of(loyalty.purchases_with_membership(*tables))
+    assert len(flagged) == len(ranked) == 14

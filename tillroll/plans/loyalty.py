@@ -212,3 +212,35 @@ def members_without_purchases(purchases: DataFrame, members: DataFrame) -> DataF
     """Member customer ids that never appear, exactly, in purchases."""
     buyers = purchases.select("customer_id").where(F.col("customer_id").isNotNull()).distinct()
     return members.select("customer_id").distinct().join(buyers, "customer_id", "left_anti")
+
+
+def _flagged_units(purchases: DataFrame, menu: DataFrame, members: DataFrame) -> DataFrame:
+    """Folded paired purchases with ``member`` = 'Y' from the current membership's join date on, else 'N'."""
+    folded = (
+        purchases.where(F.col("product_id").isNotNull())
+        .groupBy("customer_id", "order_date", "product_id")
+        .agg(F.count(F.lit(1)).alias("units"))
+    )
+    current = current_members(members).select("customer_id", "join_date")
+    flagged = folded.join(current, "customer_id", "left").join(
+        menu.select("product_id", "product_name", "price"), "product_id", "inner"
+    )
+    is_member = F.col("join_date").isNotNull() & (F.col("order_date") >= F.col("join_date"))
+    return flagged.withColumn("member", F.when(is_member, F.lit("Y")).otherwise(F.lit("N")))
+
+
+def purchases_with_membership(purchases: DataFrame, menu: DataFrame, members: DataFrame) -> DataFrame:
+    """Every purchase paired with the menu, with its item, price and whether the customer was a
+    member on that day (current membership, from the join date on)."""
+    flagged = _flagged_units(purchases, menu, members)
+    return expand_units(flagged).select("customer_id", "order_date", "product_name", "price", "member")
+
+
+def member_purchase_ranking(purchases: DataFrame, menu: DataFrame, members: DataFrame) -> DataFrame:
+    """``purchases_with_membership`` plus ``ranking``: the rank of each member purchase among the
+    customer's member purchases by day (ties share a rank); NULL for non-member purchases."""
+    flagged = _flagged_units(purchases, menu, members)
+    member_rows = weighted_rank(flagged.where(F.col("member") == "Y"), ["customer_id"], "order_date", "ranking", weight="units")
+    other_rows = flagged.where(F.col("member") == "N").withColumn("ranking", F.lit(None).cast("int"))
+    ranked = member_rows.unionByName(other_rows)
+    return expand_units(ranked).select("customer_id", "order_date", "product_name", "price", "member", "ranking")

@@ -185,6 +185,16 @@ def members_without_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
     return loyalty.members_without_purchases(purchases, members)
 
 
+def purchases_with_membership(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every purchase paired with the menu, with its item, price and whether the customer was a member that day."""
+    return loyalty.purchases_with_membership(*_loyalty(spark, data_dir))
+
+
+def member_purchase_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Purchases flagged by membership, each member purchase ranked by day among the customer's member purchases."""
+    return loyalty.member_purchase_ranking(*_loyalty(spark, data_dir))
+
+
 # Ledger
 
 
