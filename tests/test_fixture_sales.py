@@ -196,3 +196,15 @@ def test_membership_flags_and_ranking(tables):
     assert sum(1 for r in ranked if r[0] == "c3") == 1 and all(r[4] == "N" for r in ranked if r[0] == "c3")
     flagged = rows_of(loyalty.purchases_with_membership(*tables))
     assert len(flagged) == len(ranked) == 14
+
+
+def test_expanding_large_unit_counts(spark):
+    folded = spark.createDataFrame(
+        [("a", D("2021-01-01"), 1, 25_001), ("a", D("2021-01-02"), 1, 1), ("b", D("2021-01-01"), 2, 10_000)],
+        "customer_id string, order_date date, product_id bigint, units bigint",
+    )
+    counts = {
+        (r.customer_id, r.order_date): r["count"]
+        for r in loyalty.expand_units(folded).groupBy("customer_id", "order_date").count().collect()
+    }
+    assert counts == {("a", D("2021-01-01")): 25_001, ("a", D("2021-01-02")): 1, ("b", D("2021-01-01")): 10_000}

@@ -25,6 +25,8 @@ from tillroll.plans.sales import BASE_RATE, BONUS_PRODUCTS, BONUS_RATE, item_rat
 BASE_PRODUCTS = ("ramen", "curry")
 PROMO_CUTOFF = "2021-01-31"
 PROMO_DAYS = 7
+# Units expanded per task-sized piece when folded rows are turned back into one row per unit.
+EXPAND_CHUNK = 10_000
 
 
 def purchase_units(purchases: DataFrame) -> DataFrame:
@@ -42,11 +44,17 @@ def member_purchase_units(purchases: DataFrame, menu: DataFrame, members: DataFr
 def expand_units(df: DataFrame) -> DataFrame:
     """One row per unit again: a folded row with units = n becomes n identical rows.
 
-    The folded rows are first spread by (customer, day, product) so the expansion of a busy
-    shopper runs in many tasks rather than in the task that ranked them.
+    Large counts are cut into chunks of ``EXPAND_CHUNK`` units first, and the chunks are
+    spread by (customer, day, product, chunk) before they are exploded, so neither a busy
+    shopper nor a single heavily bought item on one day is expanded by one task or held as
+    one huge array.
     """
-    spread = df.repartition("customer_id", "order_date", "product_id")
-    return spread.withColumn("_unit", F.explode(F.sequence(F.lit(1), F.col("units").cast("int")))).drop("_unit", "units")
+    last_chunk = F.floor((F.col("units") - 1) / EXPAND_CHUNK).cast("int")
+    chunks = df.withColumn("_chunk", F.explode(F.sequence(F.lit(0), last_chunk)))
+    sized = chunks.withColumn("_n", F.least(F.lit(EXPAND_CHUNK), F.col("units") - F.col("_chunk") * EXPAND_CHUNK).cast("int"))
+    spread = sized.repartition("customer_id", "order_date", "product_id", "_chunk")
+    unit = F.explode(F.sequence(F.lit(1), F.col("_n")))
+    return spread.withColumn("_unit", unit).drop("_unit", "_n", "_chunk", "units")
 
 
 def member_purchases_ranked(purchases: DataFrame, menu: DataFrame, members: DataFrame) -> DataFrame:
