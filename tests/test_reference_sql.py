@@ -7,13 +7,20 @@ import pytest
 
 from tests.compare import compare, duck_connection
 from tillroll import queries
+from tillroll.plans import blocks
 from tillroll.reference import has_reference_sql, reference_sql
 
-NAMES = sorted(
-    name
-    for name, fn in inspect.getmembers(queries, inspect.isfunction)
-    if fn.__module__ == queries.__name__ and not name.startswith("_") and has_reference_sql(name)
-)
+
+def _entry_points(module):
+    return {
+        name: fn
+        for name, fn in inspect.getmembers(module, inspect.isfunction)
+        if fn.__module__ == module.__name__ and not name.startswith("_") and has_reference_sql(name)
+    }
+
+
+ENTRY_POINTS = {**_entry_points(queries), **_entry_points(blocks)}
+NAMES = sorted(ENTRY_POINTS)
 
 DATA_SETS = ["sf0.001", "odd"]
 
@@ -25,11 +32,11 @@ def data_set(request, data_root):
 
 
 def test_every_query_with_sql_is_covered():
-    assert len(NAMES) >= 45
+    assert len(NAMES) >= 90
 
 
 @pytest.mark.parametrize("name", NAMES)
 def test_query_matches_reference_sql(spark, data_set, name):
     path, con = data_set
-    problems = compare(getattr(queries, name)(spark, path), con, reference_sql(name))
+    problems = compare(ENTRY_POINTS[name](spark, path), con, reference_sql(name))
     assert not problems, "\n".join(problems)

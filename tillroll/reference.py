@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from importlib import resources
 
-PACKAGES = ("tillroll.plans", "tillroll.sources", "tillroll.streaming")
+PACKAGES = ("tillroll.plans", "tillroll.plans.blocks", "tillroll.sources", "tillroll.streaming")
 
 
 def _find(name: str):
