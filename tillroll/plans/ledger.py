@@ -76,12 +76,12 @@ def running_totals(
     transactions: DataFrame, credit_types: Sequence[str] = CREDIT_TYPES, debit_types: Sequence[str] = DEBIT_TYPES
 ) -> DataFrame:
     """For every ledger row, the customer's deposits and expenses up to and including its date."""
-    daily = daily_running_totals(transactions, credit_types, debit_types)
-    rows = transactions.select("customer_id", "txn_date")
-    cond = (rows["customer_id"] == daily["customer_id"]) & rows["txn_date"].eqNullSafe(daily["txn_date"])
-    return rows.join(daily, cond, "inner").select(
-        rows["customer_id"], rows["txn_date"], daily["cumulative_deposit"], daily["cumulative_expense"]
+    daily = daily_running_totals(transactions, credit_types, debit_types).select(
+        F.col("customer_id").alias("_customer"), F.col("txn_date").alias("_day"), "cumulative_deposit", "cumulative_expense"
     )
+    rows = transactions.select("customer_id", "txn_date")
+    cond = (F.col("customer_id") == F.col("_customer")) & F.col("txn_date").eqNullSafe(F.col("_day"))
+    return rows.join(daily, cond, "inner").select("customer_id", "txn_date", "cumulative_deposit", "cumulative_expense")
 
 
 def monthly_cumulative_totals(
