@@ -41,6 +41,11 @@ def member_purchase_units(purchases: DataFrame, menu: DataFrame, members: DataFr
     return joined.join(menu.select("product_id", "product_name", "price"), "product_id", "inner")
 
 
+def _member_units(purchases: DataFrame, menu: DataFrame, members: DataFrame, units: DataFrame | None) -> DataFrame:
+    """The folded member purchases: ``units`` when the caller already has them, else computed."""
+    return units if units is not None else member_purchase_units(purchases, menu, members)
+
+
 def expand_units(df: DataFrame) -> DataFrame:
     """One row per unit again: a folded row with units = n becomes n identical rows.
 
@@ -57,16 +62,20 @@ def expand_units(df: DataFrame) -> DataFrame:
     return spread.withColumn("_unit", unit).drop("_unit", "_n", "_chunk", "units")
 
 
-def member_purchases_ranked(purchases: DataFrame, menu: DataFrame, members: DataFrame) -> DataFrame:
+def member_purchases_ranked(
+    purchases: DataFrame, menu: DataFrame, members: DataFrame, units: DataFrame | None = None
+) -> DataFrame:
     """Members' purchases on or after joining, ranked by day, earliest first (same day, same rank)."""
-    kept = member_purchase_units(purchases, menu, members).where(F.col("order_date") >= F.col("join_date"))
+    kept = _member_units(purchases, menu, members, units).where(F.col("order_date") >= F.col("join_date"))
     ranked = weighted_rank(kept, ["customer_id"], "order_date", "purchase_rank", weight="units")
     return expand_units(ranked).select("customer_id", "order_date", "product_name", "purchase_rank")
 
 
-def pre_member_purchases_ranked(purchases: DataFrame, menu: DataFrame, members: DataFrame) -> DataFrame:
+def pre_member_purchases_ranked(
+    purchases: DataFrame, menu: DataFrame, members: DataFrame, units: DataFrame | None = None
+) -> DataFrame:
     """Members' purchases before joining, ranked by day, latest first."""
-    kept = member_purchase_units(purchases, menu, members).where(F.col("order_date") < F.col("join_date"))
+    kept = _member_units(purchases, menu, members, units).where(F.col("order_date") < F.col("join_date"))
     ranked = weighted_rank(kept, ["customer_id"], "order_date", "purchase_rank", weight="units", descending=True)
     return expand_units(ranked).select("customer_id", "order_date", "product_name", "purchase_rank")
 
@@ -77,21 +86,27 @@ def _rows_on_extreme_day(kept: DataFrame, latest: bool) -> DataFrame:
     return expand_units(on_day).select("customer_id", "order_date", "product_name")
 
 
-def first_purchase_as_member(purchases: DataFrame, menu: DataFrame, members: DataFrame) -> DataFrame:
+def first_purchase_as_member(
+    purchases: DataFrame, menu: DataFrame, members: DataFrame, units: DataFrame | None = None
+) -> DataFrame:
     """Every purchase on each member's first purchase day on or after joining, repeats kept."""
-    kept = member_purchase_units(purchases, menu, members).where(F.col("order_date") >= F.col("join_date"))
+    kept = _member_units(purchases, menu, members, units).where(F.col("order_date") >= F.col("join_date"))
     return _rows_on_extreme_day(kept, latest=False)
 
 
-def last_purchase_before_membership(purchases: DataFrame, menu: DataFrame, members: DataFrame) -> DataFrame:
+def last_purchase_before_membership(
+    purchases: DataFrame, menu: DataFrame, members: DataFrame, units: DataFrame | None = None
+) -> DataFrame:
     """Every purchase on each member's last purchase day before joining, repeats kept."""
-    kept = member_purchase_units(purchases, menu, members).where(F.col("order_date") < F.col("join_date"))
+    kept = _member_units(purchases, menu, members, units).where(F.col("order_date") < F.col("join_date"))
     return _rows_on_extreme_day(kept, latest=True)
 
 
-def pre_member_spend(purchases: DataFrame, menu: DataFrame, members: DataFrame) -> DataFrame:
+def pre_member_spend(
+    purchases: DataFrame, menu: DataFrame, members: DataFrame, units: DataFrame | None = None
+) -> DataFrame:
     """Distinct product ids and total spend of each member before joining."""
-    kept = member_purchase_units(purchases, menu, members).where(F.col("order_date") < F.col("join_date"))
+    kept = _member_units(purchases, menu, members, units).where(F.col("order_date") < F.col("join_date"))
     return kept.groupBy("customer_id").agg(
         F.count_distinct("product_id").alias("unique_items"),
         F.sum(F.col("price") * F.col("units")).alias("amount_spent"),
@@ -108,6 +123,7 @@ def member_promo_points_detail(
     base_rate: int = BASE_RATE,
     bonus_rate: int = BONUS_RATE,
     member_rate: int = BONUS_RATE,
+    units: DataFrame | None = None,
 ) -> DataFrame:
     """Members' points per item and day before ``before`` (exclusive).
 
@@ -115,7 +131,7 @@ def member_promo_points_detail(
     earn NULL.  From the join date every item earns ``member_rate``.  A NULL join date gives
     NULL points.  NULLs are kept, never replaced by 0.
     """
-    rows = member_purchase_units(purchases, menu, members).where(F.col("order_date") < F.lit(before).cast("date"))
+    rows = _member_units(purchases, menu, members, units).where(F.col("order_date") < F.lit(before).cast("date"))
     groups = rows.groupBy("customer_id", "product_name", "order_date", "join_date").agg(
         F.sum(F.col("price") * F.col("units")).alias("spend")
     )
@@ -139,10 +155,11 @@ def member_promo_points(
     base_rate: int = BASE_RATE,
     bonus_rate: int = BONUS_RATE,
     member_rate: int = BONUS_RATE,
+    units: DataFrame | None = None,
 ) -> DataFrame:
     """The detail points summed per member; NULL when every part is NULL."""
     detail = member_promo_points_detail(
-        purchases, menu, members, bonus_products, base_products, before, base_rate, bonus_rate, member_rate
+        purchases, menu, members, bonus_products, base_products, before, base_rate, bonus_rate, member_rate, units
     )
     return detail.groupBy("customer_id").agg(F.sum("points").alias("total_points"))
 
@@ -156,10 +173,11 @@ def first_week_promo_points(
     through: str = PROMO_CUTOFF,
     base_rate: int = BASE_RATE,
     bonus_rate: int = BONUS_RATE,
+    units: DataFrame | None = None,
 ) -> DataFrame:
     """Members' points through ``through`` (inclusive): double for bonus items or within the
     first ``promo_days`` days of membership (never both), single otherwise."""
-    rows = member_purchase_units(purchases, menu, members).where(F.col("order_date") <= F.lit(through).cast("date"))
+    rows = _member_units(purchases, menu, members, units).where(F.col("order_date") <= F.lit(through).cast("date"))
     in_promo = F.datediff("order_date", "join_date").between(0, promo_days - 1)
     doubled = F.col("product_name").isin(*bonus_products) | in_promo
     rate = F.when(doubled, F.lit(bonus_rate)).otherwise(F.lit(base_rate))
