@@ -111,3 +111,39 @@ def test_ledger_streams_survive_restart(spark, feed, scratch):
     assert bag(balances) == bag(ledger.monthly_closing_balance(tx))
     latest = spark.read.parquet(f"{scratch}/latest/" + sorted(n for n in os.listdir(f"{scratch}/latest") if n[0].isdigit())[-1])
     assert latest.count() == tx.select("txn_id").distinct().count()
+
+
+def test_stop_mid_run_then_restart_gives_the_same_tables(spark, data_root, tmp_path_factory, scratch):
+    src = os.path.join(data_root, "sf0.001")
+    feed_dir = str(tmp_path_factory.mktemp("feed-stop"))
+    pq.write_table(pq.read_table(table_path(src, "menu")), table_path(feed_dir, "menu"))
+    for part in split_feed(src, feed_dir, "purchases", "ingested_at") + split_feed(src, feed_dir, "customer_transactions", "loaded_at"):
+        arrive(part)
+    menu = read_table(spark, feed_dir, "menu")
+
+    def start_jobs(until_caught_up):
+        purchases = table_stream(spark, feed_dir, "purchases", max_files_per_trigger=1)
+        ledger_feed = table_stream(spark, feed_dir, "customer_transactions", max_files_per_trigger=1)
+        return [
+            *purchase_streams.start_purchases_ingest(purchases, scratch, until_caught_up),
+            *purchase_streams.start_customer_spend(purchases, menu, scratch, until_caught_up),
+            *ledger_streams.start_monthly_closing_balance(spark, ledger_feed, scratch, until_caught_up),
+        ]
+
+    # Run on a timer and stop abruptly while batches are in flight; whatever was half done
+    # must neither be lost nor counted twice after the restart.
+    running = start_jobs(until_caught_up=False)
+    time.sleep(4)
+    for query in running:
+        query.stop()
+    run_to_end(*start_jobs(until_caught_up=True))
+
+    purchases = read_table(spark, src, "purchases")
+    good = purchases.dropna(subset=["customer_id", "order_date", "product_id"])
+    assert bag(purchase_streams.read_purchases_ingest(spark, scratch)) == bag(good)
+    spend = purchase_streams.read_table(spark, scratch, "customer_spend", "customer_id string, amount_spent bigint")
+    assert bag(spend) == bag(sales.customer_total_spend(purchases, menu))
+    balances = purchase_streams.read_table(
+        spark, scratch, "monthly_closing_balance", "customer_id bigint, month_start date, closing_balance bigint"
+    )
+    assert bag(balances) == bag(ledger.monthly_closing_balance(read_table(spark, src, "customer_transactions")))
