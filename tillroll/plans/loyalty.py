@@ -266,7 +266,6 @@ def member_purchase_ranking(purchases: DataFrame, menu: DataFrame, members: Data
     """``purchases_with_membership`` plus ``ranking``: the rank of each member purchase among the
     customer's member purchases by day (ties share a rank); NULL for non-member purchases."""
     flagged = _flagged_units(purchases, menu, members)
-    member_rows = weighted_rank(flagged.where(F.col("member") == "Y"), ["customer_id"], "order_date", "ranking", weight="units")
-    other_rows = flagged.where(F.col("member") == "N").withColumn("ranking", F.lit(None).cast("int"))
-    ranked = member_rows.unionByName(other_rows)
+    ranked = weighted_rank(flagged, ["customer_id", "member"], "order_date", "_rank", weight="units")
+    ranked = ranked.withColumn("ranking", F.when(F.col("member") == "Y", F.col("_rank")))
     return expand_units(ranked).select("customer_id", "order_date", "product_name", "price", "member", "ranking")
