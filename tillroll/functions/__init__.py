@@ -7,10 +7,8 @@ from tillroll.functions.columns import (
     days_after,
     is_customer_code,
     month_start,
-    next_month_start,
     signed_amount,
     utc_date,
-    utc_midnight,
 )
 
 __all__ = [
@@ -20,8 +18,6 @@ __all__ = [
     "days_after",
     "is_customer_code",
     "month_start",
-    "next_month_start",
     "signed_amount",
     "utc_date",
-    "utc_midnight",
 ]

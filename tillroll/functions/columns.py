@@ -28,10 +28,6 @@ def month_start(c: str | Column) -> Column:
     return F.trunc(_col(c), "month")
 
 
-def next_month_start(c: str | Column) -> Column:
-    return F.add_months(month_start(c), 1)
-
-
 def credit_amount(types: Sequence[str] = CREDIT_TYPES, amount: str = "txn_amount", kind: str = "txn_type") -> Column:
     """The amount when the row's type is a credit type, else NULL (so sums skip it)."""
     return F.when(F.col(kind).isin(*types), F.col(amount))
@@ -54,11 +50,6 @@ def signed_amount(
     )
 
 
-def utc_midnight(day: str | Column) -> Column:
-    """00:00 UTC of a date, as an instant, whatever the session time zone."""
-    return F.timestamp_seconds(F.unix_date(_col(day)).cast("long") * 86400)
-
-
 def days_after(day: str | Column, days: int) -> Column:
     """00:00 UTC of the date ``days`` days after ``day``."""
     return F.timestamp_seconds((F.unix_date(_col(day)).cast("long") + days) * 86400)

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions import credit_amount, debit_amount, month_start, signed_amount
 from tillroll.functions.columns import CREDIT_TYPES, DEBIT_TYPES
-from tillroll.operators import month_sequence, spread_months
+from tillroll.operators import carry_forward_months, month_sequence, spread_months
 
 
 def daily_totals(
@@ -66,10 +66,7 @@ def closing_balance_from_daily(daily: DataFrame) -> DataFrame:
         (F.max("cumulative_deposit") - F.max("cumulative_expense")).alias("closing_balance")
     )
     active = monthly.where(F.col("month_start").isNotNull())
-    spread = spread_months(active, ["customer_id"], "month_start")
-    return spread.select(
-        "customer_id", "month_start", F.when(F.col("_pos") <= 1, F.col("closing_balance")).alias("closing_balance")
-    )
+    return carry_forward_months(active, ["customer_id"], "month_start", ["closing_balance"], max_carry=1)
 
 
 def running_totals(
@@ -149,7 +146,7 @@ def monthly_closing_balance_filled(
     net = monthly_net(transactions, credit_types, debit_types)
     upto = Window.partitionBy("customer_id").orderBy("month_start").rowsBetween(Window.unboundedPreceding, 0)
     balances = net.select("customer_id", "month_start", F.sum("net").over(upto).alias("closing_balance"))
-    return spread_months(balances, ["customer_id"], "month_start").drop("_pos")
+    return carry_forward_months(balances, ["customer_id"], "month_start", ["closing_balance"])
 
 
 def monthly_balance_change(
