@@ -141,3 +141,22 @@ def test_command_line_lists_and_publishes(spark, odd_dir, scratch, capsys):
     assert read_latest(spark, f"{scratch}/customer_total_spend").count() == sales.customer_total_spend(
         read_table(spark, odd_dir, "purchases"), read_table(spark, odd_dir, "menu")
     ).count()
+
+
+def test_overlap_report_equals_pairwise_count(spark, odd_dir, scratch):
+    from tests.compare import duck_connection
+
+    report = ingest.ingest_customer_nodes(spark, odd_dir, scratch).side.first()
+    con = duck_connection(odd_dir)
+    pairs = con.sql(
+        """
+        WITH n AS (
+            SELECT *, ROW_NUMBER() OVER () AS rn FROM customer_nodes WHERE start_date IS NOT NULL
+        )
+        SELECT COUNT(*) FROM n AS a JOIN n AS b
+          ON a.customer_id = b.customer_id AND a.rn < b.rn
+         AND a.start_date <= COALESCE(b.end_date, DATE '9999-12-31')
+         AND b.start_date <= COALESCE(a.end_date, DATE '9999-12-31')
+        """
+    ).fetchall()[0][0]
+    assert report.overlapping_pairs == pairs
