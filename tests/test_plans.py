@@ -9,16 +9,20 @@ import re
 import pytest
 
 from tillroll import queries
-
-BATCH = sorted(
-    name
-    for name, fn in inspect.getmembers(queries, inspect.isfunction)
-    if fn.__module__ == queries.__name__
+from tillroll.plans import blocks
+
+# Every batch analysis and building block; jobs that publish tables, streams and the two
+# queries that take a driver-side action while being built are left out.
+BATCH = {
+    name: fn
+    for module in (queries, blocks)
+    for name, fn in inspect.getmembers(module, inspect.isfunction)
+    if fn.__module__ == module.__name__
     and not name.startswith("_")
     and not name.endswith(("_ingest", "_load", "_upsert", "_job"))
     and not name.startswith("stream_")
     and name not in ("customer_segments", "member_join_propensity")
-)
+}
 
 
 def plan_text(df) -> str:
@@ -33,9 +37,9 @@ def data_dir(data_root):
     return os.path.join(data_root, "sf0.001")
 
 
-@pytest.mark.parametrize("name", BATCH)
+@pytest.mark.parametrize("name", sorted(BATCH))
 def test_no_python_and_no_unkeyed_join(spark, data_dir, name):
-    text = plan_text(getattr(queries, name)(spark, data_dir))
+    text = plan_text(BATCH[name](spark, data_dir))
     for bad in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython"):
         assert bad not in text, f"{name} plans {bad}"
 
