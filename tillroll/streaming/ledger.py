@@ -24,7 +24,9 @@ def start_transactions_dedup(stream: DataFrame, out_dir: str, until_caught_up: b
     return [start(writer, f"{out_dir}/_checkpoints/transactions_dedup", until_caught_up)]
 
 
-def start_monthly_closing_balance(spark: SparkSession, stream: DataFrame, out_dir: str, until_caught_up: bool = True) -> list[StreamingQuery]:
+def start_monthly_closing_balance(
+    spark: SparkSession, stream: DataFrame, out_dir: str, until_caught_up: bool = True
+) -> list[StreamingQuery]:
     """Keep month-end balances (one-month carry) current as ledger rows arrive.
 
     The stream keeps daily totals per (customer, day) in its state.  Each batch publishes

@@ -39,7 +39,11 @@ def start_purchases_ingest(stream: DataFrame, out_dir: str, until_caught_up: boo
     product to ``out_dir/purchases_quarantine`` (with ``reject_reason``), exactly once each."""
     good, bad = split_rejects(stream, PURCHASE_KEYS)
     return [
-        start(good.writeStream.format("parquet").option("path", f"{out_dir}/purchases"), f"{out_dir}/_checkpoints/purchases", until_caught_up),
+        start(
+            good.writeStream.format("parquet").option("path", f"{out_dir}/purchases"),
+            f"{out_dir}/_checkpoints/purchases",
+            until_caught_up,
+        ),
         start(
             bad.writeStream.format("parquet").option("path", f"{out_dir}/purchases_quarantine"),
             f"{out_dir}/_checkpoints/purchases_quarantine",
@@ -52,10 +56,13 @@ def read_purchases_ingest(spark: SparkSession, out_dir: str) -> DataFrame:
     return spark.read.parquet(f"{out_dir}/purchases")
 
 
-def start_customer_spend(stream: DataFrame, menu: DataFrame, out_dir: str, until_caught_up: bool = True) -> list[StreamingQuery]:
+def start_customer_spend(
+    stream: DataFrame, menu: DataFrame, out_dir: str, until_caught_up: bool = True
+) -> list[StreamingQuery]:
     """Keep every customer's total spend current; the batch analysis runs unchanged on the stream."""
     totals = sales.customer_total_spend(stream, menu)
-    writer = totals.writeStream.outputMode("complete").foreachBatch(_publish_each_batch(f"{out_dir}/customer_spend"))
+    publish_batch = _publish_each_batch(f"{out_dir}/customer_spend")
+    writer = totals.writeStream.outputMode("complete").foreachBatch(publish_batch)
     return [start(writer, f"{out_dir}/_checkpoints/customer_spend", until_caught_up)]
 
 
@@ -67,11 +74,14 @@ def start_customer_visit_days(stream: DataFrame, out_dir: str, until_caught_up:
     """
     days = stream.select("customer_id", "order_date").dropDuplicates(["customer_id", "order_date"])
     counts = days.groupBy("customer_id").agg(F.count("order_date").alias("days_visited"))
-    writer = counts.writeStream.outputMode("complete").foreachBatch(_publish_each_batch(f"{out_dir}/customer_visit_days"))
+    publish_batch = _publish_each_batch(f"{out_dir}/customer_visit_days")
+    writer = counts.writeStream.outputMode("complete").foreachBatch(publish_batch)
     return [start(writer, f"{out_dir}/_checkpoints/customer_visit_days", until_caught_up)]
 
 
-def start_daily_product_units(stream: DataFrame, menu: DataFrame, out_dir: str, until_caught_up: bool = True) -> list[StreamingQuery]:
+def start_daily_product_units(
+    stream: DataFrame, menu: DataFrame, out_dir: str, until_caught_up: bool = True
+) -> list[StreamingQuery]:
     """Units per day and item name from on-time purchases; late purchases go, unchanged, to
     ``out_dir/late_purchases``.  On time is decided per row from its own order day and arrival
     time, so the result does not depend on arrival order."""
@@ -86,22 +96,31 @@ def start_daily_product_units(stream: DataFrame, menu: DataFrame, out_dir: str,
     late = dated.where(~on_time).join(listed, "product_id", "left_semi").select(*stream.columns)
     return [
         start(
-            units.writeStream.outputMode("complete").foreachBatch(_publish_each_batch(f"{out_dir}/daily_product_units")),
+            units.writeStream.outputMode("complete").foreachBatch(
+                _publish_each_batch(f"{out_dir}/daily_product_units")
+            ),
             f"{out_dir}/_checkpoints/daily_product_units",
             until_caught_up,
         ),
-        start(late.writeStream.format("parquet").option("path", f"{out_dir}/late_purchases"), f"{out_dir}/_checkpoints/late_purchases", until_caught_up),
+        start(
+            late.writeStream.format("parquet").option("path", f"{out_dir}/late_purchases"),
+            f"{out_dir}/_checkpoints/late_purchases",
+            until_caught_up,
+        ),
     ]
 
 
-def start_hourly_ingest_volume(spark: SparkSession, stream: DataFrame, out_dir: str, until_caught_up: bool = True) -> list[StreamingQuery]:
+def start_hourly_ingest_volume(
+    spark: SparkSession, stream: DataFrame, out_dir: str, until_caught_up: bool = True
+) -> list[StreamingQuery]:
     """Rows arriving per UTC hour and how many of them carry an order day more than two days old.
 
     The feed arrives in ingested_at order, so hours are windowed on ingested_at with a
     one-hour watermark: state is kept only for the newest hours, and each batch's changed
     hours replace their rows in the result table.
     """
-    late = F.col("order_date").isNotNull() & (F.col("order_date") < F.date_sub(utc_date("ingested_at"), LATE_ARRIVAL_DAYS))
+    arrival_day = utc_date("ingested_at")
+    late = F.col("order_date").isNotNull() & (F.col("order_date") < F.date_sub(arrival_day, LATE_ARRIVAL_DAYS))
     hourly = (
         stream.withWatermark("ingested_at", "1 hour")
         .groupBy(F.window("ingested_at", "1 hour"))
