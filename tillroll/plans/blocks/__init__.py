@@ -72,7 +72,8 @@ def define_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name the priced purchases (purchases paired with the menu) as temp view ``priced_purchases``."""
     tables = bind_dataset(spark, data_dir)
     priced = paired(tables["purchases"], tables["menu"])
-    priced.select("customer_id", "order_date", "product_id", "product_name", "price").createOrReplaceTempView("priced_purchases")
+    columns = ["customer_id", "order_date", "product_id", "product_name", "price"]
+    priced.select(*columns).createOrReplaceTempView("priced_purchases")
     return spark.table("priced_purchases")
 
 
@@ -93,7 +94,9 @@ def cte_chain(spark: SparkSession, data_dir: str) -> DataFrame:
 def project_alias(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pick and rename qualified columns."""
     p = read_table(spark, data_dir, "purchases").alias("p")
-    return p.select(F.col("p.customer_id").alias("shopper"), F.col("p.order_date").alias("day"), F.col("p.product_id").alias("item"))
+    return p.select(
+        F.col("p.customer_id").alias("shopper"), F.col("p.order_date").alias("day"), F.col("p.product_id").alias("item")
+    )
 
 
 def project_star_extend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -140,7 +143,8 @@ def join_inner(spark: SparkSession, data_dir: str) -> DataFrame:
     """Purchases inner-joined to the menu on product_id."""
     p = read_table(spark, data_dir, "purchases").select("customer_id", "order_date", "product_id")
     menu = read_table(spark, data_dir, "menu").select("product_id", "product_name", "price")
-    return p.join(menu, "product_id", "inner").select("customer_id", "order_date", "product_id", "product_name", "price")
+    joined = p.join(menu, "product_id", "inner")
+    return joined.select("customer_id", "order_date", "product_id", "product_name", "price")
 
 
 def join_three_way(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -155,7 +159,9 @@ def join_three_way(spark: SparkSession, data_dir: str) -> DataFrame:
 def join_date_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """Purchases before the join date: an equi-join on customer with a date inequality."""
     p = read_table(spark, data_dir, "purchases").select("customer_id", "order_date", "product_id")
-    members = read_table(spark, data_dir, "loyalty_members").select(F.col("customer_id").alias("member_id"), "join_date")
+    members = read_table(spark, data_dir, "loyalty_members").select(
+        F.col("customer_id").alias("member_id"), "join_date"
+    )
     cond = (p["customer_id"] == members["member_id"]) & (p["order_date"] < members["join_date"])
     return p.join(members, cond, "inner").select("customer_id", "order_date", "product_id", "join_date")
 
@@ -165,7 +171,8 @@ def join_right_outer(spark: SparkSession, data_dir: str) -> DataFrame:
     tx = read_table(spark, data_dir, "customer_transactions")
     balances = ledger.active_month_balance(tx)
     spine = ledger.month_spine(tx).select("customer_id", "month_start")
-    return balances.join(spine, ["customer_id", "month_start"], "right").select("customer_id", "month_start", "closing_balance")
+    joined = balances.join(spine, ["customer_id", "month_start"], "right")
+    return joined.select("customer_id", "month_start", "closing_balance")
 
 
 def agg_dedup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -74,7 +74,10 @@ def running_totals(
 ) -> DataFrame:
     """For every ledger row, the customer's deposits and expenses up to and including its date."""
     daily = daily_running_totals(transactions, credit_types, debit_types).select(
-        F.col("customer_id").alias("_customer"), F.col("txn_date").alias("_day"), "cumulative_deposit", "cumulative_expense"
+        F.col("customer_id").alias("_customer"),
+        F.col("txn_date").alias("_day"),
+        "cumulative_deposit",
+        "cumulative_expense",
     )
     rows = transactions.select("customer_id", "txn_date")
     cond = (F.col("customer_id") == F.col("_customer")) & F.col("txn_date").eqNullSafe(F.col("_day"))
@@ -114,7 +117,10 @@ def month_spine(transactions: DataFrame) -> DataFrame:
     """Every month of each customer's own first-to-last active range, with the bounds repeated."""
     span = activity_span(transactions).where(F.col("min_month").isNotNull())
     return span.select(
-        "customer_id", "max_month", "min_month", F.explode(month_sequence(F.col("min_month"), F.col("max_month"))).alias("month_start")
+        "customer_id",
+        "max_month",
+        "min_month",
+        F.explode(month_sequence(F.col("min_month"), F.col("max_month"))).alias("month_start"),
     )
 
 
@@ -254,7 +260,8 @@ def duplicate_transactions(transactions: DataFrame) -> DataFrame:
     )
     mixed_nulls = (F.col("_amounts") > 0) & (F.col("_amounts") < F.col("row_count"))
     changed = F.coalesce(F.col("_low") < F.col("_high"), F.lit(False)) | mixed_nulls
-    return per_id.where(F.col("row_count") >= 2).select("txn_id", "row_count", "versions", changed.alias("amount_changed"))
+    repeated = per_id.where(F.col("row_count") >= 2)
+    return repeated.select("txn_id", "row_count", "versions", changed.alias("amount_changed"))
 
 
 def transaction_type_summary(transactions: DataFrame) -> DataFrame:

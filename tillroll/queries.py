@@ -33,10 +33,13 @@ def _loyalty(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame,
 
 
 def _ledger(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sum of menu price over each customer's paired purchases; NULL when every price is NULL."""
     return read_table(spark, data_dir, "customer_transactions")
 
 
+def _allocations(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    return read_table(spark, data_dir, "customer_nodes"), read_table(spark, data_dir, "regions")
+
+
 def dataset_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows per table of the data set; each table is also registered as a temp view."""
     return _dataset_row_counts(spark, data_dir)
@@ -154,7 +157,7 @@ def pre_member_spend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def member_promo_points_detail(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Members' points per item and day before ``before`` (exclusive)."""
+    """Members' promotion points per item and day before the cutoff (exclusive), NULLs kept."""
     return loyalty.member_promo_points_detail(*_loyalty(spark, data_dir))
 
 
@@ -209,7 +212,7 @@ def monthly_cumulative_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def active_month_balance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Deposits minus expenses to date for each month with a row (monthly highs, as above)."""
+    """Deposits minus expenses to date for each customer month with a row, from the monthly highs of the running totals."""
     return ledger.active_month_balance(_ledger(spark, data_dir))
 
 
@@ -224,7 +227,7 @@ def month_spine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def monthly_closing_balance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Balance for every month of each customer's range."""
+    """Month-end balance for every month of each customer's range, carried into the first idle month only."""
     return ledger.monthly_closing_balance(_ledger(spark, data_dir))
 
 
@@ -293,24 +296,22 @@ def monthly_engaged_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_current_node(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each account's latest allocation and its region name."""
-    return nodes.customer_current_node(read_table(spark, data_dir, "customer_nodes"), read_table(spark, data_dir, "regions"))
+    return nodes.customer_current_node(*_allocations(spark, data_dir))
 
 
 def region_customer_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accounts per region, by their latest allocation."""
-    return nodes.region_customer_counts(read_table(spark, data_dir, "customer_nodes"), read_table(spark, data_dir, "regions"))
+    return nodes.region_customer_counts(*_allocations(spark, data_dir))
 
 
 def region_monthly_closing_balance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Total true month-end balance per region and month, each account counted in the region."""
-    return nodes.region_monthly_closing_balance(
-        _ledger(spark, data_dir), read_table(spark, data_dir, "customer_nodes"), read_table(spark, data_dir, "regions")
-    )
+    """Total true month-end balance per region and month, each account in the region serving it at month end."""
+    return nodes.region_monthly_closing_balance(_ledger(spark, data_dir), *_allocations(spark, data_dir))
 
 
 def node_reallocation_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per region: closed allocations (start and end known), total and average days an account."""
-    return nodes.node_reallocation_days(read_table(spark, data_dir, "customer_nodes"), read_table(spark, data_dir, "regions"))
+    """Per region: closed allocations, and the total, average and longest days an account stayed on a node."""
+    return nodes.node_reallocation_days(*_allocations(spark, data_dir))
 
 
 # Approximate analyses
@@ -345,7 +346,7 @@ def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def member_join_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Non-members with their behaviour features and ``join_score``, the modelled probability of joining."""
+    """Non-members with their behaviour features and join_score, the modelled probability of joining."""
     return propensity.member_join_propensity(*_loyalty(spark, data_dir))
 
 
@@ -373,7 +374,7 @@ def loyalty_members_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def customer_nodes_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Allocation history unchanged, and a one-row report of unknown regions, missing start."""
+    """Allocation history unchanged, with a report of unknown regions, missing start dates and overlapping allocations."""
     return ingest.ingest_customer_nodes(spark, data_dir, output_root(spark, data_dir)).table
 
 
@@ -386,7 +387,8 @@ def _upsert(spark: SparkSession, data_dir: str, name: str, key: str, version_col
     root = f"{output_root(spark, data_dir)}/upserts"
     table_dir = f"{root}/{name}"
     stream = table_stream(spark, data_dir, name)
-    run_to_end(*ledger_streams.start_upsert(spark, stream, table_dir, [key], version_col, f"{root}/_checkpoints/{name}"))
+    checkpoint = f"{root}/_checkpoints/{name}"
+    run_to_end(*ledger_streams.start_upsert(spark, stream, table_dir, [key], version_col, checkpoint))
     table = read_latest(spark, table_dir)
     return table if table is not None else read_table(spark, data_dir, name).limit(0)
 
@@ -407,7 +409,8 @@ def members_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def restaurant_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish every sales and loyalty analysis as a table and return a per-customer summary."""
     purchases, menu, members = _loyalty(spark, data_dir)
-    return jobs.restaurant_report_job(spark, purchases, menu, members, f"{output_root(spark, data_dir)}/restaurant_report")
+    out = f"{output_root(spark, data_dir)}/restaurant_report"
+    return jobs.restaurant_report_job(spark, purchases, menu, members, out)
 
 
 def closing_balance_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -449,7 +452,8 @@ def stream_daily_product_units(spark: SparkSession, data_dir: str) -> DataFrame:
     out = _stream_dir(spark, data_dir)
     stream = table_stream(spark, data_dir, "purchases")
     run_to_end(*purchase_streams.start_daily_product_units(stream, read_table(spark, data_dir, "menu"), out))
-    return purchase_streams.read_table(spark, out, "daily_product_units", "order_date date, product_name string, units bigint")
+    schema = "order_date date, product_name string, units bigint"
+    return purchase_streams.read_table(spark, out, "daily_product_units", schema)
 
 
 def stream_hourly_ingest_volume(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -471,9 +475,8 @@ def stream_transactions_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_monthly_closing_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Month-end balances with the one-month carry, kept current from the ledger feed."""
     out = _stream_dir(spark, data_dir)
-    run_to_end(
-        *ledger_streams.start_monthly_closing_balance(spark, table_stream(spark, data_dir, "customer_transactions"), out)
-    )
+    stream = table_stream(spark, data_dir, "customer_transactions")
+    run_to_end(*ledger_streams.start_monthly_closing_balance(spark, stream, out))
     return purchase_streams.read_table(
         spark, out, "monthly_closing_balance", "customer_id bigint, month_start date, closing_balance bigint"
     )
