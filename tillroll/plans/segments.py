@@ -3,13 +3,15 @@
 Each customer gets a 1-5 score for recency (days since their last purchase, counted from
 the last purchase day in the data), frequency (visit days) and money (spend).  The score
 boundaries are the 20/40/60/80 % quantiles over all customers, taken with
-``percentile_approx`` in one global aggregate: a single row of cut-offs that is the only
-thing brought to the driver, and which then scores every customer in a plain projection,
+``percentile_approx`` in one global aggregate: a single row of cut-offs (and today's date)
+that is the only thing brought to the driver, and which then scores every customer in a plain projection,
 with no global sort or unpartitioned window.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -39,11 +41,25 @@ def _score(value: Column, cuts: list, higher_is_better: bool = True) -> Column:
 
 
 def customer_segments(purchases: DataFrame, menu: DataFrame) -> DataFrame:
-    """customer_id, RFM measures, r/f/m scores and a named segment, for every customer with an id."""
+    """customer_id, RFM measures, r/f/m scores and a named segment, for every customer with an id.
+
+    "Today" is the last purchase day of any identified customer.  It and all score cut-offs
+    come from one global aggregate over the per-customer rows: recency cut-offs are today
+    minus the quantiles of the last purchase days.
+    """
     rfm = customer_rfm(purchases, menu).withColumn("amount_spent", F.coalesce("amount_spent", F.lit(0)))
-    today = purchases.agg(F.max("order_date").alias("d")).first()["d"]
-    if today is None:
+    last_day = F.unix_date("last_order_date")
+    cuts = rfm.agg(
+        F.max("last_order_date").alias("today"),
+        F.percentile_approx(last_day, QUANTILES).alias("last_days"),
+        F.percentile_approx("visit_days", QUANTILES).alias("f"),
+        F.percentile_approx("amount_spent", QUANTILES).alias("m"),
+    ).first()
+    if cuts is None or cuts["today"] is None:
         return rfm.select("customer_id").limit(0)
+    today = cuts["today"]
+    today_number = (today - dt.date(1970, 1, 1)).days
+    recency_cuts = sorted(today_number - d for d in (cuts["last_days"] or []))
     measured = rfm.select(
         "customer_id",
         F.datediff(F.lit(today), "last_order_date").alias("recency_days"),
@@ -52,15 +68,10 @@ def customer_segments(purchases: DataFrame, menu: DataFrame) -> DataFrame:
         "units",
         "amount_spent",
     )
-    cuts = measured.agg(
-        F.percentile_approx("recency_days", QUANTILES).alias("r"),
-        F.percentile_approx("visit_days", QUANTILES).alias("f"),
-        F.percentile_approx("amount_spent", QUANTILES).alias("m"),
-    ).first()
     scored = measured.select(
         "*",
         F.when(F.col("recency_days").isNull(), F.lit(1))
-        .otherwise(_score(F.col("recency_days"), cuts["r"] or [], higher_is_better=False))
+        .otherwise(_score(F.col("recency_days"), recency_cuts, higher_is_better=False))
         .alias("r"),
         _score(F.col("visit_days"), cuts["f"] or []).alias("f"),
         _score(F.col("amount_spent"), cuts["m"] or []).alias("m"),
