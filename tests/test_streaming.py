@@ -78,13 +78,13 @@ def test_purchase_streams_survive_restart(spark, feed, scratch):
     purchases = read_table(spark, src, "purchases")
     good = purchases.dropna(subset=["customer_id", "order_date", "product_id"])
     assert bag(purchase_streams.read_purchases_ingest(spark, scratch)) == bag(good)
-    spend = purchase_streams.read_table(spark, scratch, "customer_spend", "customer_id string, amount_spent bigint")
+    spend = purchase_streams.read_result(spark, scratch, "customer_spend", "customer_id string, amount_spent bigint")
     assert bag(spend) == bag(sales.customer_total_spend(purchases, menu))
-    visits = purchase_streams.read_table(spark, scratch, "customer_visit_days", "customer_id string, days_visited bigint")
+    visits = purchase_streams.read_result(spark, scratch, "customer_visit_days", "customer_id string, days_visited bigint")
     assert bag(visits) == bag(sales.customer_visit_days(purchases))
-    hourly = purchase_streams.read_table(spark, scratch, "hourly_ingest_volume", "hour_start timestamp, arrived_rows bigint, late_rows bigint")
+    hourly = purchase_streams.read_result(spark, scratch, "hourly_ingest_volume", "hour_start timestamp, arrived_rows bigint, late_rows bigint")
     assert sum(r.arrived_rows for r in hourly.collect()) == purchases.count()
-    units = purchase_streams.read_table(spark, scratch, "daily_product_units", "order_date date, product_name string, units bigint")
+    units = purchase_streams.read_result(spark, scratch, "daily_product_units", "order_date date, product_name string, units bigint")
     late = spark.read.parquet(f"{scratch}/late_purchases")
     paired_dated = sales.paired(purchases.where("order_date IS NOT NULL"), menu).count()
     late_paired = sales.paired(late, menu).count()
@@ -105,7 +105,7 @@ def test_ledger_streams_survive_restart(spark, feed, scratch):
     run_in_two_sessions(spark, feed_dir, staged["customer_transactions"], start_jobs)
     tx = read_table(spark, src, "customer_transactions")
     assert bag(spark.read.parquet(f"{scratch}/transactions_dedup")) == bag(tx.distinct())
-    balances = purchase_streams.read_table(
+    balances = purchase_streams.read_result(
         spark, scratch, "monthly_closing_balance", "customer_id bigint, month_start date, closing_balance bigint"
     )
     assert bag(balances) == bag(ledger.monthly_closing_balance(tx))
@@ -141,9 +141,9 @@ def test_stop_mid_run_then_restart_gives_the_same_tables(spark, data_root, tmp_p
     purchases = read_table(spark, src, "purchases")
     good = purchases.dropna(subset=["customer_id", "order_date", "product_id"])
     assert bag(purchase_streams.read_purchases_ingest(spark, scratch)) == bag(good)
-    spend = purchase_streams.read_table(spark, scratch, "customer_spend", "customer_id string, amount_spent bigint")
+    spend = purchase_streams.read_result(spark, scratch, "customer_spend", "customer_id string, amount_spent bigint")
     assert bag(spend) == bag(sales.customer_total_spend(purchases, menu))
-    balances = purchase_streams.read_table(
+    balances = purchase_streams.read_result(
         spark, scratch, "monthly_closing_balance", "customer_id bigint, month_start date, closing_balance bigint"
     )
     assert bag(balances) == bag(ledger.monthly_closing_balance(read_table(spark, src, "customer_transactions")))

@@ -437,14 +437,14 @@ def stream_customer_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     out = _stream_dir(spark, data_dir)
     stream = table_stream(spark, data_dir, "purchases")
     run_to_end(*purchase_streams.start_customer_spend(stream, read_table(spark, data_dir, "menu"), out))
-    return purchase_streams.read_table(spark, out, "customer_spend", "customer_id string, amount_spent bigint")
+    return purchase_streams.read_result(spark, out, "customer_spend", "customer_id string, amount_spent bigint")
 
 
 def stream_customer_visit_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's distinct visit days, kept current from the purchase feed."""
     out = _stream_dir(spark, data_dir)
     run_to_end(*purchase_streams.start_customer_visit_days(table_stream(spark, data_dir, "purchases"), out))
-    return purchase_streams.read_table(spark, out, "customer_visit_days", "customer_id string, days_visited bigint")
+    return purchase_streams.read_result(spark, out, "customer_visit_days", "customer_id string, days_visited bigint")
 
 
 def stream_daily_product_units(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -453,14 +453,14 @@ def stream_daily_product_units(spark: SparkSession, data_dir: str) -> DataFrame:
     stream = table_stream(spark, data_dir, "purchases")
     run_to_end(*purchase_streams.start_daily_product_units(stream, read_table(spark, data_dir, "menu"), out))
     schema = "order_date date, product_name string, units bigint"
-    return purchase_streams.read_table(spark, out, "daily_product_units", schema)
+    return purchase_streams.read_result(spark, out, "daily_product_units", schema)
 
 
 def stream_hourly_ingest_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows arriving per UTC hour in the purchase feed and how many are late."""
     out = _stream_dir(spark, data_dir)
     run_to_end(*purchase_streams.start_hourly_ingest_volume(spark, table_stream(spark, data_dir, "purchases"), out))
-    return purchase_streams.read_table(
+    return purchase_streams.read_result(
         spark, out, "hourly_ingest_volume", "hour_start timestamp, arrived_rows bigint, late_rows bigint"
     )
 
@@ -477,6 +477,6 @@ def stream_monthly_closing_balance(spark: SparkSession, data_dir: str) -> DataFr
     out = _stream_dir(spark, data_dir)
     stream = table_stream(spark, data_dir, "customer_transactions")
     run_to_end(*ledger_streams.start_monthly_closing_balance(spark, stream, out))
-    return purchase_streams.read_table(
+    return purchase_streams.read_result(
         spark, out, "monthly_closing_balance", "customer_id bigint, month_start date, closing_balance bigint"
     )

@@ -136,7 +136,7 @@ def start_hourly_ingest_volume(
     return [start(writer, f"{out_dir}/_checkpoints/hourly_ingest_volume", until_caught_up)]
 
 
-def read_table(spark: SparkSession, out_dir: str, name: str, schema: str) -> DataFrame:
+def read_result(spark: SparkSession, out_dir: str, name: str, schema: str) -> DataFrame:
     """A published result table, or an empty one with ``schema`` before the first batch."""
     table = read_latest(spark, f"{out_dir}/{name}")
     return table if table is not None else spark.createDataFrame([], schema)
