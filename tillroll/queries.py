@@ -212,7 +212,8 @@ def monthly_cumulative_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def active_month_balance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Deposits minus expenses to date for each customer month with a row, from the monthly highs of the running totals."""
+    """Deposits minus expenses to date for each customer month with a row, from the monthly highs of the
+    running totals."""
     return ledger.active_month_balance(_ledger(spark, data_dir))
 
 
@@ -374,7 +375,8 @@ def loyalty_members_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def customer_nodes_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Allocation history unchanged, with a report of unknown regions, missing start dates and overlapping allocations."""
+    """Allocation history unchanged, with a report of unknown regions, missing start dates and overlapping
+    allocations."""
     return ingest.ingest_customer_nodes(spark, data_dir, output_root(spark, data_dir)).table
 
 
