@@ -45,7 +45,7 @@ def main(argv: list[str] | None = None) -> int:
     names = available()
     if args.command == "list":
         for name in sorted(names):
-            doc = (inspect.getdoc(getattr(queries, name)) or "").split("\n")[0]
+            doc = " ".join((inspect.getdoc(names[name]) or "").split("\n\n")[0].split())
             print(name if not doc else f"{name}: {doc}")
         return 0
     if args.query not in names:
