@@ -57,8 +57,11 @@ def test_date_cutoff_reaches_the_scan(spark, data_dir):
 
 
 def test_closing_balance_shuffles_twice(spark, data_dir):
+    # Rows are summed per (account, day), then ranged per account; nothing else moves.
     text = plan_text(queries.monthly_closing_balance(spark, data_dir))
-    assert len(re.findall(r"Exchange \(\d+\)\nInput", text)) == 2 or text.count("hashpartitioning(") == 2
+    keys = re.findall(r"Arguments: hashpartitioning\(([^)]*)\)", text)
+    assert len(keys) == 2
+    assert sorted(k.count(",") for k in keys) == [1, 2]
 
 
 def test_member_ranking_scans_purchases_once(spark, data_dir):
