@@ -32,9 +32,9 @@ from pyspark.sql import functions as F
 
 from tillroll.llm.arrow import map_columns, slices
 from tillroll.llm.names import substring_names, window_minima
-from tillroll.llm.store import release_shuffles, stored
+from tillroll.llm.store import stored
 
-CORE = 32
+CORE = 48
 # Buffers hold 2**20 bytes at most, so that a position fits below a 44-bit anchor name.
 PLACE_BITS = 20
 NO_ID = -(2**63)
@@ -171,12 +171,9 @@ def remove_repeats(docs: DataFrame, length: int = 100, id_col: str = "doc_id", t
     """
     if length < 2 * CORE:
         raise ValueError(f"length must be {2 * CORE} at least")
-    spark = docs.sparkSession
     docs = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     runs = stored(_sorted_stretches(docs, length), "repeats")
-    release_shuffles(spark)
     singles = stored(_single_windows(docs, runs.where("open"), length), "repeats")
-    release_shuffles(spark)
     found = runs.where("not open").select("doc", "start", "n").unionByName(singles)
     both = docs.join(_by_document(found), F.coalesce("doc_id", F.lit(NO_ID)) == F.col("doc"), "left")
     return map_columns(

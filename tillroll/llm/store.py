@@ -8,26 +8,26 @@ retention removes them.
 
 from __future__ import annotations
 
-import gc
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from tillroll.session import shared_dir
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` to a new folder and return it as read from there."""
-    path = f"{shared_dir(df.sparkSession)}/tillroll/steps/{name}-{uuid.uuid4().hex}"
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
+# Spark deletes the shuffle files of a finished write when this is on, not whenever the driver
+# happens to collect garbage.
+CLEAN_UP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
-def release_shuffles(spark: SparkSession) -> None:
-    """Let Spark delete the shuffle files of finished steps.
 
-    Spark drops them once the driver no longer refers to the step's plan, which it only finds
-    out when the driver's JVM collects garbage; between heavy steps that is worth asking for.
-    """
-    gc.collect()
-    spark._jvm.System.gc()
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a new folder and return it as read from there."""
+    spark = df.sparkSession
+    path = f"{shared_dir(spark)}/tillroll/steps/{name}-{uuid.uuid4().hex}"
+    before = spark.conf.get(CLEAN_UP, "false")
+    spark.conf.set(CLEAN_UP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(CLEAN_UP, before)
+    return spark.read.schema(df.schema).parquet(path)
