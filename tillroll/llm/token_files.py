@@ -13,7 +13,7 @@ import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import filterfalse
+from itertools import filterfalse, islice
 
 import numpy as np
 import pyarrow as pa
@@ -29,8 +29,9 @@ from tillroll.llm.store import stored
 from tillroll.llm.wavelet import WaveletMatrix
 
 SEGMENT = 1 << 20
-# A worker's memory of words; past it, it starts afresh.
+# A worker's memory of words; past it, the newer half goes.
 KNOWN_WORDS = 700_000
+WORDS_AT_ONCE = 1000
 
 SCHEMA = (
     "shard int, segment int, tokens_before long, n_tokens long, width int,"
@@ -55,8 +56,30 @@ class WordTokenizer:
         self.library.encode_special_tokens = True
         self.size = self.library.get_vocab_size()
         self.type = np.uint16 if self.size <= 1 << 16 else np.uint32
+        # In a byte-level vocabulary each character of a token stands for one byte.
+        self.lengths = np.zeros(self.size, np.int64)
+        for token, i in self.library.get_vocab().items():
+            self.lengths[i] = len(token)
         self.known: dict[str, bytes] = {}
 
+    def _learn(self, words: list[str]) -> None:
+        """Encode new words, most of them in long runs that are cut by the tokens' lengths."""
+        alone = [w for w in words if w.startswith("\0 ") or not w or w[-1].isspace()]
+        whole = [w[2:] if w.startswith("\0 ") else " " + w for w in alone]
+        for word, found in zip(alone, self.library.encode_batch_fast(whole, add_special_tokens=False), strict=True):
+            self.known[word] = np.array(found.ids, self.type).tobytes()
+        rest = list(filterfalse(set(alone).__contains__, words))
+        for at in range(0, len(rest), WORDS_AT_ONCE):
+            some = rest[at : at + WORDS_AT_ONCE]
+            run = "".join([" " + w for w in some])
+            ids = np.array(self.library.encode_batch_fast([run], add_special_tokens=False)[0].ids, self.type)
+            ends = np.cumsum([len(w.encode()) + 1 for w in some])
+            cuts = (np.searchsorted(np.cumsum(self.lengths[ids]), ends) + 1) * ids.itemsize
+            flat, start = ids.tobytes(), 0
+            for word, end in zip(some, cuts.tolist(), strict=True):
+                self.known[word] = flat[start:end]
+                start = end
+
     def encode(self, batch: list[str]) -> list[np.ndarray]:
         """The ids of each text.  Strings of special tokens are ordinary text."""
         split = []
@@ -65,12 +88,11 @@ class WordTokenizer:
             # The first part has no space before it: it is kept under a key of its own.
             parts[0] = "\0 " + parts[0]
             split.append(parts)
-        new = list(filterfalse(self.known.__contains__, set().union(*split)))
-        if len(self.known) + len(new) > KNOWN_WORDS:
-            self.known, new = {}, list(set().union(*split))
-        whole = [w[2:] if w.startswith("\0 ") else " " + w for w in new]
-        for word, found in zip(new, self.library.encode_batch_fast(whole, add_special_tokens=False), strict=True):
-            self.known[word] = np.array(found.ids, self.type).tobytes()
+        words = set().union(*split)
+        if len(self.known) + len(words) > KNOWN_WORDS:
+            # Common words are met early: the older half stays.
+            self.known = dict(islice(self.known.items(), KNOWN_WORDS // 2))
+        self._learn(list(filterfalse(self.known.__contains__, words)))
         return [np.frombuffer(b"".join(map(self.known.__getitem__, parts)), self.type) for parts in split]
 
 
