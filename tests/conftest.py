@@ -8,10 +8,10 @@ from tillroll.session import local_session
 
 @pytest.fixture(scope="session")
 def spark():
-    session = local_session(cores=8, shuffle_partitions=8, app="tillroll-tests")
-    if not session.sparkContext.getCheckpointDir():
-        # Only a test picks the shared folder itself, and only when the cluster named none.
-        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    # A shared folder of its own for every run: streams would resume from an earlier run's.
+    shared = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    session = local_session(cores=8, shuffle_partitions=8, app="tillroll-tests", extra={"spark.checkpoint.dir": shared})
+    session.sparkContext.setCheckpointDir(shared)
     yield session
 
 

@@ -1,5 +1,6 @@
 """Dashboard estimates within their error allowances, segments and the join model."""
 
+import datetime as dt
 import math
 import os
 
@@ -80,14 +81,29 @@ def test_segments_score_every_customer(tables):
     assert all(r.r_score >= 4 and r.f_score >= 4 and r.m_score >= 4 for r in champions)
 
 
-def test_join_model_ranks_held_out_members_above_non_members(tables):
-    p, m, mem = tables["purchases"], tables["menu"], tables["loyalty_members"]
-    rows = propensity.training_rows(p, m, mem)
-    held = F.abs(F.xxhash64("customer_id")) % 5 == 0
+def join_auc(spark, tables, planted):
+    """Held-out AUC when made-up join dates are random, or follow how much a customer buys."""
+    p, m = tables["purchases"], tables["menu"]
+    units = propensity.fold_purchases(p)
+    today = units.agg(F.max("order_date")).first()[0]
+    chance = F.abs(F.xxhash64("customer_id", F.lit(5))) % 1000 / 1000
+    joins = F.col("n") > F.lit(3) if planted else chance < 0.4
+    snapshot = today - dt.timedelta(days=propensity.OUTCOME_DAYS)
+    bought = propensity.window_rows(units, m, snapshot).select("customer_id", F.col("visit_days").alias("n"))
+    members = bought.where(joins).select("customer_id", F.lit(snapshot + dt.timedelta(days=9)).alias("join_date"), F.current_timestamp().alias("updated_at"))
+    rows = propensity.training_rows(units, m, members, today).cache()
+    held = F.abs(F.xxhash64("customer_id")) % 2 == 0
     model = propensity.fit_join_model(rows.where(~held))
-    auc = BinaryClassificationEvaluator(labelCol="label").evaluate(model.transform(rows.where(held)))
-    assert auc > 0.6
-    scores = propensity.member_join_propensity(p, m, mem)
-    members = {r.customer_id for r in mem.select("customer_id").collect()}
-    scored = scores.collect()
+    return BinaryClassificationEvaluator(labelCol="label").evaluate(model.transform(rows.where(held)))
+
+
+def test_join_model_finds_planted_behaviour_and_nothing_in_chance(spark, data_root):
+    tables = {n: read_table(spark, os.path.join(data_root, "sf0.01"), n) for n in ("purchases", "menu")}
+    assert abs(join_auc(spark, tables, planted=False) - 0.5) < 0.12
+    assert join_auc(spark, tables, planted=True) > 0.8
+
+
+def test_join_scores_are_for_non_members(tables):
+    scored = propensity.member_join_propensity(tables["purchases"], tables["menu"], tables["loyalty_members"]).collect()
+    members = {r.customer_id for r in tables["loyalty_members"].select("customer_id").collect()}
     assert scored and all(0.0 <= r.join_score <= 1.0 and r.customer_id not in members for r in scored)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tests.fixtures import rows_of
 from tillroll.plans import jobs, ledger, loyalty, sales
 from tillroll.sources import ingest, read_table
-from tillroll.sources.tables import latest_version, publish, read_latest, write_version
+from tillroll.sources.tables import latest_version, output_root, publish, read_latest, write_version
 from tillroll.sources.upsert import merge_batch, merge_batches
 
 
@@ -127,7 +127,7 @@ def test_running_writer_keeps_only_its_newest_versions(spark, scratch):
     for n in range(4):
         write_version(spark.range(n + 1), table, keep_own=2)
     names = sorted(os.listdir(table))
-    assert len(names) == 3 and names[0].endswith("-found")
+    assert len(names) == 3 and "00000000T000000000000Z-found" in names
     assert read_latest(spark, table).count() == 4
 
 
@@ -160,3 +160,15 @@ def test_overlap_report_equals_pairwise_count(spark, odd_dir, scratch):
         """
     ).fetchall()[0][0]
     assert report.overlapping_pairs == pairs
+
+
+def test_newest_version_does_not_depend_on_clocks(spark, scratch):
+    table = f"{scratch}/numbered"
+    for i in range(11):
+        publish(spark, spark.range(i, i + 1), table)
+    assert [r.id for r in read_latest(spark, table).collect()] == [10]
+
+
+def test_data_sets_that_differ_in_punctuation_stay_apart(spark):
+    assert output_root(spark, "/data/shop-1") != output_root(spark, "/data/shop_1")
+    assert output_root(spark, "/data/shop-1/") == output_root(spark, "/data/shop-1")

@@ -14,9 +14,10 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.compare import compare, duck_connection
+from tests.closing_balance import month_ends
 from tillroll import queries
 from tillroll.reference import reference_sql
-from tillroll.sources import TABLES
+from tillroll.sources import TABLES, read_table
 from tillroll.sources.dataset import table_path
 
 HOT_SHOPPER = "C0000999999"
@@ -86,7 +87,6 @@ SKEW_SENSITIVE = [
     "purchases_with_membership",
     "member_purchase_ranking",
     "running_totals",
-    "monthly_closing_balance",
     "monthly_closing_balance_filled",
     "monthly_engaged_customers",
 ]
@@ -101,3 +101,8 @@ def con(skewed_dir):
 def test_hot_keys_give_exact_results(spark, skewed_dir, con, name):
     problems = compare(getattr(queries, name)(spark, skewed_dir), con, reference_sql(name))
     assert not problems, "\n".join(problems)
+
+
+def test_closing_balance_of_a_hot_account(spark, skewed_dir):
+    rows = read_table(spark, skewed_dir, "customer_transactions").collect()
+    assert {tuple(r) for r in queries.monthly_closing_balance(spark, skewed_dir).collect()} == month_ends(rows, carry=True)

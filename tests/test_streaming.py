@@ -7,6 +7,7 @@ import time
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tillroll.plans import ledger, sales
 from tillroll.sources import read_table
@@ -147,3 +148,21 @@ def test_stop_mid_run_then_restart_gives_the_same_tables(spark, data_root, tmp_p
         spark, scratch, "monthly_closing_balance", "customer_id bigint, month_start date, closing_balance bigint"
     )
     assert bag(balances) == bag(ledger.monthly_closing_balance(read_table(spark, src, "customer_transactions")))
+
+
+@pytest.mark.parametrize("order", [[0, 2, 3, 1], [3, 2, 1, 0]])
+def test_hourly_volume_counts_files_in_any_order(spark, data_root, tmp_path_factory, scratch, order):
+    src, feed_dir = os.path.join(data_root, "odd"), str(tmp_path_factory.mktemp("feed-late"))
+    table = pq.read_table(table_path(src, "purchases"))
+    table = table.take(pc.sort_indices(table, sort_keys=[("ingested_at", "ascending")]))
+    os.makedirs(table_path(feed_dir, "purchases"))
+    size = -(-table.num_rows // 4)
+    for i in order:
+        arrive((table.slice(i * size, size), os.path.join(table_path(feed_dir, "purchases"), f"part-{i}.parquet")))
+    stream = table_stream(spark, feed_dir, "purchases", max_files_per_trigger=1)
+    run_to_end(*purchase_streams.start_hourly_ingest_volume(spark, stream, scratch))
+    got = purchase_streams.read_result(spark, scratch, "hourly_ingest_volume", "hour_start timestamp, arrived_rows bigint, late_rows bigint")
+    expected = read_table(spark, src, "purchases").selectExpr(
+        "date_trunc('hour', ingested_at) AS hour_start", "coalesce(order_date < date_sub(to_date(ingested_at), 2), false) AS late"
+    )
+    assert bag(got) == bag(expected.groupBy("hour_start").agg(F.count("*"), F.count_if("late")))

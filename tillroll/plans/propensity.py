@@ -1,15 +1,16 @@
-"""Scoring non-members by how much their purchasing looks like members' before they joined.
-
-Training rows are customers.  A member (current membership with a join date) contributes
-the behaviour of their purchases before joining, labelled 1; a non-member contributes their
-whole purchase history, labelled 0.  Features are per-customer aggregates built with
-ordinary grouped aggregation; the model is Spark MLlib's logistic regression, trained with
-distributed gradient aggregation, so neither the data nor a customer's history ever
-gathers in one place.  Non-members are then scored with the fitted model.
+"""Scoring non-members by how likely they are to join the loyalty programme.
+
+Everyone is described by the same length of time.  On a snapshot day some months ago, the
+customers who had not joined are taken with what they bought in the window before it, and
+labelled by whether they joined in the months after.  Today's non-members are scored on a
+window of the same length that ends today.  Features are ordinary grouped aggregates; the model
+is Spark MLlib's logistic regression, trained with distributed gradient aggregation.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import StandardScaler, VectorAssembler
@@ -20,6 +21,8 @@ from pyspark.sql import functions as F
 from tillroll.plans.loyalty import current_members
 from tillroll.plans.sales import BONUS_PRODUCTS
 
+WINDOW_DAYS = 180
+OUTCOME_DAYS = 180
 FEATURES = ["visit_days", "units", "log_spend", "distinct_items", "tenure_days", "bonus_share", "spend_per_visit"]
 
 
@@ -61,15 +64,24 @@ def behaviour_features(units: DataFrame, menu: DataFrame) -> DataFrame:
     )
 
 
-def training_rows(purchases: DataFrame, menu: DataFrame, members: DataFrame) -> DataFrame:
-    """(customer_id, features..., label): members' pre-join behaviour (1) and non-members' (0)."""
-    known = fold_purchases(purchases)
-    joined = current_members(members).where(F.col("join_date").isNotNull()).select("customer_id", "join_date")
-    before = known.join(joined, "customer_id", "inner").where(F.col("order_date") < F.col("join_date")).drop("join_date")
-    positives = joined.select("customer_id").join(behaviour_features(before, menu), "customer_id", "left").na.fill(0.0)
-    outsiders = known.join(members.select("customer_id").distinct(), "customer_id", "left_anti")
-    negatives = behaviour_features(outsiders, menu)
-    return positives.withColumn("label", F.lit(1.0)).unionByName(negatives.withColumn("label", F.lit(0.0)))
+def window_rows(units: DataFrame, menu: DataFrame, until: dt.date) -> DataFrame:
+    """Features of every customer over their purchases in the ``WINDOW_DAYS`` up to ``until``."""
+    inside = F.col("order_date").between(until - dt.timedelta(days=WINDOW_DAYS - 1), until)
+    return behaviour_features(units.where(inside), menu)
+
+
+def training_rows(units: DataFrame, menu: DataFrame, members: DataFrame, today: dt.date) -> DataFrame:
+    """(customer_id, features..., label) as of a snapshot day ``OUTCOME_DAYS`` before ``today``.
+
+    Customers are those who bought in the window before the snapshot and had not joined by then;
+    label 1 marks those who joined between it and today.
+    """
+    snapshot = today - dt.timedelta(days=OUTCOME_DAYS)
+    # A member without a join date cannot be placed before or after the snapshot.
+    joined = current_members(members).select("customer_id", F.coalesce("join_date", F.lit(dt.date(1900, 1, 1))).alias("joined"))
+    rows = window_rows(units, menu, snapshot).join(joined, "customer_id", "left")
+    label = F.coalesce(F.col("joined") <= F.lit(today), F.lit(False)).cast("double").alias("label")
+    return rows.where(F.col("joined").isNull() | (F.col("joined") > F.lit(snapshot))).select("customer_id", *FEATURES, label)
 
 
 def fit_join_model(rows: DataFrame, reg_param: float = 0.01) -> PipelineModel:
@@ -84,18 +96,19 @@ def fit_join_model(rows: DataFrame, reg_param: float = 0.01) -> PipelineModel:
 
 
 def member_join_propensity(purchases: DataFrame, menu: DataFrame, members: DataFrame) -> DataFrame:
-    """Non-members with their behaviour features and ``join_score``, the modelled probability of joining.
+    """Non-members who bought in the last window, with their features and ``join_score``, the
+    modelled probability of joining in the next ``OUTCOME_DAYS``.
 
-    The training rows are checkpointed to the session's shared checkpoint folder first: the
-    scaler, the optimiser's passes and the scoring all read them, and the stored copy both
-    saves recomputing the feature joins and survives the loss of an executor.
+    The folded purchases and the training rows are checkpointed to the session's shared folder:
+    both are read repeatedly, and the stored copy survives the loss of an executor.  Without
+    both joiners and others to learn from, the score is the share of joiners.
     """
-    rows = training_rows(purchases, menu, members).checkpoint(eager=True)
-    model = fit_join_model(rows)
-    candidates = rows.where(F.col("label") == 0.0)
-    scored = model.transform(candidates)
-    return scored.select(
-        "customer_id",
-        *FEATURES,
-        vector_to_array(F.col("probability"))[1].alias("join_score"),
-    )
+    units = fold_purchases(purchases).checkpoint(eager=True)
+    today = units.agg(F.max("order_date")).first()[0] or dt.date.today()
+    outsiders = window_rows(units, menu, today).join(members.select("customer_id").distinct(), "customer_id", "left_anti")
+    rows = training_rows(units, menu, members, today).checkpoint(eager=True)
+    count, joiners = rows.agg(F.count("*"), F.coalesce(F.sum("label"), F.lit(0.0))).first()
+    if joiners in (0, count):
+        return outsiders.withColumn("join_score", F.lit(joiners / max(count, 1)))
+    scored = fit_join_model(rows).transform(outsiders)
+    return scored.select("customer_id", *FEATURES, vector_to_array(F.col("probability"))[1].alias("join_score"))

@@ -7,14 +7,14 @@ published rows.  Streaming jobs run until they have caught up with the files pre
 A data-set folder holds ``purchases``, ``menu``, ``loyalty_members``,
 ``customer_transactions``, ``customer_nodes`` and ``regions`` as ``<name>.parquet``.  These
 functions read the tables with their declared schemas and call the analyses with their
-default parameters; they trigger no Spark action.
+default parameters; most trigger no Spark action; jobs, streams and models do.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.plans import approx, jobs, ledger, loyalty, nodes, propensity, quality, sales, segments
+from tillroll.plans import approx, history, jobs, ledger, loyalty, nodes, propensity, quality, sales, segments
 from tillroll.sources import dataset_row_counts as _dataset_row_counts
 from tillroll.sources import ingest, read_table
 from tillroll.sources.tables import output_root, read_latest
@@ -103,6 +103,11 @@ def unknown_product_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.unknown_product_purchases(*_sales(spark, data_dir))
 
 
+def menu_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The price of each menu product over time, as periods of days."""
+    return history.menu_price_history(read_table(spark, data_dir, "menu"))
+
+
 def menu_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Product ids listed on several menu rows, how those rows differ, and the latest price."""
     return sales.menu_key_conflicts(read_table(spark, data_dir, "menu"))
@@ -295,6 +300,11 @@ def monthly_engaged_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 # Allocations
 
 
+def account_region_moves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accounts whose serving region changed between consecutive month ends, with both regions."""
+    return history.account_region_moves(*_allocations(spark, data_dir))
+
+
 def customer_current_node(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each account's latest allocation and its region name."""
     return nodes.customer_current_node(*_allocations(spark, data_dir))

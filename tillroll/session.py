@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
+STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 # Settings every session of this library relies on.  UTC keeps date truncation and the
 # "00:00 UTC of the order date" rules independent of the machine's zone; AQE re-plans joins
 # (broadcast when the measured side is small, skew splitting when one key is hot).
@@ -13,6 +15,8 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.ui.enabled": "false",
+    # Streams that remember every row seen keep their state on disk, not in the executors' heap.
+    "spark.sql.streaming.stateStore.providerClass": STATE_STORE,
 }
 
 

@@ -4,7 +4,8 @@ A table is a folder; every write adds a new version folder beneath it and never
 existing one.  A version counts only once Spark's commit protocol has written its
 ``_SUCCESS`` marker, so a job stopped half-way leaves nothing readers can see, and a rerun
 simply publishes a newer version: the table is replaced without deleting or appending.
-Version names sort by creation time.  A long-running writer (a stream publishing every
+Versions are numbered, each one above the highest
+present, so no machine's clock decides which is the newest.  A long-running writer (a stream publishing every
 micro-batch) may keep only its newest few versions: it removes versions that it wrote itself
 earlier in the same run, never ones it found.  Anything older is left to the storage's own
 retention tooling.
@@ -12,7 +13,7 @@ retention tooling.
 
 from __future__ import annotations
 
-import datetime as dt
+import hashlib
 import re
 import uuid
 
@@ -24,9 +25,16 @@ def _fs(spark: SparkSession, path: str):
     return jpath.getFileSystem(spark._jsc.hadoopConfiguration()), jpath
 
 
-def version_name() -> str:
-    stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%fZ")
-    return f"{stamp}-{uuid.uuid4().hex[:8]}"
+def _version_number(name: str) -> int:
+    found = re.match(r"(\d{12})-", name)
+    return int(found[1]) if found else 0
+
+
+def next_version_name(spark: SparkSession, table_dir: str) -> str:
+    """A name that sorts after every version of the table, unfinished ones included."""
+    fs, root = _fs(spark, table_dir)
+    present = [_version_number(s.getPath().getName()) for s in fs.listStatus(root)] if fs.exists(root) else []
+    return f"{max(present, default=0) + 1:012d}-{uuid.uuid4().hex[:8]}"
 
 
 # Version folders this process has written, per table folder, oldest first.
@@ -40,7 +48,7 @@ def write_version(df: DataFrame, table_dir: str, keep_own: int | None = None) ->
     removed once the new one is committed, keeping the newest k of them.
     """
     table_dir = table_dir.rstrip("/")
-    path = f"{table_dir}/{version_name()}"
+    path = f"{table_dir}/{next_version_name(df.sparkSession, table_dir)}"
     df.write.mode("errorifexists").parquet(path)
     own = _WRITTEN_THIS_RUN.setdefault(table_dir, [])
     own.append(path)
@@ -66,7 +74,7 @@ def latest_version(spark: SparkSession, table_dir: str) -> str | None:
                 names.append(name)
     if not names:
         return None
-    return f"{table_dir.rstrip('/')}/{max(names)}"
+    return f"{table_dir.rstrip('/')}/{max(names, key=lambda n: (_version_number(n), n))}"
 
 
 def read_latest(spark: SparkSession, table_dir: str, schema: str | None = None) -> DataFrame | None:
@@ -91,4 +99,6 @@ def output_root(spark: SparkSession, data_dir: str) -> str:
     from tillroll.session import shared_dir
 
     label = re.sub(r"[^A-Za-z0-9]+", "_", data_dir.strip("/")) or "root"
-    return f"{shared_dir(spark)}/tillroll/{label}"
+    # Paths that differ only in punctuation must not share a folder.
+    digest = hashlib.sha256(data_dir.rstrip("/").encode()).hexdigest()[:12]
+    return f"{shared_dir(spark)}/tillroll/{label}-{digest}"

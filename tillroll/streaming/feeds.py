@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import warnings
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -29,6 +31,9 @@ def table_stream(spark: SparkSession, data_dir: str, name: str, max_files_per_tr
 def start(writer: DataStreamWriter, checkpoint: str, until_caught_up: bool = True, every: str = "1 minute") -> StreamingQuery:
     """Start a stream with its checkpoint.  With ``until_caught_up`` it processes what has
     arrived and stops (``availableNow``); otherwise it keeps running on a timer."""
+    session = SparkSession.getActiveSession()
+    if session and "RocksDB" not in session.conf.get("spark.sql.streaming.stateStore.providerClass", ""):
+        warnings.warn("stream state is kept in the executors' heap; see tillroll.session.RECOMMENDED_CONF", stacklevel=2)
     writer = writer.option("checkpointLocation", checkpoint)
     if until_caught_up:
         return writer.trigger(availableNow=True).start()

@@ -115,22 +115,23 @@ def start_hourly_ingest_volume(
 ) -> list[StreamingQuery]:
     """Rows arriving per UTC hour and how many of them carry an order day more than two days old.
 
-    The feed arrives in ingested_at order, so hours are windowed on ingested_at with a
-    one-hour watermark: state is kept only for the newest hours, and each batch's changed
-    hours replace their rows in the result table.
+    Files may arrive in any order and every row counts, so hours are never closed: a year of
+    them is under nine thousand rows of state.  Each batch's changed hours replace their rows
+    in the result table.
     """
     arrival_day = utc_date("ingested_at")
     late = F.col("order_date").isNotNull() & (F.col("order_date") < F.date_sub(arrival_day, LATE_ARRIVAL_DAYS))
     hourly = (
-        stream.withWatermark("ingested_at", "1 hour")
-        .groupBy(F.window("ingested_at", "1 hour"))
+        stream.groupBy(F.window("ingested_at", "1 hour"))
         .agg(F.count(F.lit(1)).alias("arrived_rows"), F.count(F.when(late, F.lit(1))).alias("late_rows"))
         .select(F.col("window.start").alias("hour_start"), "arrived_rows", "late_rows")
     )
     table_dir = f"{out_dir}/hourly_ingest_volume"
 
     def merge(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
         replace_keys(spark, batch, table_dir, ["hour_start"], keep_own=KEEP_OWN_VERSIONS)
+        batch.unpersist()
 
     writer = hourly.writeStream.outputMode("update").foreachBatch(merge)
     return [start(writer, f"{out_dir}/_checkpoints/hourly_ingest_volume", until_caught_up)]
