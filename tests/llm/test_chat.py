@@ -22,6 +22,17 @@ def test_templates_that_rewrite_history_are_marked():
     assert not render([("user", "hello"), ("assistant", "hi")], lambda turns: "<s>" + marked_turns(turns)).rewrites_history
 
 
+def test_long_conversations_give_the_same_as_short_steps():
+    """Made-up turns; the second template numbers them, so no turn can be rendered out of its place."""
+    turns = [(("user", "assistant")[i % 2], f"<{i}> said\\") for i in range(60)]
+    numbered = lambda turns: "".join(f"[{i}]{role}: {text}\n" for i, (role, text) in enumerate(turns))
+    for template in (marked_turns, numbered):
+        found = render(turns, template)
+        assert found.text == template(turns) and not found.rewrites_history and len(found.spans) == 60
+        assert all(found.text[: d] == template(turns[: i + 1]) for i, (*_, d) in enumerate(found.spans))
+    assert [found.text[b:c] for _, b, c, _ in found.spans] == [text for _, text in turns]
+
+
 def test_digests_match_the_input(spark):
     rows = [(1, 1, "assistant", "a\\b"), (1, 0, "user", None), (1, 2, "assistant", "é"), (1, 2, "assistant", "é"), (2, None, None, "x"), (None, 0, "user", "y")]
     df = spark.createDataFrame([(*r, "z") for r in rows], "conv_id long, turn int, role string, text string, turns string")

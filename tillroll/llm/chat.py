@@ -29,6 +29,7 @@ Template = Callable[[list[Turn]], str]
 _CONTROL = str.maketrans({c: "\\" + c for c in "\\#<:"})
 _ESCAPED = re.compile(r"\\(.)", re.DOTALL)
 ROWS = 256
+HISTORY = 8
 
 
 def marked_turns(turns: list[Turn]) -> str:
@@ -54,18 +55,39 @@ class Formatted:
     rewrites_history: bool
 
 
-def render(turns: list[Turn], template: Template) -> Formatted:
-    before, spans = "", []
+def _located(turns: list[Turn], template: Template, history: int) -> Formatted:
+    """Find every turn by rendering it after at most ``history`` turns before it."""
+    text, now, spans = "", "", []
     for i, (role, _) in enumerate(turns):
-        now = template(turns[: i + 1])
+        context = turns[max(0, i - history) : i]
+        before = now if i <= history else template(context)
+        now = template([*context, turns[i]])
         # Where two one-letter texts differ is where a turn's text begins; the rest follows it.
-        a, b = (template([*turns[:i], (role, letter)]) for letter in "ab")
+        a, b = (template([*context, (role, letter)]) for letter in "ab")
         start = next((k for k in range(len(before), min(len(a), len(b))) if a[k] != b[k]), None)
         if not now.startswith(before) or start is None or now[:start] != a[:start] or not now.endswith(a[start + 1 :]):
-            return Formatted(template(turns), [], True)
-        spans.append((len(before), start, len(now) - (len(a) - start - 1), len(now)))
-        before = now
-    return Formatted(before, spans, False)
+            return Formatted("", [], True)
+        shift, end = len(text) - len(before), len(now) - (len(a) - start - 1)
+        spans.append((len(text), start + shift, end + shift, len(now) + shift))
+        text += now[len(before) :]
+    return Formatted(text, spans, False)
+
+
+def render(turns: list[Turn], template: Template) -> Formatted:
+    """Render a conversation and find its turns.
+
+    A long conversation is first put together from turns rendered after a short history each,
+    which takes time in proportion to its length.  That counts only if the template gives the
+    same for the whole; otherwise every turn is rendered after all turns before it.
+    """
+    whole = template(turns)
+    for history in (HISTORY, len(turns)):
+        found = _located(turns, template, history)
+        if not found.rewrites_history and found.text == whole:
+            return found
+        if len(turns) <= HISTORY:
+            break
+    return Formatted(whole, [], True)
 
 
 def format_conversations(conversations: DataFrame, template: Template = marked_turns, trained_role: str = "assistant") -> DataFrame:
