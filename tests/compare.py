@@ -7,8 +7,8 @@ from collections import Counter
 
 import duckdb
 
-from tillroll.sources import TABLES
 from tillroll.sources.dataset import table_path
+from tillroll.sources.schemas import SCHEMAS
 
 # Spark simple type names and the DuckDB types they must come out as.
 DUCK_TYPES = {
@@ -25,7 +25,7 @@ DUCK_TYPES = {
 def duck_connection(data_dir: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for name in TABLES:
+    for name in SCHEMAS:
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{table_path(data_dir, name)}')")
     return con
 

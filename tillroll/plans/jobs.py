@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.plans import ledger, loyalty, sales
+from tillroll.plans import ledger, loyalty, pricing, sales
 from tillroll.sources.tables import publish
 
 # Analyses of purchases and the menu alone.
@@ -59,3 +59,17 @@ def restaurant_report_job(
 def closing_balance_job(spark: SparkSession, transactions: DataFrame, out_root: str) -> DataFrame:
     """Publish month-end balances with the one-month carry and return the published rows."""
     return publish(spark, ledger.monthly_closing_balance(transactions), f"{out_root}/monthly_closing_balance")
+
+
+def priced_purchases_job(spark: SparkSession, purchases: DataFrame, menu: DataFrame, out_root: str) -> DataFrame:
+    """Publish every purchase with the name and price in force on its day and return the published rows."""
+    return publish(spark, pricing.priced_purchases(purchases, menu), f"{out_root}/priced_purchases")
+
+
+def member_points_job(
+    spark: SparkSession, purchases: DataFrame, menu: DataFrame, members: DataFrame, redemptions: DataFrame, out_root: str
+) -> DataFrame:
+    """Publish the members' points balances, and beside them the redemptions set aside, and return the balances."""
+    counted, rejected = pricing.split_redemptions(redemptions, members)
+    publish(spark, rejected, f"{out_root}/redemptions_set_aside")
+    return publish(spark, pricing.member_points_ledger(purchases, menu, members, counted), f"{out_root}/member_points_ledger")

@@ -269,3 +269,21 @@ def member_purchase_ranking(purchases: DataFrame, menu: DataFrame, members: Data
     ranked = weighted_rank(flagged, ["customer_id", "member"], "order_date", "_rank", weight="units")
     ranked = ranked.withColumn("ranking", F.when(F.col("member") == "Y", F.col("_rank")))
     return expand_units(ranked).select("customer_id", "order_date", "product_name", "price", "member", "ranking")
+
+
+def member_retention_cohorts(purchases: DataFrame, members: DataFrame) -> DataFrame:
+    """Per month of joining and months since: members, those who bought in that month, and their share.
+
+    A shopper's last purchase day of a month tells whether any lies on or after the join date,
+    so purchases are folded to a row per shopper and month before they meet the members.
+    """
+    joined = latest_per_key(members.select("customer_id", "join_date", "updated_at"), ["customer_id"], "updated_at")
+    joined = joined.where("customer_id IS NOT NULL AND join_date IS NOT NULL").withColumn("join_month", F.trunc("join_date", "month"))
+    sizes = joined.groupBy("join_month").agg(F.count(F.lit(1)).alias("members"))
+    months = purchases.where("customer_id IS NOT NULL AND order_date IS NOT NULL")
+    months = months.groupBy("customer_id", F.trunc("order_date", "month").alias("month")).agg(F.max("order_date").alias("last_day"))
+    since = F.months_between("month", "join_month").cast("int").alias("months_since")
+    active = months.join(joined, "customer_id").where("last_day >= join_date").groupBy("join_month", since).agg(F.count(F.lit(1)).alias("active_members"))
+    return active.join(sizes, "join_month").select(
+        "join_month", "months_since", "members", "active_members", (F.col("active_members") / F.col("members")).alias("retention")
+    )

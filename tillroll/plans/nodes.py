@@ -99,3 +99,27 @@ def node_reallocation_days(customer_nodes: DataFrame, regions: DataFrame) -> Dat
     return per_region.join(regions.select("region_id", "region_name"), "region_id", "left").select(
         "region_id", "region_name", "closed_allocations", "total_days", "avg_days_on_node", "max_days_on_node"
     )
+
+
+def node_daily_load(transactions: DataFrame, customer_nodes: DataFrame) -> DataFrame:
+    """Ledger rows and accounts served per day and node; a NULL node for accounts without one that day.
+
+    Rows are counted per account and day first, so an account meets its few allocations once a
+    day.  Among several serving allocations the latest started counts, then the least region
+    and node.
+    """
+    daily = transactions.where("txn_date IS NOT NULL").groupBy("customer_id", "txn_date").agg(F.count(F.lit(1)).alias("txn_rows"))
+    allocations = customer_nodes.where("start_date IS NOT NULL").distinct().withColumnRenamed("customer_id", "_account")
+    serves = (
+        (F.col("customer_id") == F.col("_account"))
+        & (F.col("start_date") <= F.col("txn_date"))
+        & (F.col("end_date").isNull() | (F.col("end_date") >= F.col("txn_date")))
+    )
+    node = F.struct("region_id", "node_id")
+    order = F.struct("start_date", -F.col("region_id"), -F.col("node_id"))
+    served = daily.join(allocations, serves, "left").groupBy("customer_id", "txn_date").agg(
+        F.max("txn_rows").alias("txn_rows"), F.max_by(node, F.when(F.col("start_date").isNotNull(), order)).alias("node")
+    )
+    return served.groupBy("txn_date", "node.region_id", "node.node_id").agg(
+        F.sum("txn_rows").alias("txn_rows"), F.count("customer_id").alias("accounts")
+    )

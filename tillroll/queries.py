@@ -5,7 +5,8 @@ Jobs that write tables publish them below ``spark.checkpoint.dir`` (see
 published rows.  Streaming jobs run until they have caught up with the files present.
 
 A data-set folder holds ``purchases``, ``menu``, ``loyalty_members``,
-``customer_transactions``, ``customer_nodes`` and ``regions`` as ``<name>.parquet``.  These
+``customer_transactions``, ``customer_nodes``, ``regions`` and, for the points ledger,
+``point_redemptions`` as ``<name>.parquet``.  These
 functions read the tables with their declared schemas and call the analyses with their
 default parameters; most trigger no Spark action; jobs, streams and models do.
 """
@@ -14,7 +15,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.plans import approx, history, jobs, ledger, loyalty, nodes, propensity, quality, sales, segments
+from tillroll.plans import approx, balances, demand, history, jobs, ledger, loyalty, nodes, propensity, quality, sales, segments
 from tillroll.sources import dataset_row_counts as _dataset_row_counts
 from tillroll.sources import ingest, read_table
 from tillroll.sources.tables import output_root, read_latest
@@ -361,6 +362,36 @@ def member_join_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
     return propensity.member_join_propensity(*_loyalty(spark, data_dir))
 
 
+def items_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of items bought on the same visit, how often, and how much more often than by chance."""
+    return demand.items_bought_together(*_sales(spark, data_dir))
+
+
+def item_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Units expected per menu product and day over four weeks, beside the units sold."""
+    return demand.item_demand_forecast(*_sales(spark, data_dir))
+
+
+def member_retention_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each month's new members who still buy in the months after joining."""
+    return loyalty.member_retention_cohorts(read_table(spark, data_dir, "purchases"), read_table(spark, data_dir, "loyalty_members"))
+
+
+def monthly_average_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean and lowest daily balance and days overdrawn per account and month."""
+    return balances.monthly_average_balance(_ledger(spark, data_dir))
+
+
+def balance_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Month-end balances that changed after the books closed, split into late and corrected amounts."""
+    return balances.balance_restatements(_ledger(spark, data_dir))
+
+
+def node_daily_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ledger rows and accounts served per day and node."""
+    return nodes.node_daily_load(_ledger(spark, data_dir), read_table(spark, data_dir, "customer_nodes"))
+
+
 # Ingestion and table maintenance
 
 
@@ -430,6 +461,17 @@ def closing_balance_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.closing_balance_job(spark, _ledger(spark, data_dir), f"{output_root(spark, data_dir)}/closing_balance")
 
 
+def priced_purchases_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish every purchase with the item name and price in force on its day, NULL when not listed then."""
+    return jobs.priced_purchases_job(spark, *_sales(spark, data_dir), f"{output_root(spark, data_dir)}/priced_purchases")
+
+
+def member_points_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Points earned, redeemed and owed per member and month; redemptions without member, day or points are set aside."""
+    redemptions = read_table(spark, data_dir, "point_redemptions")
+    return jobs.member_points_job(spark, *_loyalty(spark, data_dir), redemptions, f"{output_root(spark, data_dir)}/member_points")
+
+
 # Streams, each run until it has caught up with the files present
 
 

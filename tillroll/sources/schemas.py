@@ -1,4 +1,4 @@
-"""Declared schemas of the six input tables.
+"""Declared schemas of the input tables.
 
 Files are always read with these schemas, never with inference, so a file whose column
 types drift fails loudly instead of changing results.
@@ -15,6 +15,7 @@ SCHEMA_DDL = {
     ),
     "customer_nodes": "customer_id BIGINT, region_id BIGINT, node_id BIGINT, start_date DATE, end_date DATE",
     "regions": "region_id BIGINT, region_name STRING",
+    "point_redemptions": "redemption_id BIGINT, customer_id STRING, redeemed_on DATE, points BIGINT, received_at TIMESTAMP",
 }
 
 SCHEMAS = SCHEMA_DDL
