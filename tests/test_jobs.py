@@ -6,10 +6,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.fixtures import rows_of
+from tillroll.operators import latest_per_key
 from tillroll.plans import jobs, ledger, loyalty, sales
 from tillroll.sources import ingest, read_table
+from tillroll.sources.batches import compact, read_batches, read_current, write_batch
 from tillroll.sources.tables import latest_version, output_root, publish, read_latest, write_version
-from tillroll.sources.upsert import merge_batch, merge_batches
 
 
 @pytest.fixture(scope="module")
@@ -85,12 +86,25 @@ def test_upsert_any_batch_split_gives_the_same_table(spark, odd_dir, scratch):
         tx.where((micros > times[0]) & (micros <= times[1])),
         tx.where(micros > times[1]),
     ]
-    split = merge_batches(spark, batches, f"{scratch}/split", ["txn_id"], "loaded_at")
-    whole = merge_batch(spark, tx, f"{scratch}/whole", ["txn_id"], "loaded_at")
-    assert bag(split) == bag(whole)
-    again = merge_batch(spark, batches[1], f"{scratch}/split", ["txn_id"], "loaded_at")
-    assert bag(again) == bag(whole)
+    table, current = f"{scratch}/split", lambda: read_current(spark, f"{scratch}/split", ["txn_id"], "loaded_at")
+    assert current() is None
+    for n, batch in enumerate(batches):
+        write_batch(batch, table, n)
+        assert read_batches(spark, table).where(F.col("_batch") == n).count() == batch.count()
+    whole = latest_per_key(tx, ["txn_id"], "loaded_at")
+    assert bag(current()) == bag(whole)
     assert whole.count() == tx.select("txn_id").distinct().count()
+    # A batch replayed after a stop adds nothing, nor does a half-written folder.
+    write_batch(batches[1], table, 1)
+    os.makedirs(f"{table}/000000000003-rows-stopped")
+    assert read_batches(spark, table).count() == tx.count()
+    compact(spark, table, ["txn_id"], "loaded_at")
+    assert read_batches(spark, table).count() == whole.count()
+    assert bag(current()) == bag(whole)
+    write_batch(whole.limit(1).withColumn("loaded_at", F.expr("loaded_at + INTERVAL 9 YEARS")), table, 3)
+    assert read_batches(spark, table).count() == whole.count() + 1
+    assert current().count() == whole.count()
+    assert bag(read_current(spark, table, ["txn_id"], "loaded_at", upto=1)) == bag(latest_per_key(batches[0].unionByName(batches[1]), ["txn_id"], "loaded_at"))
 
 
 def test_report_job_publishes_every_analysis(spark, odd_dir, scratch):
@@ -120,17 +134,6 @@ def test_publish_returns_stored_rows(spark, scratch):
     assert rows_of(df) == [(0, 0), (1, 2), (2, 4), (3, 6)]
 
 
-def test_running_writer_keeps_only_its_newest_versions(spark, scratch):
-    table = f"{scratch}/live"
-    os.makedirs(f"{table}/00000000T000000000000Z-found")
-    open(f"{table}/00000000T000000000000Z-found/_SUCCESS", "w").close()
-    for n in range(4):
-        write_version(spark.range(n + 1), table, keep_own=2)
-    names = sorted(os.listdir(table))
-    assert len(names) == 3 and "00000000T000000000000Z-found" in names
-    assert read_latest(spark, table).count() == 4
-
-
 def test_command_line_lists_and_publishes(spark, odd_dir, scratch, capsys):
     from tillroll.__main__ import main
 

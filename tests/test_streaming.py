@@ -9,8 +9,13 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from tests.compare import bag as duck_bag
+from tests.compare import duck_connection
+from tillroll.operators import latest_per_key
 from tillroll.plans import ledger, sales
 from tillroll.sources import read_table
+from tillroll.reference import reference_sql
+from tillroll.sources.batches import read_current
 from tillroll.sources.dataset import table_path
 from tillroll.streaming import ledger as ledger_streams
 from tillroll.streaming import purchases as purchase_streams
@@ -72,7 +77,7 @@ def test_purchase_streams_survive_restart(spark, feed, scratch):
             *purchase_streams.start_customer_spend(stream, menu, scratch),
             *purchase_streams.start_customer_visit_days(stream, scratch),
             *purchase_streams.start_daily_product_units(stream, menu, scratch),
-            *purchase_streams.start_hourly_ingest_volume(spark, stream, scratch),
+            *purchase_streams.start_hourly_ingest_volume(stream, scratch),
         ]
 
     run_in_two_sessions(spark, feed_dir, staged["purchases"], start_jobs)
@@ -110,8 +115,8 @@ def test_ledger_streams_survive_restart(spark, feed, scratch):
         spark, scratch, "monthly_closing_balance", "customer_id bigint, month_start date, closing_balance bigint"
     )
     assert bag(balances) == bag(ledger.monthly_closing_balance(tx))
-    latest = spark.read.parquet(f"{scratch}/latest/" + sorted(n for n in os.listdir(f"{scratch}/latest") if n[0].isdigit())[-1])
-    assert latest.count() == tx.select("txn_id").distinct().count()
+    latest = read_current(spark, f"{scratch}/latest", ["txn_id"], "loaded_at")
+    assert bag(latest) == bag(latest_per_key(tx, ["txn_id"], "loaded_at"))
 
 
 def test_stop_mid_run_then_restart_gives_the_same_tables(spark, data_root, tmp_path_factory, scratch):
@@ -160,9 +165,26 @@ def test_hourly_volume_counts_files_in_any_order(spark, data_root, tmp_path_fact
     for i in order:
         arrive((table.slice(i * size, size), os.path.join(table_path(feed_dir, "purchases"), f"part-{i}.parquet")))
     stream = table_stream(spark, feed_dir, "purchases", max_files_per_trigger=1)
-    run_to_end(*purchase_streams.start_hourly_ingest_volume(spark, stream, scratch))
+    run_to_end(*purchase_streams.start_hourly_ingest_volume(stream, scratch))
     got = purchase_streams.read_result(spark, scratch, "hourly_ingest_volume", "hour_start timestamp, arrived_rows bigint, late_rows bigint")
     expected = read_table(spark, src, "purchases").selectExpr(
         "date_trunc('hour', ingested_at) AS hour_start", "coalesce(order_date < date_sub(to_date(ingested_at), 2), false) AS late"
     )
     assert bag(got) == bag(expected.groupBy("hour_start").agg(F.count("*"), F.count_if("late")))
+
+
+def test_overdraft_alerts_in_batches_equal_those_at_once(spark, data_root, tmp_path_factory, scratch):
+    src, feed_dir = os.path.join(data_root, "odd"), str(tmp_path_factory.mktemp("feed-alerts"))
+    table = pq.read_table(table_path(src, "customer_transactions"))
+    table = table.take(pc.sort_indices(table, sort_keys=[("loaded_at", "ascending")]))
+    os.makedirs(table_path(feed_dir, "customer_transactions"))
+    loads = table.column("loaded_at")
+    cuts = [loads[table.num_rows * i // PARTS] for i in range(1, PARTS)]
+    part_of = sum(pc.greater_equal(loads, cut).cast("int8").to_numpy(zero_copy_only=False).astype(int) for cut in cuts)
+    parts = [(table.filter(part_of == i), os.path.join(table_path(feed_dir, "customer_transactions"), f"part-{i}.parquet")) for i in range(PARTS)]
+    start_jobs = lambda: ledger_streams.start_overdraft_alerts(
+        spark, table_stream(spark, feed_dir, "customer_transactions", max_files_per_trigger=1), scratch
+    )
+    run_in_two_sessions(spark, feed_dir, parts, start_jobs)
+    at_once = duck_connection(src).sql(reference_sql("stream_overdraft_alerts")).fetchall()
+    assert duck_bag(ledger_streams.read_overdraft_alerts(spark, scratch).collect()) == duck_bag(at_once)

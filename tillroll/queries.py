@@ -18,7 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tillroll.plans import approx, balances, demand, history, jobs, ledger, loyalty, nodes, propensity, quality, sales, segments
 from tillroll.sources import dataset_row_counts as _dataset_row_counts
 from tillroll.sources import ingest, read_table
-from tillroll.sources.tables import output_root, read_latest
+from tillroll.sources.batches import read_current
+from tillroll.sources.tables import output_root
 from tillroll.streaming import ledger as ledger_streams
 from tillroll.streaming import purchases as purchase_streams
 from tillroll.streaming.feeds import run_to_end, table_stream
@@ -427,12 +428,12 @@ def regions_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _upsert(spark: SparkSession, data_dir: str, name: str, key: str, version_col: str) -> DataFrame:
-    root = f"{output_root(spark, data_dir)}/upserts"
+    root = f"{output_root(spark, data_dir)}/current"
     table_dir = f"{root}/{name}"
     stream = table_stream(spark, data_dir, name)
     checkpoint = f"{root}/_checkpoints/{name}"
     run_to_end(*ledger_streams.start_upsert(spark, stream, table_dir, [key], version_col, checkpoint))
-    table = read_latest(spark, table_dir)
+    table = read_current(spark, table_dir, [key], version_col)
     return table if table is not None else read_table(spark, data_dir, name).limit(0)
 
 
@@ -476,7 +477,7 @@ def member_points_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _stream_dir(spark: SparkSession, data_dir: str) -> str:
-    return f"{output_root(spark, data_dir)}/streams"
+    return f"{output_root(spark, data_dir)}/live"
 
 
 def purchases_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -513,7 +514,7 @@ def stream_daily_product_units(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_hourly_ingest_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows arriving per UTC hour in the purchase feed and how many are late."""
     out = _stream_dir(spark, data_dir)
-    run_to_end(*purchase_streams.start_hourly_ingest_volume(spark, table_stream(spark, data_dir, "purchases"), out))
+    run_to_end(*purchase_streams.start_hourly_ingest_volume(table_stream(spark, data_dir, "purchases"), out))
     return purchase_streams.read_result(
         spark, out, "hourly_ingest_volume", "hour_start timestamp, arrived_rows bigint, late_rows bigint"
     )
@@ -534,3 +535,10 @@ def stream_monthly_closing_balance(spark: SparkSession, data_dir: str) -> DataFr
     return purchase_streams.read_result(
         spark, out, "monthly_closing_balance", "customer_id bigint, month_start date, closing_balance bigint"
     )
+
+
+def stream_overdraft_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """An alert for each time an account became overdrawn, in the order the ledger rows were loaded."""
+    out = _stream_dir(spark, data_dir)
+    run_to_end(*ledger_streams.start_overdraft_alerts(spark, table_stream(spark, data_dir, "customer_transactions"), out))
+    return ledger_streams.read_overdraft_alerts(spark, out)

@@ -5,10 +5,8 @@ existing one.  A version counts only once Spark's commit protocol has written it
 ``_SUCCESS`` marker, so a job stopped half-way leaves nothing readers can see, and a rerun
 simply publishes a newer version: the table is replaced without deleting or appending.
 Versions are numbered, each one above the highest
-present, so no machine's clock decides which is the newest.  A long-running writer (a stream publishing every
-micro-batch) may keep only its newest few versions: it removes versions that it wrote itself
-earlier in the same run, never ones it found.  Anything older is left to the storage's own
-retention tooling.
+present, so no machine's clock decides which is the newest.  Old versions are left to the
+storage's own retention tooling.
 """
 
 from __future__ import annotations
@@ -37,41 +35,30 @@ def next_version_name(spark: SparkSession, table_dir: str) -> str:
     return f"{max(present, default=0) + 1:012d}-{uuid.uuid4().hex[:8]}"
 
 
-# Version folders this process has written, per table folder, oldest first.
-_WRITTEN_THIS_RUN: dict[str, list[str]] = {}
-
-
-def write_version(df: DataFrame, table_dir: str, keep_own: int | None = None) -> str:
-    """Write ``df`` as a new version of the table at ``table_dir``; returns the version folder.
-
-    With ``keep_own`` = k, versions of this table written earlier by this same process are
-    removed once the new one is committed, keeping the newest k of them.
-    """
-    table_dir = table_dir.rstrip("/")
-    path = f"{table_dir}/{next_version_name(df.sparkSession, table_dir)}"
+def write_version(df: DataFrame, table_dir: str) -> str:
+    """Write ``df`` as a new version of the table at ``table_dir``; returns the version folder."""
+    path = f"{table_dir.rstrip('/')}/{next_version_name(df.sparkSession, table_dir)}"
     df.write.mode("errorifexists").parquet(path)
-    own = _WRITTEN_THIS_RUN.setdefault(table_dir, [])
-    own.append(path)
-    if keep_own is not None:
-        spark = df.sparkSession
-        while len(own) > max(keep_own, 1):
-            old = own.pop(0)
-            fs, jpath = _fs(spark, old)
-            fs.delete(jpath, True)
     return path
 
 
-def latest_version(spark: SparkSession, table_dir: str) -> str | None:
-    """The newest committed version folder of a table, or None when it has none."""
+def committed_folders(spark: SparkSession, table_dir: str) -> list[str]:
+    """Names of the folders below ``table_dir`` whose write has finished."""
     fs, root = _fs(spark, table_dir)
     if not fs.exists(root):
-        return None
+        return []
     names = []
     for status in fs.listStatus(root):
         name = status.getPath().getName()
         if status.isDirectory() and not name.startswith(("_", ".")):
             if fs.exists(spark._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
                 names.append(name)
+    return sorted(names)
+
+
+def latest_version(spark: SparkSession, table_dir: str) -> str | None:
+    """The newest committed version folder of a table, or None when it has none."""
+    names = committed_folders(spark, table_dir)
     if not names:
         return None
     return f"{table_dir.rstrip('/')}/{max(names, key=lambda n: (_version_number(n), n))}"
@@ -86,10 +73,10 @@ def read_latest(spark: SparkSession, table_dir: str, schema: str | None = None)
     return reader.parquet(path)
 
 
-def publish(spark: SparkSession, df: DataFrame, table_dir: str, keep_own: int | None = None) -> DataFrame:
+def publish(spark: SparkSession, df: DataFrame, table_dir: str) -> DataFrame:
     """Write a new version and return it read back, so callers continue from the stored table
     rather than from the plan that produced it."""
-    path = write_version(df, table_dir, keep_own)
+    path = write_version(df, table_dir)
     return spark.read.parquet(path)
 
 

@@ -4,13 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tillroll.functions import signed_amount, utc_date
+from tillroll.functions.columns import CREDIT_TYPES, DEBIT_TYPES
+from tillroll.operators import latest_per_key
 from tillroll.plans import ledger
-from tillroll.sources.upsert import merge_batch, replace_groups, replace_keys
+from tillroll.sources.batches import read_batches, read_current, write_batch
 from tillroll.streaming.feeds import start
-from tillroll.streaming.purchases import KEEP_OWN_VERSIONS
 
 
 def start_transactions_dedup(stream: DataFrame, out_dir: str, until_caught_up: bool = True) -> list[StreamingQuery]:
@@ -29,22 +32,19 @@ def start_monthly_closing_balance(
 ) -> list[StreamingQuery]:
     """Keep month-end balances (one-month carry) current as ledger rows arrive.
 
-    The stream keeps daily totals per (customer, day) in its state.  Each batch publishes
-    the changed days into a daily-totals table, recomputes the balances of just the customers
-    whose days changed (a late row can rewrite past months or widen the range), and replaces
-    those customers' rows in the result table.
+    The stream keeps daily totals per (customer, day) in its state and writes the days that a
+    batch changes.  Only the customers of those days get new balances.  A late row can rewrite
+    past months or widen a customer's range, never narrow it, so new rows replace all old ones.
     """
     daily = ledger.daily_totals(stream)
     daily_dir = f"{out_dir}/ledger_daily_totals"
-    result_dir = f"{out_dir}/monthly_closing_balance"
 
     def apply(changed: DataFrame, batch_id: int) -> None:
-        changed = changed.persist()
-        all_days = replace_keys(spark, changed, daily_dir, ["customer_id", "txn_date"], keep_own=KEEP_OWN_VERSIONS)
-        touched = changed.select("customer_id").distinct()
-        fresh = ledger.closing_balance_from_daily(all_days.join(touched, "customer_id", "left_semi"))
-        replace_groups(spark, fresh, touched, result_dir, ["customer_id"], keep_own=KEEP_OWN_VERSIONS)
-        changed.unpersist()
+        write_batch(changed, daily_dir, batch_id)
+        touched = read_batches(spark, daily_dir, batch_id).where(F.col("_batch") == batch_id).select("customer_id").distinct()
+        days = read_current(spark, daily_dir, ["customer_id", "txn_date"], upto=batch_id)
+        fresh = ledger.closing_balance_from_daily(days.join(touched, "customer_id", "left_semi"))
+        write_batch(fresh, f"{out_dir}/monthly_closing_balance", batch_id)
 
     writer = daily.writeStream.outputMode("update").foreachBatch(apply)
     return [start(writer, f"{out_dir}/_checkpoints/monthly_closing_balance", until_caught_up)]
@@ -59,9 +59,77 @@ def start_upsert(
     checkpoint: str,
     until_caught_up: bool = True,
 ) -> list[StreamingQuery]:
-    """Merge each arriving batch into a latest-version-per-key table (greater version wins)."""
+    """Add each batch's latest row per key; ``read_current`` by ``version_col`` gives the merged table."""
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        write_batch(latest_per_key(batch, key, version_col), table_dir, batch_id)
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        merge_batch(spark, batch, table_dir, key, version_col, keep_own=KEEP_OWN_VERSIONS)
+    return [start(stream.writeStream.foreachBatch(add), checkpoint, until_caught_up)]
+
+
+def start_overdraft_alerts(
+    spark: SparkSession,
+    stream: DataFrame,
+    out_dir: str,
+    until_caught_up: bool = True,
+    credit_types: Sequence[str] = CREDIT_TYPES,
+    debit_types: Sequence[str] = DEBIT_TYPES,
+) -> list[StreamingQuery]:
+    """Append an alert each time a customer's balance falls below zero, by the order of loading.
+
+    Rows must arrive in ``loaded_at`` order, those of equal time in one batch.  A correction
+    replaces the amount of the transaction it corrects from then on.  The stream's state holds
+    the few versions of each transaction; a table of balances carries over from batch to batch.
+    """
+    amount = F.when(F.col("txn_date").isNotNull(), signed_amount(credit_types, debit_types))
+    version = F.struct("loaded_at", F.coalesce(amount, F.lit(0)).alias("amount"))
+    versions = stream.groupBy("customer_id", "txn_id").agg(F.sort_array(F.collect_set(version)).alias("versions"))
+    balance_dir = f"{out_dir}/overdraft_balances"
 
-    return [start(stream.writeStream.foreachBatch(merge), checkpoint, until_caught_up)]
+    def apply(changed: DataFrame, batch_id: int) -> None:
+        changed = changed.persist()
+        before = read_current(spark, balance_dir, ["customer_id"], upto=batch_id - 1)
+        if before is None:
+            before = spark.createDataFrame([], "customer_id long, loaded_at timestamp, balance long")
+        before = before.select("customer_id", F.col("loaded_at").alias("seen_until"), F.col("balance").alias("brought"))
+        steps = balance_steps(changed.join(before, "customer_id", "left"))
+        write_batch(overdrafts(steps), f"{out_dir}/overdraft_alerts", batch_id)
+        balances = steps.groupBy("customer_id").agg(
+            F.max("loaded_at").alias("loaded_at"), (F.sum("step") + F.max("brought")).alias("balance")
+        )
+        write_batch(balances, balance_dir, batch_id)
+        changed.unpersist()
+
+    writer = versions.writeStream.outputMode("update").foreachBatch(apply)
+    return [start(writer, f"{out_dir}/_checkpoints/overdraft_alerts", until_caught_up)]
+
+
+def balance_steps(changed: DataFrame) -> DataFrame:
+    """(customer_id, loaded_at, brought, step): how much each new load time moves a customer's balance."""
+    each = changed.select("customer_id", "seen_until", "brought", "versions", F.posexplode("versions").alias("at", "version"))
+    replaced = F.when(F.col("at") > 0, F.expr("versions[at - 1].amount")).otherwise(0)
+    new = each.where("seen_until IS NULL OR version.loaded_at > seen_until")
+    return new.groupBy("customer_id", "version.loaded_at").agg(
+        F.coalesce(F.max("brought"), F.lit(0)).alias("brought"), F.sum(F.col("version.amount") - replaced).alias("step")
+    )
+
+
+def overdrafts(steps: DataFrame) -> DataFrame:
+    """The steps that take a balance from zero or more to below.
+
+    Running sums are taken within each day and over the days, so a busy account spreads over tasks.
+    """
+    steps = steps.withColumn("day", utc_date("loaded_at"))
+    past = Window.partitionBy("customer_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    days = steps.groupBy("customer_id", "day").agg(F.sum("step").alias("moved"))
+    days = days.select("customer_id", "day", F.coalesce(F.sum("moved").over(past), F.lit(0)).alias("earlier"))
+    today = Window.partitionBy("customer_id", "day").orderBy("loaded_at").rowsBetween(Window.unboundedPreceding, 0)
+    running = steps.withColumn("today", F.sum("step").over(today)).join(days, ["customer_id", "day"])
+    balances = running.withColumn("balance", F.col("brought") + F.col("earlier") + F.col("today"))
+    return balances.where((F.col("balance") < 0) & (F.col("balance") - F.col("step") >= 0)).select("customer_id", "loaded_at", "balance")
+
+
+def read_overdraft_alerts(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Every alert raised so far."""
+    alerts = read_batches(spark, f"{out_dir}/overdraft_alerts")
+    return spark.createDataFrame([], "customer_id long, loaded_at timestamp, balance long") if alerts is None else alerts.drop("_batch")

@@ -14,24 +14,30 @@ from pyspark.sql.streaming import StreamingQuery
 from tillroll.functions import days_after, utc_date
 from tillroll.plans import sales
 from tillroll.sources.ingest import PURCHASE_KEYS, split_rejects
-from tillroll.sources.tables import read_latest, write_version
-from tillroll.sources.upsert import replace_keys
+from tillroll.sources.batches import read_current, write_batch
 from tillroll.streaming.feeds import start
 
 # A purchase counts for its day when it lands before 00:00 UTC of the fourth day after it.
 ON_TIME_DAYS = 4
 # Hourly feed monitoring: a row is late when its order day is over two days before its arrival day.
 LATE_ARRIVAL_DAYS = 2
-# Versions of a result table a running stream keeps of its own writes (the newest, and the one
-# readers may still be using).
-KEEP_OWN_VERSIONS = 2
+# What tells the rows of each result table apart.
+RESULT_KEYS = {
+    "customer_spend": ["customer_id"],
+    "customer_visit_days": ["customer_id"],
+    "daily_product_units": ["order_date", "product_name"],
+    "hourly_ingest_volume": ["hour_start"],
+    "monthly_closing_balance": ["customer_id", "month_start"],
+}
 
 
-def _publish_each_batch(table_dir: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        write_version(batch, table_dir, keep_own=KEEP_OWN_VERSIONS)
+def start_result(result: DataFrame, out_dir: str, name: str, until_caught_up: bool = True) -> StreamingQuery:
+    """Keep the result table ``name`` current with the groups that each batch changes."""
 
-    return write
+    def write(changed: DataFrame, batch_id: int) -> None:
+        write_batch(changed, f"{out_dir}/{name}", batch_id)
+
+    return start(result.writeStream.outputMode("update").foreachBatch(write), f"{out_dir}/_checkpoints/{name}", until_caught_up)
 
 
 def start_purchases_ingest(stream: DataFrame, out_dir: str, until_caught_up: bool = True) -> list[StreamingQuery]:
@@ -60,10 +66,7 @@ def start_customer_spend(
     stream: DataFrame, menu: DataFrame, out_dir: str, until_caught_up: bool = True
 ) -> list[StreamingQuery]:
     """Keep every customer's total spend current; the batch analysis runs unchanged on the stream."""
-    totals = sales.customer_total_spend(stream, menu)
-    publish_batch = _publish_each_batch(f"{out_dir}/customer_spend")
-    writer = totals.writeStream.outputMode("complete").foreachBatch(publish_batch)
-    return [start(writer, f"{out_dir}/_checkpoints/customer_spend", until_caught_up)]
+    return [start_result(sales.customer_total_spend(stream, menu), out_dir, "customer_spend", until_caught_up)]
 
 
 def start_customer_visit_days(stream: DataFrame, out_dir: str, until_caught_up: bool = True) -> list[StreamingQuery]:
@@ -74,9 +77,7 @@ def start_customer_visit_days(stream: DataFrame, out_dir: str, until_caught_up:
     """
     days = stream.select("customer_id", "order_date").dropDuplicates(["customer_id", "order_date"])
     counts = days.groupBy("customer_id").agg(F.count("order_date").alias("days_visited"))
-    publish_batch = _publish_each_batch(f"{out_dir}/customer_visit_days")
-    writer = counts.writeStream.outputMode("complete").foreachBatch(publish_batch)
-    return [start(writer, f"{out_dir}/_checkpoints/customer_visit_days", until_caught_up)]
+    return [start_result(counts, out_dir, "customer_visit_days", until_caught_up)]
 
 
 def start_daily_product_units(
@@ -95,13 +96,7 @@ def start_daily_product_units(
     listed = menu.select("product_id").distinct()
     late = dated.where(~on_time).join(listed, "product_id", "left_semi").select(*stream.columns)
     return [
-        start(
-            units.writeStream.outputMode("complete").foreachBatch(
-                _publish_each_batch(f"{out_dir}/daily_product_units")
-            ),
-            f"{out_dir}/_checkpoints/daily_product_units",
-            until_caught_up,
-        ),
+        start_result(units, out_dir, "daily_product_units", until_caught_up),
         start(
             late.writeStream.format("parquet").option("path", f"{out_dir}/late_purchases"),
             f"{out_dir}/_checkpoints/late_purchases",
@@ -110,14 +105,11 @@ def start_daily_product_units(
     ]
 
 
-def start_hourly_ingest_volume(
-    spark: SparkSession, stream: DataFrame, out_dir: str, until_caught_up: bool = True
-) -> list[StreamingQuery]:
+def start_hourly_ingest_volume(stream: DataFrame, out_dir: str, until_caught_up: bool = True) -> list[StreamingQuery]:
     """Rows arriving per UTC hour and how many of them carry an order day more than two days old.
 
     Files may arrive in any order and every row counts, so hours are never closed: a year of
-    them is under nine thousand rows of state.  Each batch's changed hours replace their rows
-    in the result table.
+    them is under nine thousand rows of state.
     """
     arrival_day = utc_date("ingested_at")
     late = F.col("order_date").isNotNull() & (F.col("order_date") < F.date_sub(arrival_day, LATE_ARRIVAL_DAYS))
@@ -126,18 +118,10 @@ def start_hourly_ingest_volume(
         .agg(F.count(F.lit(1)).alias("arrived_rows"), F.count(F.when(late, F.lit(1))).alias("late_rows"))
         .select(F.col("window.start").alias("hour_start"), "arrived_rows", "late_rows")
     )
-    table_dir = f"{out_dir}/hourly_ingest_volume"
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        replace_keys(spark, batch, table_dir, ["hour_start"], keep_own=KEEP_OWN_VERSIONS)
-        batch.unpersist()
-
-    writer = hourly.writeStream.outputMode("update").foreachBatch(merge)
-    return [start(writer, f"{out_dir}/_checkpoints/hourly_ingest_volume", until_caught_up)]
+    return [start_result(hourly, out_dir, "hourly_ingest_volume", until_caught_up)]
 
 
 def read_result(spark: SparkSession, out_dir: str, name: str, schema: str) -> DataFrame:
-    """A published result table, or an empty one with ``schema`` before the first batch."""
-    table = read_latest(spark, f"{out_dir}/{name}")
+    """A stream's result table, or an empty one with ``schema`` before the first batch."""
+    table = read_current(spark, f"{out_dir}/{name}", RESULT_KEYS[name])
     return table if table is not None else spark.createDataFrame([], schema)
