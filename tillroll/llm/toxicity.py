@@ -184,10 +184,10 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = 1500) ->
     counts = dict(labels.where(F.col("toxic").isin(0, 1)).groupBy(F.col("toxic").cast("int")).count().collect())
     rows = map_columns(labelled_sample(docs, labels, "toxic", per_class), run, "doc_id long, y int, words string").collect()
     rows.sort(key=lambda r: r.doc_id)
-    if not rows:
-        rows_words, y = [[w] for w in INSULTS] + [[]], np.r_[np.ones(len(INSULTS)), 0]
-    else:
-        rows_words, y = [r.words.split("\n") if r.words else [] for r in rows], np.array([r.y for r in rows], float)
+    if len({r.y for r in rows}) < 2:
+        # Two different insults make a text toxic, one does not.
+        return ToxicityModel({"=" + w: 4.0 for w in INSULTS}, -6.0, 1.0, 0.0)
+    rows_words, y = [r.words.split("\n") if r.words else [] for r in rows], np.array([r.y for r in rows], float)
     single = without_copies(rows_words)
     rows_words, y = [rows_words[i] for i in single], y[single]
     prior = (counts.get(1, 0) + 1) / (sum(counts.values()) + 2)
