@@ -116,6 +116,8 @@ def test_report_job_publishes_every_analysis(spark, odd_dir, scratch):
     spend = {r.customer_id: r.amount_spent for r in sales.customer_total_spend(p, m).collect()}
     got = {r.customer_id: r.amount_spent for r in summary.collect()}
     assert all(got[c] == v for c, v in spend.items())
+    for name, analysis in jobs.SALES_ANALYSES.items():
+        assert bag(read_latest(spark, f"{scratch}/{name}")) == bag(analysis(p, m)), name
     promo = {r.customer_id for r in loyalty.member_promo_points(p, m, mem).collect()}
     assert {r.customer_id for r in summary.where(F.col("promo_points").isNotNull()).collect()} <= promo
 

@@ -67,3 +67,13 @@ def test_closing_balance_shuffles_twice(spark, data_dir):
 def test_member_ranking_scans_purchases_once(spark, data_dir):
     text = plan_text(queries.member_purchases_ranked(spark, data_dir))
     assert text.count("purchases.parquet") == 1
+
+
+def test_region_balances_scan_the_ledger_once(spark, data_dir):
+    text = plan_text(queries.region_monthly_closing_balance(spark, data_dir))
+    assert text.count("customer_transactions.parquet") == 1
+
+
+def test_segments_scan_purchases_once(spark, data_dir):
+    # The scan is behind the checkpoint of the per-customer rows.
+    assert "purchases.parquet" not in plan_text(queries.customer_segments(spark, data_dir))

@@ -35,8 +35,9 @@ def restaurant_report_job(
     """Publish every sales and loyalty analysis under its own name below ``out_root`` and return
     one row per customer of purchases (a NULL id is one customer) with their spend, visit
     days, points and promotion points, read back from the published tables."""
-    # The loyalty analyses share the members' folded purchases: publish them once, so each
-    # analysis reads that table instead of re-running the fold and the member join.
+    # Every analysis reads the folded purchases, so the raw ones are scanned once; the loyalty
+    # analyses also share their pairing with the members.
+    purchases = publish(spark, sales.folded(purchases), f"{out_root}/purchase_units")
     units = publish(spark, loyalty.member_purchase_units(purchases, menu, members), f"{out_root}/member_purchase_units")
     results = {"customer_visit_days": sales.customer_visit_days(purchases)}
     results.update({name: analysis(purchases, menu) for name, analysis in SALES_ANALYSES.items()})
@@ -44,7 +45,7 @@ def restaurant_report_job(
         {name: analysis(purchases, menu, members, units=units) for name, analysis in LOYALTY_ANALYSES.items()}
     )
     published = {name: publish(spark, df, f"{out_root}/{name}") for name, df in results.items()}
-    summary = purchases.select("customer_id").distinct()
+    summary = published["customer_visit_days"].select("customer_id")
     for name, column, alias in (
         ("customer_total_spend", "amount_spent", "amount_spent"),
         ("customer_visit_days", "days_visited", "days_visited"),

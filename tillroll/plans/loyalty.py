@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.operators import keep_top, latest_per_key, weighted_rank
-from tillroll.plans.sales import BASE_RATE, BONUS_PRODUCTS, BONUS_RATE, item_rate
+from tillroll.plans.sales import BASE_RATE, BONUS_PRODUCTS, BONUS_RATE, folded, item_rate
 
 BASE_PRODUCTS = ("ramen", "curry")
 PROMO_CUTOFF = "2021-01-31"
@@ -31,8 +31,7 @@ EXPAND_CHUNK = 10_000
 
 def purchase_units(purchases: DataFrame) -> DataFrame:
     """Purchases of known customers and products folded to (customer_id, order_date, product_id, units)."""
-    keyed = purchases.where(F.col("customer_id").isNotNull() & F.col("product_id").isNotNull())
-    return keyed.groupBy("customer_id", "order_date", "product_id").agg(F.count(F.lit(1)).alias("units"))
+    return folded(purchases.where(F.col("customer_id").isNotNull() & F.col("product_id").isNotNull()))
 
 
 def member_purchase_units(purchases: DataFrame, menu: DataFrame, members: DataFrame) -> DataFrame:

@@ -1,23 +1,18 @@
 """Account allocations to regions and nodes.
 
-Allocation history is small per account (a handful of rows), but it still is never paired
-row-by-row with another per-account table: the month that an allocation serves is derived
-by expanding each allocation over the months it covers, then equi-joining on
-(account, month).  This is an as-of/range join whose cost is linear in the months
-covered rather than in months x allocations.
+An account has a handful of allocations.  What it did is folded to a row per day or month
+before the two meet, so a busy account costs its days times its allocations, not its rows.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions import month_start
 from tillroll.functions.columns import CREDIT_TYPES, DEBIT_TYPES
-from tillroll.operators import month_sequence
-from tillroll.plans.ledger import activity_span, monthly_closing_balance_filled
+from tillroll.plans.ledger import monthly_closing_balance_filled
 
 
 def customer_current_node(customer_nodes: DataFrame, regions: DataFrame) -> DataFrame:
@@ -47,18 +42,22 @@ def region_customer_counts(customer_nodes: DataFrame, regions: DataFrame) -> Dat
     return current.groupBy("region_id", "region_name").agg(F.count(F.lit(1)).alias("customers"))
 
 
-def serving_allocations(customer_nodes: DataFrame, span: DataFrame) -> DataFrame:
-    """(customer_id, month_start, region_id, start_date) for each month in a customer's span that an
-    allocation serves at month end: start_date on or before the month's last day and end_date NULL
-    or on or after it.  Open allocations are bounded by the customer's last active month."""
-    started = customer_nodes.where(F.col("start_date").isNotNull()).join(span, "customer_id", "inner")
-    first = F.greatest(month_start("start_date"), F.col("min_month"))
-    # An allocation covers month M when end_date >= last day of M, i.e. M < month of (end_date + 1).
-    covered_until = F.add_months(month_start(F.date_add("end_date", 1)), -1)
-    last = F.least(F.coalesce(covered_until, F.col("max_month")), F.col("max_month"))
-    return started.select(
-        "customer_id", "region_id", "start_date", F.explode(month_sequence(first, last)).alias("month_start")
+def serving(rows: DataFrame, day: Column, customer_nodes: DataFrame) -> DataFrame:
+    """``rows`` (customer_id, ...) with the ``node`` (region_id, node_id) serving the customer on ``day``.
+
+    An account's few allocations are joined by account and tested by date.  Among several that
+    serve, the latest started counts, then the least region and node.  The node is NULL when
+    none serves.  Rows must be distinct.
+    """
+    allocations = customer_nodes.where("start_date IS NOT NULL").distinct().withColumnRenamed("customer_id", "_account")
+    serves = (
+        (F.col("customer_id") == F.col("_account"))
+        & (F.col("start_date") <= day)
+        & (F.col("end_date").isNull() | (F.col("end_date") >= day))
     )
+    order = F.struct("start_date", -F.col("region_id"), -F.col("node_id"))
+    node = F.max_by(F.struct("region_id", "node_id"), F.when(F.col("start_date").isNotNull(), order))
+    return rows.join(allocations, serves, "left").groupBy(*rows.columns).agg(node.alias("node"))
 
 
 def region_monthly_closing_balance(
@@ -71,12 +70,7 @@ def region_monthly_closing_balance(
     """Total true month-end balance per region and month, each account counted in the region
     serving it at month end (greatest start_date, then least region_id); NULL region when none."""
     balances = monthly_closing_balance_filled(transactions, credit_types, debit_types)
-    span = activity_span(transactions).where(F.col("min_month").isNotNull())
-    serving = serving_allocations(customer_nodes, span)
-    pick = serving.groupBy("customer_id", "month_start").agg(
-        F.max_by("region_id", F.struct(F.col("start_date"), (-F.col("region_id")).alias("neg_region"))).alias("region_id")
-    )
-    placed = balances.join(pick, ["customer_id", "month_start"], "left")
+    placed = serving(balances, F.last_day("month_start"), customer_nodes).select("*", "node.region_id")
     totals = placed.groupBy("month_start", "region_id").agg(
         F.count(F.lit(1)).alias("customers"), F.sum("closing_balance").alias("total_balance")
     )
@@ -105,21 +99,10 @@ def node_daily_load(transactions: DataFrame, customer_nodes: DataFrame) -> DataF
     """Ledger rows and accounts served per day and node; a NULL node for accounts without one that day.
 
     Rows are counted per account and day first, so an account meets its few allocations once a
-    day.  Among several serving allocations the latest started counts, then the least region
-    and node.
+    day.
     """
     daily = transactions.where("txn_date IS NOT NULL").groupBy("customer_id", "txn_date").agg(F.count(F.lit(1)).alias("txn_rows"))
-    allocations = customer_nodes.where("start_date IS NOT NULL").distinct().withColumnRenamed("customer_id", "_account")
-    serves = (
-        (F.col("customer_id") == F.col("_account"))
-        & (F.col("start_date") <= F.col("txn_date"))
-        & (F.col("end_date").isNull() | (F.col("end_date") >= F.col("txn_date")))
-    )
-    node = F.struct("region_id", "node_id")
-    order = F.struct("start_date", -F.col("region_id"), -F.col("node_id"))
-    served = daily.join(allocations, serves, "left").groupBy("customer_id", "txn_date").agg(
-        F.max("txn_rows").alias("txn_rows"), F.max_by(node, F.when(F.col("start_date").isNotNull(), order)).alias("node")
-    )
+    served = serving(daily, F.col("txn_date"), customer_nodes)
     return served.groupBy("txn_date", "node.region_id", "node.node_id").agg(
         F.sum("txn_rows").alias("txn_rows"), F.count("customer_id").alias("accounts")
     )

@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions import month_start
@@ -28,10 +28,29 @@ BASE_RATE = 10
 BONUS_RATE = 20
 
 
+def folded(purchases: DataFrame) -> DataFrame:
+    """Purchases with identical customer, day and product as one row with their number in ``units``.
+
+    Every analysis that pairs purchases with the menu takes such rows as well, with the same result.
+    """
+    return purchases.groupBy("customer_id", "order_date", "product_id").agg(F.sum(units_of(purchases)).alias("units"))
+
+
+def units_of(purchases: DataFrame) -> Column:
+    """How many units a row stands for: one, unless it is folded."""
+    return F.col("units") if "units" in purchases.columns else F.lit(1)
+
+
 def paired(purchases: DataFrame, menu: DataFrame) -> DataFrame:
-    """Each purchase paired with every menu row of its product_id (customer, date, product, name, price)."""
+    """Each purchase paired with every menu row of its product_id (customer, date, product, units, name, price)."""
     items = menu.select("product_id", "product_name", "price")
-    return purchases.select("customer_id", "order_date", "product_id").join(items, "product_id", "inner")
+    rows = purchases.select("customer_id", "order_date", "product_id", units_of(purchases).alias("units"))
+    return rows.join(items, "product_id", "inner")
+
+
+def _named_units() -> Column:
+    """Units with an item name; 0 when none has one."""
+    return F.coalesce(F.sum(F.when(F.col("product_name").isNotNull(), F.col("units"))), F.lit(0))
 
 
 def item_rate(bonus_products: Sequence[str], base_rate: int, bonus_rate: int):
@@ -41,7 +60,7 @@ def item_rate(bonus_products: Sequence[str], base_rate: int, bonus_rate: int):
 
 def customer_total_spend(purchases: DataFrame, menu: DataFrame) -> DataFrame:
     """Sum of menu price over each customer's paired purchases; NULL when every price is NULL."""
-    return paired(purchases, menu).groupBy("customer_id").agg(F.sum("price").alias("amount_spent"))
+    return paired(purchases, menu).groupBy("customer_id").agg(F.sum(F.col("price") * F.col("units")).alias("amount_spent"))
 
 
 def customer_visit_days(purchases: DataFrame) -> DataFrame:
@@ -62,13 +81,13 @@ def customer_first_items(purchases: DataFrame, menu: DataFrame) -> DataFrame:
 
 
 def item_counts(purchases: DataFrame, menu: DataFrame, count_col=None) -> DataFrame:
-    count_col = F.count("product_name") if count_col is None else count_col
+    count_col = _named_units() if count_col is None else count_col
     return paired(purchases, menu).groupBy("customer_id", "product_name").agg(count_col.alias("purchase_count"))
 
 
 def top_selling_item(purchases: DataFrame, menu: DataFrame, n: int = 1) -> DataFrame:
     """The n most bought item names with their counts; ties by name ascending, NULL last."""
-    counts = paired(purchases, menu).groupBy("product_name").agg(F.count("product_name").alias("purchase_count"))
+    counts = paired(purchases, menu).groupBy("product_name").agg(_named_units().alias("purchase_count"))
     return counts.orderBy(F.desc("purchase_count"), F.asc_nulls_last("product_name")).limit(n)
 
 
@@ -81,7 +100,7 @@ def customer_item_counts(purchases: DataFrame, menu: DataFrame) -> DataFrame:
 
 def customer_favorite_items(purchases: DataFrame, menu: DataFrame) -> DataFrame:
     """Each customer's most bought item names, every tie kept, with rank 1."""
-    counts = item_counts(purchases, menu, F.count(F.lit(1)))
+    counts = item_counts(purchases, menu, F.sum("units"))
     return keep_top(counts, ["customer_id"], [F.desc("purchase_count")], rank_col="purchase_rank").select(
         "customer_id", "product_name", "purchase_count", "purchase_rank"
     )
@@ -90,16 +109,14 @@ def customer_favorite_items(purchases: DataFrame, menu: DataFrame) -> DataFrame:
 def product_daily_sales(purchases: DataFrame, menu: DataFrame) -> DataFrame:
     """Units and revenue per day and item name; an undated row forms its own day."""
     return paired(purchases, menu).groupBy("order_date", "product_name").agg(
-        F.count(F.lit(1)).alias("units"), F.sum("price").alias("revenue")
+        F.sum("units").alias("units"), F.sum(F.col("price") * F.col("units")).alias("revenue")
     )
 
 
 def monthly_product_ranking(purchases: DataFrame, menu: DataFrame) -> DataFrame:
     """Rank of each item name by units within each calendar month (ties share a rank)."""
     rows = paired(purchases, menu).where(F.col("order_date").isNotNull() & F.col("product_name").isNotNull())
-    units = rows.groupBy(month_start("order_date").alias("month_start"), "product_name").agg(
-        F.count(F.lit(1)).alias("units")
-    )
+    units = rows.groupBy(month_start("order_date").alias("month_start"), "product_name").agg(F.sum("units").alias("units"))
     rank = F.rank().over(Window.partitionBy("month_start").orderBy(F.desc("units")))
     return units.select("month_start", "product_name", "units", rank.alias("units_rank"))
 
@@ -108,7 +125,7 @@ def customer_monthly_spend(purchases: DataFrame, menu: DataFrame) -> DataFrame:
     """Spend per customer and month, with the running total over the customer's months."""
     rows = paired(purchases, menu).where(F.col("order_date").isNotNull())
     monthly = rows.groupBy("customer_id", month_start("order_date").alias("month_start")).agg(
-        F.coalesce(F.sum("price"), F.lit(0)).alias("spend")
+        F.coalesce(F.sum(F.col("price") * F.col("units")), F.lit(0)).alias("spend")
     )
     upto = Window.partitionBy("customer_id").orderBy("month_start").rowsBetween(Window.unboundedPreceding, 0)
     return monthly.withColumn("running_spend", F.sum("spend").over(upto))
@@ -170,7 +187,7 @@ def points_by_item(
     bonus_rate: int = BONUS_RATE,
 ) -> DataFrame:
     """Points per customer and item name: summed price times the item's rate."""
-    groups = paired(purchases, menu).groupBy("customer_id", "product_name").agg(F.sum("price").alias("spend"))
+    groups = paired(purchases, menu).groupBy("customer_id", "product_name").agg(F.sum(F.col("price") * F.col("units")).alias("spend"))
     points = F.col("spend") * item_rate(bonus_products, base_rate, bonus_rate)
     return groups.select("customer_id", "product_name", points.alias("points"))
 
@@ -196,7 +213,7 @@ def points_by_month(
 ) -> DataFrame:
     """Points each customer earned per calendar month."""
     rows = paired(purchases, menu).where(F.col("order_date").isNotNull())
-    earned = F.col("price") * item_rate(bonus_products, base_rate, bonus_rate)
+    earned = F.col("price") * F.col("units") * item_rate(bonus_products, base_rate, bonus_rate)
     return rows.groupBy("customer_id", month_start("order_date").alias("month_start")).agg(
         F.sum(earned).alias("points")
     )

@@ -45,9 +45,10 @@ def customer_segments(purchases: DataFrame, menu: DataFrame) -> DataFrame:
 
     "Today" is the last purchase day of any identified customer.  It and all score cut-offs
     come from one global aggregate over the per-customer rows: recency cut-offs are today
-    minus the quantiles of the last purchase days.
+    minus the quantiles of the last purchase days.  The per-customer rows are checkpointed, so
+    purchases are read once.
     """
-    rfm = customer_rfm(purchases, menu).withColumn("amount_spent", F.coalesce("amount_spent", F.lit(0)))
+    rfm = customer_rfm(purchases, menu).withColumn("amount_spent", F.coalesce("amount_spent", F.lit(0))).checkpoint()
     last_day = F.unix_date("last_order_date")
     cuts = rfm.agg(
         F.max("last_order_date").alias("today"),
