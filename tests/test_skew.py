@@ -17,8 +17,9 @@ from tests.compare import compare, duck_connection
 from tests.closing_balance import month_ends
 from tillroll import queries
 from tillroll.reference import reference_sql
-from tillroll.sources import TABLES, read_table
+from tillroll.sources import read_table
 from tillroll.sources.dataset import table_path
+from tillroll.sources.schemas import SCHEMAS
 
 HOT_SHOPPER = "C0000999999"
 HOT_ACCOUNT = 999_999
@@ -28,7 +29,7 @@ HOT_ACCOUNT = 999_999
 def skewed_dir(data_root, tmp_path_factory):
     src = os.path.join(data_root, "sf0.001")
     out = str(tmp_path_factory.mktemp("skewed"))
-    for name in TABLES:
+    for name in SCHEMAS:
         shutil.copyfile(table_path(src, name), table_path(out, name))
 
     purchases = pq.read_table(table_path(src, "purchases"))
@@ -76,6 +77,10 @@ def skewed_dir(data_root, tmp_path_factory):
 
 SKEW_SENSITIVE = [
     "customer_visit_days",
+    "monthly_average_balance",
+    "balance_restatements",
+    "node_daily_load",
+    "member_points_ledger",
     "customer_first_items",
     "customer_favorite_items",
     "member_purchases_ranked",
