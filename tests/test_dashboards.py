@@ -107,3 +107,14 @@ def test_join_scores_are_for_non_members(tables):
     scored = propensity.member_join_propensity(tables["purchases"], tables["menu"], tables["loyalty_members"]).collect()
     members = {r.customer_id for r in tables["loyalty_members"].select("customer_id").collect()}
     assert scored and all(0.0 <= r.join_score <= 1.0 and r.customer_id not in members for r in scored)
+
+
+def test_every_non_member_with_a_purchase_gets_one_join_score(tables):
+    p, members = tables["purchases"], tables["loyalty_members"]
+    # A made-up customer whose only purchase has no date.
+    undated = p.limit(1).withColumns({"customer_id": F.lit("undated").cast(p.schema["customer_id"].dataType), "order_date": F.lit(None).cast("date")})
+    p = p.unionByName(undated)
+    scored = [r.customer_id for r in propensity.member_join_propensity(p, tables["menu"], members).collect()]
+    joined = {r.customer_id for r in members.select("customer_id").collect()}
+    bought = {r.customer_id for r in p.where("customer_id IS NOT NULL").select("customer_id").distinct().collect()}
+    assert sorted(scored) == sorted(bought - joined)

@@ -3,7 +3,8 @@
 Everyone is described by the same length of time.  On a snapshot day some months ago, the
 customers who had not joined are taken with what they bought in the window before it, and
 labelled by whether they joined in the months after.  Today's non-members are scored on a
-window of the same length that ends today.  Features are ordinary grouped aggregates; the model
+window of the same length that ends today.  Who bought nothing in a window counts with zeros:
+a lapsed customer may still join.  Features are ordinary grouped aggregates; the model
 is Spark MLlib's logistic regression, trained with distributed gradient aggregation.
 """
 
@@ -64,16 +65,21 @@ def behaviour_features(units: DataFrame, menu: DataFrame) -> DataFrame:
     )
 
 
-def window_rows(units: DataFrame, menu: DataFrame, until: dt.date) -> DataFrame:
-    """Features of every customer over their purchases in the ``WINDOW_DAYS`` up to ``until``."""
+def window_rows(units: DataFrame, menu: DataFrame, until: dt.date, customers: DataFrame | None = None) -> DataFrame:
+    """Features over the purchases in the ``WINDOW_DAYS`` up to ``until``, zeros for who made none.
+
+    There is a row for each of ``customers``, by default everyone who had bought by ``until``.
+    """
+    if customers is None:
+        customers = units.where(F.col("order_date") <= until).select("customer_id").distinct()
     inside = F.col("order_date").between(until - dt.timedelta(days=WINDOW_DAYS - 1), until)
-    return behaviour_features(units.where(inside), menu)
+    return customers.join(behaviour_features(units.where(inside), menu), "customer_id", "left").na.fill(0.0, FEATURES)
 
 
 def training_rows(units: DataFrame, menu: DataFrame, members: DataFrame, today: dt.date) -> DataFrame:
     """(customer_id, features..., label) as of a snapshot day ``OUTCOME_DAYS`` before ``today``.
 
-    Customers are those who bought in the window before the snapshot and had not joined by then;
+    Customers are those who had bought by the snapshot and had not joined by then;
     label 1 marks those who joined between it and today.
     """
     snapshot = today - dt.timedelta(days=OUTCOME_DAYS)
@@ -96,8 +102,8 @@ def fit_join_model(rows: DataFrame, reg_param: float = 0.01) -> PipelineModel:
 
 
 def member_join_propensity(purchases: DataFrame, menu: DataFrame, members: DataFrame) -> DataFrame:
-    """Non-members who bought in the last window, with their features and ``join_score``, the
-    modelled probability of joining in the next ``OUTCOME_DAYS``.
+    """Every non-member with a purchase, with their features over the last window and
+    ``join_score``, the modelled probability of joining in the next ``OUTCOME_DAYS``.
 
     The folded purchases and the training rows are checkpointed to the session's shared folder:
     both are read repeatedly, and the stored copy survives the loss of an executor.  Without
@@ -105,7 +111,9 @@ def member_join_propensity(purchases: DataFrame, menu: DataFrame, members: DataF
     """
     units = fold_purchases(purchases).checkpoint(eager=True)
     today = units.agg(F.max("order_date")).first()[0] or dt.date.today()
-    outsiders = window_rows(units, menu, today).join(members.select("customer_id").distinct(), "customer_id", "left_anti")
+    # A purchase without a date makes a customer too, though it falls in no window.
+    customers = units.select("customer_id").distinct().join(members.select("customer_id").distinct(), "customer_id", "left_anti")
+    outsiders = window_rows(units, menu, today, customers)
     rows = training_rows(units, menu, members, today).checkpoint(eager=True)
     count, joiners = rows.agg(F.count("*"), F.coalesce(F.sum("label"), F.lit(0.0))).first()
     if joiners in (0, count):
