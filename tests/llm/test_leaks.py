@@ -48,6 +48,23 @@ def test_recall_of_edited_copies_and_no_false_alarm():
     assert len(set(found)) >= 0.95 * len(docs)
 
 
+def test_every_copy_within_the_allowed_edits_is_found():
+    """Invented items of all lengths with as many edits as allowed, against a search of every place."""
+    rng = random.Random(11)
+    items = [(i, prose(rng, 70)[: 32 + 11 * i]) for i in range(20)]
+    docs = [prose(rng, 30) + rng.choice(["", " "]) + edited(rng, text, len(text) // 10) + prose(rng, 30) for _, text in items * 4]
+    truth = {}
+    for doc, text in enumerate(docs):
+        for i, item in items:
+            edits, _ = edit_match(item.encode(), text.encode())
+            if edits <= len(item) // 10:
+                truth[doc, i] = edits
+    assert len(truth) >= len(docs)
+    found = list(LeakFinder(items).find(docs))
+    assert {(doc, i): edits for doc, i, edits, *_ in found} == truth and len(found) == len(truth)
+    assert all(distance(items[i][1], docs[doc][a:b]) == edits for doc, i, edits, a, b in found)
+
+
 def test_exact_copies_report_their_place(spark):
     rng = random.Random(3)
     item = "Où est " + prose(rng, 20)

@@ -1,21 +1,15 @@
 """Finding benchmark items in training documents, slightly edited copies included.
 
-An item leaks when a document holds a passage within a small edit distance of it.  The CGK
-embedding turns edit distance into Hamming distance: a pointer walks over the bytes and writes
-the byte it stands on at each step; random bits, fixed by step and byte, say whether it moves
-on.  Walks over similar strings fall into step again soon after each edit, so their outputs
-agree in most places.  Sampling a few places of the output gives a key that similar strings
-often share; with many samples and two walks one of them nearly always does.
-
-Keys are taken of item-sized windows at word starts, only near runs of ``SEED`` bytes that some
-item also has, because a passage without one is further from every item than allowed, but for
-rare scattered edits.  Every pair of window and item that shares a key is then checked by exact
-edit distance.
+An item leaks when a document holds a passage within a small edit distance of it.  Each item is
+cut into pieces of ``PIECE`` bytes.  An edit spoils one piece at most, so a copy with few enough
+edits keeps some of them whole, and no further out of line with each other than there are edits.
+Wherever a document has that many pieces of an item in line, the exact edit distance decides.
+No copy within the allowed distance is missed.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -26,14 +20,14 @@ from pyspark.sql.types import StructField, StructType
 from tillroll.llm.arrow import keep_rows, map_columns, texts
 from tillroll.llm.names import substring_names
 
+# Every item has more pieces than allowed edits: at least four of eight bytes, and one edit in ten.
 MIN_ITEM = 32
-SEED = 16
+PIECE = 8
 MAX_EDIT_SHARE = 0.1
-WALKS, TABLES, PLACES = 2, 40, 5
-# Window sizes grow by this factor from MIN_ITEM; an item uses the largest that it fills.
-GROWTH = 1.35
 # Item text matched in one pass over the documents; a larger benchmark takes several passes.
 PASS_BYTES = 1 << 20
+# Pairs of equal pieces looked at together, but for single documents with more.
+PAIRS = 1 << 20
 
 _FILTER_BITS = 22
 # Case and the kind of white space make no difference; neither changes a text's length.
@@ -64,123 +58,90 @@ def edit_match(item: bytes, text: bytes) -> tuple[int, int]:
     return best
 
 
-class _WindowClass:
-    """The items that use windows of one size, and their keys."""
-
-    def __init__(self, size: int, items: list[int], data: list[bytes]) -> None:
-        rng = np.random.default_rng(size)
-        self.size = size
-        self.moves = rng.integers(0, 2, (WALKS, 2 * size, 256), dtype=np.uint8)
-        self.places = rng.integers(0, 2 * size, (WALKS, TABLES, PLACES))
-        flat = np.frombuffer(b"".join(data[i][:size] for i in items) + b"\0", np.uint8)
-        starts = np.arange(len(items)) * size
-        keys = self.keys(flat, starts, starts + size)
-        self.order = np.argsort(keys, axis=1, kind="stable")
-        self.sorted = np.take_along_axis(keys, self.order, axis=1)
-        self.items = np.array(items)
-
-    def keys(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        """The keys of the windows from ``starts``, each at most up to its end: (samples, windows)."""
-        ends = np.minimum(starts + self.size, ends)
-        keys = np.zeros((WALKS, TABLES, len(starts)), np.uint64)
-        for walk in range(WALKS):
-            at, out = starts.copy(), np.empty((2 * self.size, len(starts)), np.uint8)
-            for step, moves in enumerate(self.moves[walk]):
-                here = data[at]
-                here[at >= ends] = 0
-                out[step] = here
-                at += moves[here]
-                np.minimum(at, ends, out=at)
-            for place in range(PLACES):
-                keys[walk] = keys[walk] << np.uint64(8) | out[self.places[walk, :, place]]
-        return keys.reshape(WALKS * TABLES, -1)
-
-    def candidates(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> Iterator[tuple[int, int, int]]:
-        """(start, item, how many keys agree) for every window and item that share a key."""
-        pairs = []
-        for keys, known, order in zip(self.keys(data, starts, ends), self.sorted, self.order, strict=True):
-            low, high = np.searchsorted(known, keys), np.searchsorted(known, keys, side="right")
-            for window in np.flatnonzero(high > low).tolist():
-                pairs += [window * len(self.items) + i for i in order[low[window] : high[window]].tolist()]
-        for pair, count in zip(*(x.tolist() for x in np.unique(np.array(pairs, np.int64), return_counts=True)), strict=True):
-            yield int(starts[pair // len(self.items)]), int(self.items[pair % len(self.items)]), count
-
-
 class LeakFinder:
     """An index of benchmark items that finds them in batches of documents."""
 
     def __init__(self, items: list[tuple[object, str]]) -> None:
         self.ids = [i for i, _ in items]
         self.data = [t.encode().translate(_PLAIN) for _, t in items]
-        sizes: dict[int, list[int]] = {}
-        for i, data in enumerate(self.data):
-            size = MIN_ITEM
-            while int(size * GROWTH) <= len(data):
-                size = int(size * GROWTH)
-            sizes.setdefault(size, []).append(i)
-        self.classes = [_WindowClass(size, which, self.data) for size, which in sorted(sizes.items())]
-        names, marks = [], []
-        for bit, c in enumerate(self.classes):
-            for i in c.items.tolist():
-                names.append(substring_names(np.frombuffer(self.data[i], np.uint8), SEED))
-                marks.append(np.full(len(names[-1]), 1 << bit, np.int64))
-        flat, mark = np.concatenate(names), np.concatenate(marks)
-        order = np.argsort(flat, kind="stable")
-        heads = np.flatnonzero(np.r_[True, flat[order][1:] != flat[order][:-1]])
-        self.seeds, self.seed_classes = flat[order][heads], np.bitwise_or.reduceat(mark[order], heads)
+        sizes = np.array([len(d) for d in self.data])
+        self.longest = int(sizes.max())
+        self.allowed = np.array([int(n * MAX_EDIT_SHARE) for n in sizes.tolist()])
+        self.needed = sizes // PIECE - self.allowed
+        names = np.concatenate([substring_names(np.frombuffer(d, np.uint8), PIECE)[::PIECE] for d in self.data])
+        order = np.argsort(names, kind="stable")
+        self.owner = np.repeat(np.arange(len(sizes)), sizes // PIECE)[order]
+        self.offset = np.concatenate([np.arange(n // PIECE) * PIECE for n in sizes.tolist()])[order]
+        self.names, self.first, self.count = np.unique(names[order], return_index=True, return_counts=True)
         self.filter = np.zeros(1 << _FILTER_BITS, bool)
-        self.filter[self.seeds >> np.uint64(64 - _FILTER_BITS)] = True
+        self.filter[self.names >> np.uint64(64 - _FILTER_BITS)] = True
 
     def find(self, batch: list[str]) -> Iterator[tuple[int, object, int, int, int]]:
         """(place in the batch, item id, edits, start, end) of the closest copy of each item in each text."""
         parts = [t.encode().translate(_PLAIN) for t in batch]
-        joined = b"\0".join([*parts, b""])
-        data = np.frombuffer(joined, np.uint8)
+        data = np.frombuffer(b"\0".join([*parts, b""]), np.uint8)
         ends = np.cumsum([len(p) + 1 for p in parts]) - 1
-        names = substring_names(data, SEED)
+        names = substring_names(data, PIECE)
         hits = np.flatnonzero(self.filter[names >> np.uint64(64 - _FILTER_BITS)])
-        at = np.minimum(np.searchsorted(self.seeds, names[hits]), len(self.seeds) - 1)
-        real = self.seeds[at] == names[hits]
-        hits, classes = hits[real], self.seed_classes[at[real]]
-        if not len(hits):
-            return
-        found: dict[tuple[int, int], list[tuple[int, int]]] = {}
-        word_starts = np.flatnonzero((data != 32) & (data != 0) & np.r_[True, (data[:-1] == 32) | (data[:-1] == 0)])
-        for bit, c in enumerate(self.classes):
-            near = hits[classes >> bit & 1 > 0]
-            if not len(near):
-                continue
-            following = np.searchsorted(near, word_starts)
-            close = near[np.minimum(following, len(near) - 1)] - word_starts
-            starts = word_starts[(following < len(near)) & (close < c.size)]
-            owner = np.searchsorted(ends, starts)
-            for some in np.array_split(np.arange(len(starts)), len(starts) // 4096 + 1):
-                for start, item, count in c.candidates(data, starts[some], ends[owner[some]]):
-                    found.setdefault((int(np.searchsorted(ends, start)), item), []).append((-count, start))
-        for (doc, item), places in sorted(found.items()):
-            begin = int(ends[doc]) - len(parts[doc])
-            match = self._closest(self.data[item], parts[doc], [start - begin for _, start in sorted(places)])
-            if match:
-                edits, a, b = match
-                yield doc, self.ids[item], edits, len(parts[doc][:a].decode(errors="ignore")), len(parts[doc][:b].decode(errors="ignore"))
-
-    def _closest(self, item: bytes, text: bytes, starts: Iterable[int]) -> tuple[int, int, int] | None:
-        """Edits, start and end of a copy of ``item`` near one of ``starts``, the likeliest tried first."""
-        allowed = int(len(item) * MAX_EDIT_SHARE)
-        for start in starts:
-            if text.startswith(item, start):
-                return 0, start, start + len(item)
-        seen: list[tuple[int, int]] = []
-        for start in starts:
-            low, high = max(0, start - allowed), start + len(item) + allowed
-            if any(a <= start <= b for a, b in seen):
-                continue
-            edits, end = edit_match(item, text[low:high])
-            if edits <= allowed:
-                back, length = edit_match(item[::-1], text[low : low + end][::-1])
-                return back, low + end - length, low + end
-            seen.append((start, start))
-        return None
+        known = np.minimum(np.searchsorted(self.names, names[hits]), len(self.names) - 1)
+        real = self.names[known] == names[hits]
+        hits, known = hits[real], known[real]
+        docs = np.searchsorted(ends, hits)
+        group = (np.cumsum(np.bincount(docs, self.count[known], len(parts))) // PAIRS)[docs]
+        for some in np.split(np.arange(len(hits)), np.flatnonzero(np.diff(group)) + 1):
+            for (doc, item), spans in self._in_line(hits[some], known[some], docs[some], len(data)).items():
+                begin = int(ends[doc]) - len(parts[doc])
+                match = self._closest(item, parts[doc], [(low - begin, high - begin) for low, high in spans])
+                if match:
+                    edits, a, b = match
+                    yield doc, self.ids[item], edits, len(parts[doc][:a].decode(errors="ignore")), len(parts[doc][:b].decode(errors="ignore"))
+
+    def _in_line(self, hits: np.ndarray, known: np.ndarray, docs: np.ndarray, size: int) -> dict[tuple[int, int], list[tuple[int, int]]]:
+        """For each text and item, the spans of the data with enough of the item's pieces in line.
+
+        A piece's line is where the item would start.  Lines are counted in bands one wider than
+        the allowed edits, two neighbours at a time, which hold all lines of any copy.
+        """
+        count = self.count[known]
+        within = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
+        piece = np.repeat(self.first[known], count) + within
+        item = self.owner[piece]
+        line = np.repeat(hits, count) - self.offset[piece] + self.longest
+        bands = size + self.longest + 2
+        keys, found = np.unique((np.repeat(docs, count) * len(self.ids) + item) * bands + line // (self.allowed[item] + 1), return_counts=True)
+        both = found.copy()
+        both[:-1] += np.where(np.diff(keys) == 1, found[1:], 0)
+        pair, band = np.divmod(keys, bands)
+        enough = both >= self.needed[pair % len(self.ids)]
+        spans: dict[tuple[int, int], list[tuple[int, int]]] = {}
+        for p, b in zip(pair[enough].tolist(), band[enough].tolist(), strict=True):
+            doc, i = divmod(p, len(self.ids))
+            allowed = int(self.allowed[i])
+            low = b * (allowed + 1) - self.longest - allowed
+            high = low + 2 * (allowed + 1) + 2 * allowed + len(self.data[i])
+            places = spans.setdefault((doc, i), [])
+            if places and low <= places[-1][1]:
+                low = places.pop()[0]
+            places.append((low, high))
+        return spans
+
+    def _closest(self, item: int, text: bytes, spans: list[tuple[int, int]]) -> tuple[int, int, int] | None:
+        """Edits, start and end of the first closest copy of an item within ``spans`` of a text."""
+        data, allowed = self.data[item], int(self.allowed[item])
+        exact = text.find(data)
+        if exact >= 0:
+            return 0, exact, exact + len(data)
+        best = (allowed + 1, 0)
+        for low, high in spans:
+            low = max(low, 0)
+            edits, end = edit_match(data, text[low : max(high, 0)])
+            if edits < best[0]:
+                best = (edits, low + end)
+        edits, end = best
+        if edits > allowed:
+            return None
+        _, length = edit_match(data[::-1], text[max(0, end - len(data) - allowed) : end][::-1])
+        return edits, end - length, end
 
 
 def leak_finders(items: DataFrame, id_col: str = "item_id", text_col: str = "text") -> Iterator[LeakFinder]:
