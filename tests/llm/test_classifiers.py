@@ -4,12 +4,13 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from tillroll.llm.quality_rules import keep_good_documents, measures, quality_model, quality_report
 from tillroll.llm.site_quality import site_quality
-from tillroll.llm.toxicity import toxicity_report
+from tillroll.llm.toxicity import find_voters, stems, toxicity_report
 
 LABELS = "doc_id long, quality int, toxic int"
 
@@ -71,6 +72,14 @@ def test_toxicity_of_documents_held_out(corpus):
     assert len(unseen) > 150 and sum(r.predicted == (r.doc_id % 10 == 1) for r in unseen) >= 0.98 * len(unseen)
 
 
+def test_every_telling_stem_is_a_voter():
+    """Made-up words that only toxic texts have, each in ten of them."""
+    words = [f"w{i:03}" for i in range(200)]
+    rows = [[words[(20 * i + k) % 200] for k in range(20)] for i in range(100)] + [["plain"]] * 900
+    voters = find_voters(rows, np.arange(1000) < 100)
+    assert {s for w in words for s in stems(w)} <= set(voters)
+
+
 def test_labels_of_held_out_documents_change_nothing(corpus):
     docs, labels = corpus
     held = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0

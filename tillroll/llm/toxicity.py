@@ -35,7 +35,6 @@ STEMS = (4, 5, 6)
 # How surely a stem must part toxic texts from others: the log-likelihood ratio against chance.
 # Of ten thousand stems about one passes by luck.
 SURE = 10.0
-MAX_VOTERS = 300
 KNOWN_WORDS = 300_000
 
 _WORD = re.compile(r"[^\W\d_]{2,}")
@@ -83,10 +82,10 @@ def telling_stems(rows: list[list[str]], toxic: np.ndarray) -> dict[str, tuple[f
 
 
 def find_voters(rows: list[list[str]], toxic: np.ndarray) -> list[str]:
-    """The lexicon, and stems that occur in toxic texts and hardly in others."""
+    """The lexicon, and all stems that occur in toxic texts and hardly in others."""
     telling = {s: n for s, (rate, n) in telling_stems(rows, toxic).items() if rate >= 0.8}
     found = sorted(telling, key=lambda s: (-telling[s], len(s), s))
-    return list(dict.fromkeys(["=" + w for w in INSULTS] + found))[:MAX_VOTERS]
+    return list(dict.fromkeys(["=" + w for w in INSULTS] + found))
 
 
 def cast_votes(rows: list[list[str]], voters: list[str]) -> np.ndarray:
