@@ -1,7 +1,7 @@
 """Each corpus job bound to a data-set folder: ``fn(spark, data_dir) -> DataFrame``.
 
-The folder holds ``documents`` and, for the jobs that use them, ``labels`` and ``benchmark``,
-each as ``<name>.parquet``.  Vocabulary files come from ``tokenizer_dir``, by default the folder
+The folder holds ``documents`` and, for the jobs that use them, ``labels``, ``benchmark`` and
+``pages``, each as ``<name>.parquet``.  Vocabulary files come from ``tokenizer_dir``, by default the folder
 that the environment variable TOKENIZER_DIR names.
 """
 
@@ -11,7 +11,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.llm import leaks, pieces, pii, quality_rules, repeats, simhash, site_quality, token_files, toxicity
+from tillroll.llm import leaks, pieces, pii, quality_rules, repeats, search, simhash, site_quality, token_files, toxicity, warc
 from tillroll.sources.dataset import table_path
 
 BYTE_BPE = "byte_bpe_50k.json"
@@ -70,3 +70,13 @@ def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's quality, judged together with its source and the language section there."""
     return site_quality.source_quality(read(spark, data_dir, "documents"), read(spark, data_dir, "labels"))
+
+
+def benchmark_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that are most like each benchmark item in their words."""
+    return search.best_documents(read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark"), k=10)
+
+
+def page_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all pages as web archives, read these back and list the record of each page."""
+    return warc.archive_digest(read(spark, data_dir, "pages"))
