@@ -73,4 +73,5 @@ def member_points_job(
     """Publish the members' points balances, and beside them the redemptions set aside, and return the balances."""
     counted, rejected = pricing.split_redemptions(redemptions, members)
     publish(spark, rejected, f"{out_root}/redemptions_set_aside")
-    return publish(spark, pricing.member_points_ledger(purchases, menu, members, counted), f"{out_root}/member_points_ledger")
+    earnings = pricing.member_earnings(purchases, menu, members)
+    return publish(spark, pricing.member_points_ledger(earnings, counted), f"{out_root}/member_points_ledger")

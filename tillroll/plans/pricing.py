@@ -43,29 +43,36 @@ def split_redemptions(redemptions: DataFrame, members: DataFrame) -> tuple[DataF
     return tagged.where("reject_reason IS NULL").drop("reject_reason"), tagged.where("reject_reason IS NOT NULL")
 
 
-def member_points_ledger(
+def member_earnings(
     purchases: DataFrame,
     menu: DataFrame,
     members: DataFrame,
-    redemptions: DataFrame,
     bonus_products: Sequence[str] = BONUS_PRODUCTS,
     promo_days: int = PROMO_DAYS,
     base_rate: int = BASE_RATE,
     bonus_rate: int = BONUS_RATE,
 ) -> DataFrame:
-    """Points earned, redeemed and still owed per member and month, idle months included.
+    """(customer_id, earned_on, points): what members' purchases earn, repeats folded.
 
-    ``redemptions`` are those that count (see ``split_redemptions``).  Purchases earn the base
-    rate, bonus products and the first ``promo_days`` days of membership the bonus rate.
+    Purchases earn the base rate, bonus products and the first ``promo_days`` days of membership
+    the bonus rate.
     """
     joined = latest_per_key(members.select("customer_id", "join_date", "updated_at"), ["customer_id"], "updated_at")
     priced = priced_purchases(purchase_units(purchases), menu).where("price IS NOT NULL")
     since = F.datediff("order_date", "join_date")
     rate = F.when(since.between(0, promo_days - 1), bonus_rate).otherwise(item_rate(bonus_products, base_rate, bonus_rate))
+    points = (F.col("units") * F.col("price") * rate).alias("points")
+    return priced.join(joined, "customer_id").select("customer_id", F.col("order_date").alias("earned_on"), points)
+
+
+def member_points_ledger(earnings: DataFrame, redemptions: DataFrame) -> DataFrame:
+    """Points earned, redeemed and still owed per member and month, idle months included.
+
+    ``earnings`` come from ``member_earnings``, ``redemptions`` are those that count (see
+    ``split_redemptions``).
+    """
     nothing = F.lit(0).cast("bigint")
-    earned = priced.join(joined, "customer_id").select(
-        "customer_id", month_start("order_date").alias("month_start"), (F.col("units") * F.col("price") * rate).alias("earned"), nothing.alias("redeemed")
-    )
+    earned = earnings.select("customer_id", month_start("earned_on").alias("month_start"), F.col("points").alias("earned"), nothing.alias("redeemed"))
     redeemed = redemptions.select("customer_id", month_start("redeemed_on").alias("month_start"), nothing.alias("earned"), F.col("points").alias("redeemed"))
     monthly = earned.unionByName(redeemed).groupBy("customer_id", "month_start").agg(F.sum("earned").alias("earned"), F.sum("redeemed").alias("redeemed"))
     upto = Window.partitionBy("customer_id").orderBy("month_start").rowsBetween(Window.unboundedPreceding, 0)

@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.plans import approx, balances, demand, history, jobs, ledger, loyalty, nodes, propensity, quality, sales, segments
+from tillroll.plans import approx, balances, demand, expiry, history, jobs, ledger, loyalty, nodes, pricing, propensity, quality, sales, segments
 from tillroll.sources import dataset_row_counts as _dataset_row_counts
 from tillroll.sources import ingest, read_table
 from tillroll.sources.batches import read_current
@@ -473,6 +473,13 @@ def member_points_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.member_points_job(spark, *_loyalty(spark, data_dir), redemptions, f"{output_root(spark, data_dir)}/member_points")
 
 
+def points_expiry(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which earned points each redemption used up, oldest first, and which lapse unused after 12 months."""
+    purchases, menu, members = _loyalty(spark, data_dir)
+    redemptions, _ = pricing.split_redemptions(read_table(spark, data_dir, "point_redemptions"), members)
+    return expiry.points_expiry(pricing.member_earnings(purchases, menu, members), redemptions)
+
+
 # Streams, each run until it has caught up with the files present
 
 
