@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tillroll import queries
 from tillroll.plans import pricing
-from tillroll.plans.expiry import points_expiry
+from tillroll.plans.expiry import earned_lots, points_expiry
 from tillroll.sources import read_table
 
 AS_OF = dt.date(2023, 12, 31)
@@ -47,7 +47,7 @@ def test_made_up_members(spark, seed):
     earnings = [(f"c{rng.randrange(6)}", day(), rng.randint(-5, 40)) for _ in range(400)]
     redemptions = [(i, f"c{rng.randrange(8)}", day(), rng.choice([0, -3, 5, 30, 200])) for i in range(300)]
     got = points_expiry(
-        spark.createDataFrame(earnings, "customer_id string, earned_on date, points long"),
+        earned_lots(spark.createDataFrame(earnings, "customer_id string, earned_on date, points long")),
         spark.createDataFrame(redemptions, "redemption_id long, customer_id string, redeemed_on date, points long"),
     )
     assert sorted(map(tuple, got.collect()), key=str) == serve_one_by_one(earnings, redemptions)
@@ -69,6 +69,6 @@ def test_a_busy_day_is_one_row_until_the_end(spark):
     """20,000 redemptions of one member on one day share the points of two earning days."""
     earned = [("c", dt.date(2023, 1, d), 15_000) for d in (1, 2)]
     redemptions = spark.range(20_000).select(F.col("id").alias("redemption_id"), F.lit("c").alias("customer_id"), F.lit("2023-01-03").cast("date").alias("redeemed_on"), F.lit(2).cast("long").alias("points"))
-    got = points_expiry(spark.createDataFrame(earned, "customer_id string, earned_on date, points long"), redemptions)
+    got = points_expiry(earned_lots(spark.createDataFrame(earned, "customer_id string, earned_on date, points long")), redemptions)
     sums = {(r.state, r.earned_on and r.earned_on.day): r.points for r in got.groupBy("state", "earned_on").agg(F.sum("points").alias("points")).collect()}
     assert sums == {("redeemed", 1): 15_000, ("redeemed", 2): 15_000, ("uncovered", None): 10_000}

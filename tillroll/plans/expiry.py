@@ -26,6 +26,17 @@ def _running(amount: str, by: list[str], order: str) -> Column:
     return F.sum(amount).over(Window.partitionBy(*by).orderBy(order).rowsBetween(Window.unboundedPreceding, 0))
 
 
+def earned_lots(earnings: DataFrame, valid_months: int = VALID_MONTHS) -> DataFrame:
+    """(customer_id, earned_on, points, lapses_on, start): each member's earning days as stretches of their line.
+
+    ``earnings`` has (customer_id, earned_on, points), any number of rows a day.  Points can be
+    spent until the day before ``lapses_on``.  Days with 0 or fewer points are left out.
+    """
+    lots = earnings.groupBy(MEMBER, "earned_on").agg(F.sum("points").alias("points")).where("points > 0")
+    lots = lots.withColumn("lapses_on", F.add_months("earned_on", valid_months))
+    return lots.withColumn("start", _running("points", [MEMBER], "earned_on") - F.col("points"))
+
+
 def _spent_days(lots: DataFrame, redemptions: DataFrame) -> DataFrame:
     """(customer_id, redeemed_on, start, end): the stretch of points that each day's redemptions use."""
     none = F.lit(0).cast("bigint")
@@ -74,19 +85,15 @@ def _pieces(lots: DataFrame, spent: DataFrame) -> DataFrame:
     return parts.where("redeemed_on IS NOT NULL AND to > from")
 
 
-def points_expiry(earnings: DataFrame, redemptions: DataFrame, as_of: str = AS_OF, valid_months: int = VALID_MONTHS) -> DataFrame:
-    """What became of every point earned and every point redeemed.
+def points_expiry(lots: DataFrame, redemptions: DataFrame, as_of: str = AS_OF) -> DataFrame:
+    """What became of every point earned and every point redeemed, oldest points first.
 
-    ``earnings`` has (customer_id, earned_on, points), any number of rows a day; ``redemptions``
-    those that count (see ``split_redemptions``).  Oldest points go first; they can be spent from
-    the day they are earned until the day before ``valid_months`` later.  Rows have one of the
-    states ``redeemed`` (a lot and a redemption that uses it), ``uncovered`` (the part of a
-    redemption for which there were no points), ``expired`` and ``open`` (what is left of a lot,
-    lapsed by ``as_of`` or not).  Days and redemptions with 0 or fewer points are left out.
+    ``lots`` come from ``earned_lots`` and are read several times, so store them first;
+    ``redemptions`` are those that count (see ``split_redemptions``), those of 0 or fewer points
+    left out.  Rows have one of the states ``redeemed`` (a lot and a redemption that uses it),
+    ``uncovered`` (the part of a redemption for which there were no points), ``expired`` and
+    ``open`` (what is left of a lot, lapsed by ``as_of`` or not).
     """
-    lots = earnings.groupBy(MEMBER, "earned_on").agg(F.sum("points").alias("points")).where("points > 0")
-    lots = lots.withColumn("lapses_on", F.add_months("earned_on", valid_months))
-    lots = lots.withColumn("start", _running("points", [MEMBER], "earned_on") - F.col("points"))
     redemptions = redemptions.where("points > 0").select("redemption_id", MEMBER, "redeemed_on", "points")
     spent = _spent_days(lots, redemptions)
     pieces = _pieces(lots, spent)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.plans import ledger, loyalty, pricing, sales
+from tillroll.plans import approx, expiry, ledger, loyalty, pricing, sales
 from tillroll.sources.tables import publish
 
 # Analyses of purchases and the menu alone.
@@ -75,3 +75,18 @@ def member_points_job(
     publish(spark, rejected, f"{out_root}/redemptions_set_aside")
     earnings = pricing.member_earnings(purchases, menu, members)
     return publish(spark, pricing.member_points_ledger(earnings, counted), f"{out_root}/member_points_ledger")
+
+
+def points_expiry_job(
+    spark: SparkSession, purchases: DataFrame, menu: DataFrame, members: DataFrame, redemptions: DataFrame, out_root: str
+) -> DataFrame:
+    """Store the points that members earned day by day, then settle all redemptions against them."""
+    counted, _ = pricing.split_redemptions(redemptions, members)
+    lots = publish(spark, expiry.earned_lots(pricing.member_earnings(purchases, menu, members)), f"{out_root}/earned_lots")
+    return expiry.points_expiry(lots, counted)
+
+
+def active_customers_job(spark: SparkSession, transactions: DataFrame, out_root: str) -> DataFrame:
+    """Store a summary of each day's customers, then count customers over ranges of days from the summaries alone."""
+    daily = publish(spark, approx.customer_sketches(transactions, F.col("txn_date")), f"{out_root}/daily_customers")
+    return approx.active_customers_by_range(daily)

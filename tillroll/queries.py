@@ -15,11 +15,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.plans import approx, balances, demand, expiry, history, jobs, ledger, loyalty, nodes, pricing, propensity, quality, sales, segments
+from tillroll.plans import approx, balances, demand, history, jobs, ledger, loyalty, nodes, propensity, quality, sales, segments
 from tillroll.sources import dataset_row_counts as _dataset_row_counts
 from tillroll.sources import ingest, read_table
 from tillroll.sources.batches import read_current
 from tillroll.sources.tables import output_root
+from tillroll.streaming import dormancy
 from tillroll.streaming import ledger as ledger_streams
 from tillroll.streaming import purchases as purchase_streams
 from tillroll.streaming.feeds import run_to_end, table_stream
@@ -336,10 +337,15 @@ def approx_customer_visit_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_monthly_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct customers per calendar month with a dated row, counted exactly."""
+    """Distinct customers per calendar month with a dated row, estimated within 5 %; small months exactly."""
     return approx.approx_monthly_active_customers(_ledger(spark, data_dir))
 
 
+def active_customers_by_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct active customers in the 7, 30, 90 and 365 days up to each day, from stored daily summaries."""
+    return jobs.active_customers_job(spark, _ledger(spark, data_dir), f"{output_root(spark, data_dir)}/activity")
+
+
 def approx_balance_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate 50th, 90th and 99th percentiles of true month-end balances per month, with exact counts."""
     return approx.approx_balance_quantiles(_ledger(spark, data_dir))
@@ -475,9 +481,8 @@ def member_points_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def points_expiry(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which earned points each redemption used up, oldest first, and which lapse unused after 12 months."""
-    purchases, menu, members = _loyalty(spark, data_dir)
-    redemptions, _ = pricing.split_redemptions(read_table(spark, data_dir, "point_redemptions"), members)
-    return expiry.points_expiry(pricing.member_earnings(purchases, menu, members), redemptions)
+    redemptions = read_table(spark, data_dir, "point_redemptions")
+    return jobs.points_expiry_job(spark, *_loyalty(spark, data_dir), redemptions, f"{output_root(spark, data_dir)}/member_points")
 
 
 # Streams, each run until it has caught up with the files present
@@ -549,3 +554,10 @@ def stream_overdraft_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     out = _stream_dir(spark, data_dir)
     run_to_end(*ledger_streams.start_overdraft_alerts(spark, table_stream(spark, data_dir, "customer_transactions"), out))
     return ledger_streams.read_overdraft_alerts(spark, out)
+
+
+def stream_dormant_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """An alert for each account that had no transaction for 60 days, raised as the days pass in the feed."""
+    out = _stream_dir(spark, data_dir)
+    run_to_end(*dormancy.start_dormant_accounts(table_stream(spark, data_dir, "customer_transactions"), out))
+    return dormancy.read_dormant_accounts(spark, out)

@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import warnings
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tillroll.session import STATE_STORE
 from tillroll.sources.dataset import table_path
 from tillroll.sources.schemas import SCHEMAS
 
@@ -40,6 +43,18 @@ def start(writer: DataStreamWriter, checkpoint: str, until_caught_up: bool = Tru
     return writer.trigger(processingTime=every).start()
 
 
+@contextmanager
+def state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Streams started inside keep their state in RocksDB, which timers need, whatever the session's setting."""
+    setting = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(setting, None)
+    spark.conf.set(setting, STATE_STORE)
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before) if before else spark.conf.unset(setting)
+
+
 def run_to_end(*queries: StreamingQuery) -> None:
     """Wait for caught-up streams to finish, raising the first failure."""
     for query in queries:
