@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.plans import approx, balances, demand, history, jobs, ledger, loyalty, nodes, propensity, quality, sales, segments
+from tillroll.plans import approx, balances, demand, history, identity, jobs, ledger, loyalty, nodes, propensity, quality, sales, segments, shifts, survival
 from tillroll.sources import dataset_row_counts as _dataset_row_counts
 from tillroll.sources import ingest, read_table
 from tillroll.sources.batches import read_current
@@ -485,6 +485,23 @@ def points_expiry(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.points_expiry_job(spark, *_loyalty(spark, data_dir), redemptions, f"{output_root(spark, data_dir)}/member_points")
 
 
+def shopper_code_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shopper codes that are probably another's: the same but for case and blanks, or with one wrong digit."""
+    purchases, _, members = _loyalty(spark, data_dir)
+    return identity.shopper_code_links(purchases, members, read_table(spark, data_dir, "point_redemptions"))
+
+
+def balance_shift_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The day on which each account's daily net flow most likely changed level, and how clearly."""
+    return shifts.balance_shift_days(_ledger(spark, data_dir))
+
+
+def membership_survival(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of shoppers who have not joined the loyalty programme, by days since their first purchase."""
+    purchases, _, members = _loyalty(spark, data_dir)
+    return survival.membership_survival(purchases, members)
+
+
 # Streams, each run until it has caught up with the files present
 
 
