@@ -1,9 +1,13 @@
+import glob
 import os
+import re
+from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
-from tillroll.llm import queries
+from tillroll.llm import queries, simhash
 from tillroll.llm.queries import read
 
 
@@ -32,3 +36,18 @@ def test_scores_cover_every_document(spark, folder, job):
     out = job(spark, folder)
     assert out.count() == read(spark, folder, "documents").count()
     assert out.where("doc_id is null").count() == 0
+
+
+def test_extra_columns_named_like_internal_ones(spark, folder):
+    """Every name that a stage uses inside, as an extra column of the documents."""
+    files = glob.glob(os.path.join(os.path.dirname(simhash.__file__), "*.py"))
+    names = {n for f in files for n in re.findall(r'"([a-z][a-z_0-9]*)"', Path(f).read_text())}
+    docs = read(spark, folder, "documents").where("doc_id < 150").unionByName(read(spark, folder, "documents").where("doc_id < 9"))
+    for first in range(2):
+        extra = [F.lit("clash").alias(n) for n in sorted(names - set(docs.columns))[first::2]]
+        before = docs.select("*", *extra)
+        for name, stage in corpus_pipeline.STAGES:
+            after = stage(spark, before, folder)
+            assert name == "piece encoding" or after.columns == before.columns
+            assert after.count() > 50, name
+            before = after

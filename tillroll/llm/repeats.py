@@ -10,14 +10,15 @@ suffixes that start at chosen anchors and doubles their names from there.
    ``CORE`` bytes.  The least name in a window of ``length`` bytes is the window's anchor; it
    depends on the window's bytes alone, so equal windows have equal anchors at equal offsets.
    Neighbouring windows mostly share theirs and form one *stretch*.
-2. Spark sorts the stretches by the pair (anchor name, name of the whole stretch).  An anchor
-   that occurs once is unique and leaves.  Stretches equal to an earlier one are repeats.
+2. Spark counts the anchors.  One that occurs once is unique, and its stretch leaves.  Of the
+   rest, stretches equal to an earlier one are repeats.
 3. Only where one anchor stands in different surroundings, at the ends of repeated passages
-   and around edits, single windows are named over the full ``length`` and sorted again.
+   and around edits, single windows are named over the full ``length`` and compared again.
 
-Each step looks at every position that is still open; none is sampled or capped.  A stretch
-that repeats within a task's buffer is settled there, so a very common line reaches the sort
-once per buffer and not once per document.
+Each step looks at every position that is still open; none is sampled or capped.  What is known
+of a name, such as its first place, is worked out by aggregates, which tasks prepare, and joined
+back to the places; Spark can split such a join, so a line that every document holds does not end
+up in one task.
 """
 
 from __future__ import annotations
@@ -27,7 +28,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm.arrow import map_columns, slices
@@ -106,18 +107,35 @@ def _stretch_rows(length: int):
     return run
 
 
+def _anchor_rows(length: int):
+    """What a buffer says about each anchor: how often it occurs, and the least and greatest stretch around it."""
+    schema = pa.schema([("core", pa.int64()), ("least", pa.int64()), ("most", pa.int64()), ("n", pa.int64())])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for held in _pieces(batches, length):
+            s = _stretches(held, length)
+            order = np.lexsort((s["whole"], s["core"]))
+            core, whole = s["core"][order], s["whole"][order]
+            heads = np.flatnonzero(np.r_[True, core[1:] != core[:-1]]) if len(core) else np.arange(0)
+            ends = np.r_[heads[1:], len(core)] if len(core) else heads
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in (core[heads], whole[heads], whole[ends - 1], ends - heads)], schema=schema)
+
+    return run
+
+
 def _sorted_stretches(docs: DataFrame, length: int) -> DataFrame:
     """Runs of windows that are repeats (``open`` false) or must be looked at one by one."""
+    anchors = docs.mapInArrow(_anchor_rows(length), "core long, least long, most long, n long").groupBy("core")
+    anchors = anchors.agg(F.min("least").alias("least"), F.max("most").alias("most"), F.sum("n").alias("n")).where("n > 1")
+    shared = stored(anchors.select(F.col("core").alias("shared"), (F.col("least") != F.col("most")).alias("mixed")), "repeats")
     rows = docs.mapInArrow(_stretch_rows(length), "core long, whole long, doc long, start int, n int")
-    place, anchor = F.struct("doc", "start"), Window.partitionBy("core")
-    rows = rows.select(
-        "*",
-        F.min("whole").over(anchor).alias("least"),
-        F.max("whole").over(anchor).alias("most"),
-        F.min(place).over(Window.partitionBy("core", "whole")).alias("head"),
-    )
-    settled = F.col("whole").isNull() | (F.col("head") < place)
-    return rows.where(settled | (F.col("least") != F.col("most"))).select("doc", "start", "n", (~settled).alias("open"))
+    rows = rows.join(shared, F.col("core") == F.col("shared"), "left").where("whole IS NULL OR shared IS NOT NULL")
+    rows = stored(rows.drop("shared"), "repeats")
+    again = rows.where("whole IS NOT NULL").groupBy(F.col("core").alias("at"), F.col("whole").alias("like"))
+    again = again.agg(F.min(F.struct("doc", "start")).alias("head"), F.count("*").alias("times")).where("times > 1")
+    rows = rows.join(again, (F.col("core") == F.col("at")) & (F.col("whole") == F.col("like")), "left")
+    settled = F.col("whole").isNull() | F.coalesce(F.col("head") < F.struct("doc", "start"), F.lit(False))
+    return rows.where(settled | F.col("mixed")).select("doc", "start", "n", (~settled).alias("open"))
 
 
 def _window_names(length: int):
@@ -185,10 +203,11 @@ def remove_repeats(docs: DataFrame, length: int = 100, id_col: str = "doc_id", t
 
 def _single_windows(docs: DataFrame, still_open: DataFrame, length: int) -> DataFrame:
     texts = docs.join(_by_document(still_open), F.coalesce("doc_id", F.lit(NO_ID)) == F.col("doc"))
-    names = map_columns(texts.select("doc", "text", "runs"), _window_names(length), "name long, doc long, start int")
+    names = stored(map_columns(texts.select("doc", "text", "runs"), _window_names(length), "name long, doc long, start int"), "repeats")
     place = F.struct("doc", "start")
-    ranked = names.select("doc", "start", (F.min(place).over(Window.partitionBy("name")) < place).alias("again"))
-    return ranked.where("again").select("doc", "start", F.lit(1).alias("n"))
+    again = names.groupBy(F.col("name").alias("like")).agg(F.min(place).alias("head"), F.count("*").alias("times")).where("times > 1")
+    again = stored(again.drop("times"), "repeats")
+    return names.join(again, F.col("name") == F.col("like")).where(F.col("head") < place).select("doc", "start", F.lit(1).alias("n"))
 
 
 def repeat_digest(docs: DataFrame, length: int = 100) -> DataFrame:

@@ -193,12 +193,13 @@ def drop_near_duplicates(docs: DataFrame, shingle: int = 3, radius: int = 2, id_
     cannot be told apart and all stay.
     """
     found = near_duplicates(docs, shingle, radius, id_col, text_col)
+    # Joined on columns taken from their own tables, whatever the documents' columns are called.
     later = found.where("doc_id <> component_id").select(F.col("doc_id").alias("later_id")).distinct()
-    kept = docs.join(later, docs[id_col] == F.col("later_id"), "left_anti")
+    kept = docs.join(later, docs[id_col] == later["later_id"], "left_anti")
     repeated = found.where("doc_id = component_id").groupBy("doc_id").count().where("count > 1")
     repeated = stored(repeated.select(F.col("doc_id").alias("repeated_id")), "repeated")
     if repeated.isEmpty():
         return kept
-    again = kept.join(repeated, kept[id_col] == F.col("repeated_id"), "left_semi")
-    once = kept.join(repeated, kept[id_col] == F.col("repeated_id"), "left_anti")
+    again = kept.join(repeated, kept[id_col] == repeated["repeated_id"], "left_semi")
+    once = kept.join(repeated, kept[id_col] == repeated["repeated_id"], "left_anti")
     return once.unionByName(again.dropDuplicates([id_col]))
