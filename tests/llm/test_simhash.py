@@ -4,7 +4,7 @@ import numpy as np
 import xxhash
 
 from tillroll.llm.components import connected_components
-from tillroll.llm.simhash import drop_near_duplicates, fingerprint, near_duplicate_report
+from tillroll.llm.simhash import _laid_out, drop_near_duplicates, fingerprint, near_duplicate_report
 
 
 def plain_fingerprint(text):
@@ -68,6 +68,17 @@ def test_full_tiles_are_split_without_losing_links(spark, monkeypatch):
     assert {r.doc_id: r.component_id for r in got} == expected
 
 
+def test_rows_stay_in_proportion_in_full_tiles(spark, monkeypatch):
+    """Random fingerprints with equal bit counts in all quarters, so that a single tile holds them all."""
+    monkeypatch.setattr("tillroll.llm.simhash.BLOCK", 50)
+    rng = random.Random(8)
+    quarter = lambda: sum(1 << i for i in rng.sample(range(16), 8))
+    marks = list({quarter() << 48 | quarter() << 32 | quarter() << 16 | quarter() for _ in range(4000)})
+    signed = np.array(marks, np.uint64).view(np.int64).tolist()
+    laid = [_laid_out(spark.createDataFrame([(m,) for m in signed[:n]], "fingerprint long"), 2).count() for n in (1000, 2000, 3900)]
+    assert laid == [3 * 1000, 3 * 2000, 3 * 3900]
+
+
 def test_long_chains_and_stars_are_one_component(spark):
     chain = [(i, i + 1) for i in range(300)]
     star = [(1000, 1000 + i) for i in range(1, 300)]

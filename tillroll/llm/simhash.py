@@ -9,6 +9,10 @@ more.  The same holds for each quarter of the fingerprint and for the sum over t
 distinct fingerprints are laid out in tiles by their four quarter counts, and each tile meets
 only the few tiles whose counts differ by no more than the radius in total.  Within a pair of
 tiles every fingerprint is compared with every other by exclusive-or and bit count.
+
+A tile that holds too many is split into blocks by parts of the fingerprint, one more than the
+radius: two fingerprints within it agree in a part at least.  Each fingerprint then stands in one
+block for each part, however many blocks there are.
 """
 
 from __future__ import annotations
@@ -70,8 +74,8 @@ def _steps(radius: int) -> list[tuple[int, ...]]:
 
 
 def _laid_out(marks: DataFrame, radius: int) -> DataFrame:
-    """Rows (tile, block, guest, fingerprint).  Each fingerprint lives in one block of its own
-    tile and is a guest wherever it must be compared besides."""
+    """Rows (tile, block, guest, fingerprint).  Each fingerprint lives in its own tile and is a
+    guest in the tiles near it."""
     width = 64 // PARTS
     counts = [F.bit_count(F.shiftrightunsigned("fingerprint", i * width).bitwiseAND((1 << width) - 1)) for i in range(PARTS)]
     # Counts run from 0 to width; the margin keeps the tiles next to the edge apart.
@@ -84,11 +88,11 @@ def _laid_out(marks: DataFrame, radius: int) -> DataFrame:
     steps = F.explode(F.array(*(F.lit(number(d)) for d in _steps(radius))))
     rows = marks.select("fingerprint", "home", steps.alias("step")).withColumn("tile", F.col("home") + F.col("step"))
     rows = rows.join(sizes, "tile")
-    own = F.pmod(F.hash("fingerprint"), F.col("blocks"))
-    first = F.when(F.col("step") == 0, own).otherwise(0)
-    rows = rows.select("tile", "fingerprint", "step", own.alias("own"), F.explode(F.sequence(first, F.col("blocks") - 1)).alias("block"))
-    guest = (F.col("step") != 0) | (F.col("block") != F.col("own"))
-    return rows.select("tile", "block", guest.alias("guest"), "fingerprint")
+    edges = [i * 64 // (radius + 1) for i in range(radius + 2)]
+    parts = [F.shiftrightunsigned(F.shiftleft("fingerprint", 64 - high), 64 - high + low) for low, high in zip(edges, edges[1:])]
+    split = F.array(*(F.pmod(F.hash(part), F.col("blocks")) + i * F.col("blocks") for i, part in enumerate(parts)))
+    block = F.explode(F.when(F.col("blocks") == 1, F.array(F.lit(0))).otherwise(split)).alias("block")
+    return rows.select("tile", block, (F.col("step") != 0).alias("guest"), "fingerprint")
 
 
 def _unite(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
