@@ -70,9 +70,30 @@ def test_exact_copies_report_their_place(spark):
     item = "Où est " + prose(rng, 20)
     rows = [(1, "É " + item.upper().replace("OÙ", "Où") + " end", "a"), (2, None, "b"), (3, prose(rng, 50), None), (1, item, "a"), (4, "", "c")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, item_id string")
-    items = spark.createDataFrame([(9, item), (8, None), (7, "short"), (6, "")], "item_id int, text string")
+    items = spark.createDataFrame([(9, item), (8, None), (7, "short"), (6, ""), (5, " \n")], "item_id int, text string")
     got = sorted(map(tuple, find_leaks(docs, items).collect()))
     assert got == [(1, 9, 0, 0, len(item)), (1, 9, 0, 2, 2 + len(item))]
     assert sorted(r.doc_id for r in drop_leaks(docs, items).collect()) == [2, 3, 4]
     assert find_leaks(docs, items.limit(0)).count() == 0 == find_leaks(docs.limit(0), items).count()
     assert drop_leaks(docs, items.limit(0)).count() == 5
+
+
+def test_short_items_are_found_as_whole_words(spark):
+    texts = ["Is 2+2 = 4?", "so: IS\t2+2 = 4? yes", "is 2+2 = 4?", "this 2+2 = 4?", "is 2+2 = 41", "is 2+2=4?", "é2+2", "2+2é 2+2"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    items = spark.createDataFrame([("a", texts[0]), ("b", "2+2"), ("b2", "2+2"), (None, "x")], "item_id string, text string")
+    got = {(r.doc_id, r.item_id): (r.edits, r.start, r.end) for r in find_leaks(docs, items).collect()}
+    asked = {(0, "a"): (0, 0, 11), (1, "a"): (0, 4, 15), (2, "a"): (0, 0, 11)}
+    sums = {0: 3, 1: 7, 2: 3, 3: 5, 4: 3, 5: 3, 7: 5}
+    assert got == asked | {(doc, item): (0, at, at + 3) for doc, at in sums.items() for item in ("b", "b2")}
+    assert drop_leaks(docs, items.where("item_id = 'a'")).count() == 5
+
+
+def test_items_of_every_length_are_found_word_for_word():
+    """Invented items cut to all lengths around the shortest that allows edits, and a very long text."""
+    rng = random.Random(2)
+    text = prose(rng, 12).replace(" ", "-")
+    items = [(n, text[:n]) for n in range(1, 60)]
+    docs = [f"{prose(rng, 9)} {item} {prose(rng, 9)}" for _, item in items] + [prose(rng, 200_000) + " " + text[:59] + " end"]
+    found = {(doc, item) for doc, item, *_ in LeakFinder(items).find(docs)}
+    assert {(n - 1, n) for n, _ in items} | {(59, 59)} <= found

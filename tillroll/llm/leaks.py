@@ -4,13 +4,15 @@ An item leaks when a document holds a passage within a small edit distance of it
 cut into pieces of ``PIECE`` bytes.  An edit spoils one piece at most, so a copy with few enough
 edits keeps some of them whole, and no further out of line with each other than there are edits.
 Wherever a document has that many pieces of an item in line, the exact edit distance decides.
-No copy within the allowed distance is missed.
+No copy within the allowed distance is missed.  Items too short for that are looked for as they
+are, as whole words.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 
+import ahocorasick
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -20,7 +22,7 @@ from pyspark.sql.types import StructField, StructType
 from tillroll.llm.arrow import keep_rows, map_columns, texts
 from tillroll.llm.names import substring_names
 
-# Every item has more pieces than allowed edits: at least four of eight bytes, and one edit in ten.
+# From this size on an item has more pieces than allowed edits: four of eight bytes, and one edit in ten.
 MIN_ITEM = 32
 PIECE = 8
 MAX_EDIT_SHARE = 0.1
@@ -58,12 +60,26 @@ def edit_match(item: bytes, text: bytes) -> tuple[int, int]:
     return best
 
 
+def _in_word(text: str, at: int) -> bool:
+    """Whether a word goes on across the place before ``at``; every byte from 128 on counts as a letter."""
+    return 0 < at < len(text) and all(c.isalnum() or c >= "\x80" for c in text[at - 1 : at + 1])
+
+
 class LeakFinder:
     """An index of benchmark items that finds them in batches of documents."""
 
     def __init__(self, items: list[tuple[object, str]]) -> None:
-        self.ids = [i for i, _ in items]
-        self.data = [t.encode().translate(_PLAIN) for _, t in items]
+        plain = [(i, t.encode().translate(_PLAIN)) for i, t in items]
+        self.short = ahocorasick.Automaton()
+        for i, data in plain:
+            if len(data) < MIN_ITEM:
+                word = data.decode("latin-1")
+                self.short.add_word(word, (len(word), [*self.short.get(word, (0, []))[1], i]))
+        self.short.make_automaton()
+        self.ids = [i for i, data in plain if len(data) >= MIN_ITEM]
+        self.data = [data for _, data in plain if len(data) >= MIN_ITEM]
+        if not self.data:
+            return
         sizes = np.array([len(d) for d in self.data])
         self.longest = int(sizes.max())
         self.allowed = np.array([int(n * MAX_EDIT_SHARE) for n in sizes.tolist()])
@@ -79,6 +95,10 @@ class LeakFinder:
     def find(self, batch: list[str]) -> Iterator[tuple[int, object, int, int, int]]:
         """(place in the batch, item id, edits, start, end) of the closest copy of each item in each text."""
         parts = [t.encode().translate(_PLAIN) for t in batch]
+        if len(self.short):
+            yield from self._find_short(parts)
+        if not self.data:
+            return
         data = np.frombuffer(b"\0".join([*parts, b""]), np.uint8)
         ends = np.cumsum([len(p) + 1 for p in parts]) - 1
         names = substring_names(data, PIECE)
@@ -96,6 +116,18 @@ class LeakFinder:
                     edits, a, b = match
                     yield doc, self.ids[item], edits, len(parts[doc][:a].decode(errors="ignore")), len(parts[doc][:b].decode(errors="ignore"))
 
+    def _find_short(self, parts: list[bytes]) -> Iterator[tuple[int, object, int, int, int]]:
+        """The first exact copy of each short item in each text that doesn't begin or end inside a word."""
+        for doc, part in enumerate(parts):
+            text, seen = part.decode("latin-1"), set()
+            for last, (length, items) in self.short.iter(text):
+                start = last + 1 - length
+                if text[start : last + 1] not in seen and not _in_word(text, start) and not _in_word(text, last + 1):
+                    seen.add(text[start : last + 1])
+                    a = len(part[:start].decode(errors="ignore"))
+                    for item in items:
+                        yield doc, item, 0, a, a + len(part[start : last + 1].decode(errors="ignore"))
+
     def _in_line(self, hits: np.ndarray, known: np.ndarray, docs: np.ndarray, size: int) -> dict[tuple[int, int], list[tuple[int, int]]]:
         """For each text and item, the spans of the data with enough of the item's pieces in line.
 
@@ -148,7 +180,7 @@ def leak_finders(items: DataFrame, id_col: str = "item_id", text_col: str = "tex
     """Indexes over all items, each of bounded size."""
     block, size = [], 0
     for item, text in items.select(id_col, text_col).toLocalIterator():
-        if text is not None and len(text.encode()) >= MIN_ITEM:
+        if text and not text.isspace():
             block.append((item, text))
             size += len(text)
             if size >= PASS_BYTES:
@@ -162,8 +194,9 @@ def find_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
     """(doc_id, item_id, edits, start, end) for each document that holds an item.
 
     Positions count code points.  The item's closest copy found is given, once per row of
-    ``docs`` and ``items``, so repeated rows repeat.  Missing texts hold nothing, and items of
-    fewer than ``MIN_ITEM`` bytes are too short to tell a leak from chance: they match nothing.
+    ``docs`` and ``items``, so repeated rows repeat.  Items of fewer than ``MIN_ITEM`` bytes are
+    found as whole words and without edits only.  Missing and blank texts hold nothing and are
+    found nowhere.  An empty table on either side gives no rows.
     Columns other than ids and texts are not read.
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text")
