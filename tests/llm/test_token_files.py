@@ -31,11 +31,10 @@ def test_wavelet_matrix_answers_like_a_list(length, width):
 
 def test_word_by_word_equals_whole_text():
     rng = random.Random(4)
-    odd = ["", " ", "  ", "a  b", "a \n b\n  c ", "　 x\xa0 y", "\x1c z", "it's  I'LL", "<|endoftext|> x", "é漢 😀 ", "\0 a", " \0 a", "a \0 b"]
+    odd = ["", " ", "  ", "a  b", "a \n b\n  c ", "　 x\xa0 y", "\x1c z", "it's  I'LL", "<|endoftext|> x", "see <|endoftext|> here", "a<|endoftext|>", "é漢 😀 ", "\0 a", " \0 a", "a \0 b"]
     chars = "ab'sé1.,漢<|>\0" + " \n\t\xa0 \x1c\x85" + "  "
     batch = odd + ["".join(rng.choice(chars) for _ in range(rng.randint(1, 60))) for _ in range(5000)]
     library = Tokenizer.from_file(PATH)
-    library.encode_special_tokens = True
     with open(PATH, encoding="utf-8") as file:
         own = WordTokenizer(file.read())
     expected = [e.ids for e in library.encode_batch(batch, add_special_tokens=False)]

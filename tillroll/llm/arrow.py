@@ -12,10 +12,10 @@ from pyspark.sql.types import StructType
 ROWS = 512
 
 
-def slices(batches: Iterable[pa.RecordBatch], max_bytes: int = 4 << 20) -> Iterator[pa.RecordBatch]:
-    """The same rows in pieces of at most ``ROWS`` rows and, but for single rows, ``max_bytes``."""
+def slices(batches: Iterable[pa.RecordBatch], max_bytes: int = 4 << 20, max_rows: int = ROWS) -> Iterator[pa.RecordBatch]:
+    """The same rows in pieces of at most ``max_rows`` rows and, but for single rows, ``max_bytes``."""
     for batch in batches:
-        todo = [(at, min(ROWS, batch.num_rows - at)) for at in range(0, batch.num_rows, ROWS)][::-1]
+        todo = [(at, min(max_rows, batch.num_rows - at)) for at in range(0, batch.num_rows, max_rows)][::-1]
         while todo:
             at, rows = todo.pop()
             piece = batch.slice(at, rows)

@@ -11,12 +11,14 @@ from __future__ import annotations
 
 import re
 import zlib
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import filterfalse, islice
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -32,6 +34,8 @@ SEGMENT = 1 << 20
 # A worker's memory of words; past it, the newer half goes.
 KNOWN_WORDS = 700_000
 WORDS_AT_ONCE = 1000
+# Text encoded together, in bytes: the more, the fewer words are looked up twice.
+BATCH = 8 << 20
 
 SCHEMA = (
     "shard int, segment int, tokens_before long, n_tokens long, width int,"
@@ -42,6 +46,12 @@ SCHEMA = (
 _SPACES = [chr(c) for c in range(0x3001) if chr(c).isspace()]
 _AFTER_SPACE = [c + " " for c in _SPACES]
 _CUT = re.compile(r"(?<!\s) ")
+_STOPS = ".,;:!?"
+_LATIN_END = "\u0250"
+# Byte-level vocabularies write a byte as a visible character: itself, or one from U+0100 on.
+_VISIBLE = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+SPACE = "\u0120"
+_BYTE_SIGNS = {b: 0x100 + i for i, b in enumerate(b for b in range(256) if b not in _VISIBLE)}
 
 
 class WordTokenizer:
@@ -49,30 +59,54 @@ class WordTokenizer:
 
     The tokenizer's split pattern lets no token run from a visible character into white space,
     so a text can be cut before every space that follows one, and each part be encoded once.
+    Texts that hold the string of an added token, such as an end mark, are encoded whole.
     """
 
     def __init__(self, definition: str) -> None:
         self.library = Tokenizer.from_str(definition)
-        self.library.encode_special_tokens = True
         self.size = self.library.get_vocab_size()
-        self.type = np.uint16 if self.size <= 1 << 16 else np.uint32
+        self.type, self.code = (np.uint16, "H") if self.size <= 1 << 16 else (np.uint32, "I")
+        self.added = [t.content for t in self.library.get_added_tokens_decoder().values()]
         # In a byte-level vocabulary each character of a token stands for one byte.
         self.lengths = np.zeros(self.size, np.int64)
         for token, i in self.library.get_vocab().items():
             self.lengths[i] = len(token)
         self.known: dict[str, bytes] = {}
+        self.stops: dict[str, bytes] = {}
+
+    def _whole(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(e.ids, self.type) for e in self.library.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _token_ids(self, piece: str, before: str = "") -> bytes:
+        """The ids of a piece that the split pattern doesn't divide, and of ``before`` in the vocabulary's own signs."""
+        piece = before + (piece if piece.isascii() else piece.encode().decode("latin-1").translate(_BYTE_SIGNS))
+        return array(self.code, [t.id for t in self.library.model.tokenize(piece)]).tobytes()
+
+    def _stops(self, stops: str) -> bytes:
+        if stops not in self.stops:
+            self.stops[stops] = self._token_ids(stops)
+        return self.stops[stops]
 
     def _learn(self, words: list[str]) -> None:
-        """Encode new words, most of them in long runs that are cut by the tokens' lengths."""
-        alone = [w for w in words if w.startswith("\0 ") or not w or w[-1].isspace()]
-        whole = [w[2:] if w.startswith("\0 ") else " " + w for w in alone]
-        for word, found in zip(alone, self.library.encode_batch_fast(whole, add_special_tokens=False), strict=True):
-            self.known[word] = np.array(found.ids, self.type).tobytes()
-        rest = list(filterfalse(set(alone).__contains__, words))
+        """Encode new words: a word of Latin letters by itself, most others in long runs that are cut by the tokens' lengths."""
+        rest = []
+        for word in words:
+            letters = word.rstrip(_STOPS)
+            if letters.isalpha() and max(letters) < _LATIN_END:
+                # No split pattern divides such a word, nor joins it to the stops after it.
+                ids = self.known.get(letters) or self._token_ids(letters, before=SPACE)
+                self.known[letters] = ids
+                if letters != word:
+                    self.known[word] = ids + self._stops(word[len(letters) :])
+            else:
+                rest.append(word)
+        alone = [w for w in rest if w.startswith("\0 ") or not w or w[-1].isspace()]
+        for word, found in zip(alone, self._whole([w[2:] if w.startswith("\0 ") else " " + w for w in alone]), strict=True):
+            self.known[word] = found.tobytes()
+        rest = list(filterfalse(set(alone).__contains__, rest))
         for at in range(0, len(rest), WORDS_AT_ONCE):
             some = rest[at : at + WORDS_AT_ONCE]
-            run = "".join([" " + w for w in some])
-            ids = np.array(self.library.encode_batch_fast([run], add_special_tokens=False)[0].ids, self.type)
+            ids = self._whole(["".join([" " + w for w in some])])[0]
             ends = np.cumsum([len(w.encode()) + 1 for w in some])
             cuts = (np.searchsorted(np.cumsum(self.lengths[ids]), ends) + 1) * ids.itemsize
             flat, start = ids.tobytes(), 0
@@ -80,20 +114,39 @@ class WordTokenizer:
                 self.known[word] = flat[start:end]
                 start = end
 
-    def encode(self, batch: list[str]) -> list[np.ndarray]:
-        """The ids of each text.  Strings of special tokens are ordinary text."""
-        split = []
-        for text in batch:
-            parts = _CUT.split(text) if any(c in text for c in _AFTER_SPACE) else text.split(" ")
-            # The first part has no space before it: it is kept under a key of its own.
-            parts[0] = "\0 " + parts[0]
-            split.append(parts)
-        words = set().union(*split)
+    def _recall(self, words: list[str]) -> list[bytes]:
+        """The ids of different words, new ones learned."""
         if len(self.known) + len(words) > KNOWN_WORDS:
             # Common words are met early: the older half stays.
             self.known = dict(islice(self.known.items(), KNOWN_WORDS // 2))
         self._learn(list(filterfalse(self.known.__contains__, words)))
-        return [np.frombuffer(b"".join(map(self.known.__getitem__, parts)), self.type) for parts in split]
+        return list(map(self.known.__getitem__, words))
+
+    def _joined(self, parts: pa.ListArray) -> list[bytes]:
+        """The ids of each list of words.  Each different word is looked up once."""
+        words = parts.flatten().dictionary_encode()
+        ids = self._recall(words.dictionary.to_numpy(zero_copy_only=False).tolist()).__getitem__
+        index, ends = words.indices.to_numpy().tolist(), np.cumsum(parts.value_lengths().fill_null(0).to_numpy()).tolist()
+        return [b"".join(map(ids, index[a:b])) for a, b in zip([0, *ends], ends)]
+
+    def encode(self, batch: list[str]) -> list[np.ndarray]:
+        """The ids of each text, as the library gives them."""
+        out: list = [None] * len(batch)
+        whole = [i for i, text in enumerate(batch) if any(t in text for t in self.added)]
+        for i, ids in zip(whole, self._whole([batch[i] for i in whole]), strict=True):
+            out[i] = ids
+        odd = [i for i, text in enumerate(batch) if out[i] is None and any(c in text for c in _AFTER_SPACE)]
+        cut = {i: _CUT.split(batch[i]) for i in odd}
+        even = [i for i in range(len(batch)) if out[i] is None and i not in cut]
+        tails = [batch[i].partition(" ")[1:] for i in even]
+        split = pc.split_pattern(pa.array([tail if space else None for space, tail in tails], pa.string()), " ")
+        # The first part of a text has no space before it: it is kept under a key of its own.
+        heads = ["\0 " + (cut[i][0] if i in cut else batch[i].partition(" ")[0]) for i in odd + even]
+        firsts = dict(zip(known := list(dict.fromkeys(heads)), self._recall(known), strict=True))
+        rest = self._joined(pa.array([cut[i][1:] for i in odd], pa.list_(pa.string()))) + self._joined(split)
+        for i, head, ids in zip(odd + even, heads, rest, strict=True):
+            out[i] = np.frombuffer(firsts[head] + ids, self.type)
+        return out
 
 
 @lru_cache(maxsize=2)
@@ -120,7 +173,7 @@ def _segments(definition, end_id: int):
             values = (shard, segment, before, size, width, docs, ends, planes, counts)
             return pa.RecordBatch.from_arrays([pa.array([v], f.type) for v, f in zip(values, arrow, strict=True)], schema=arrow)
 
-        for piece in slices(batches):
+        for piece in slices(batches, max_bytes=BATCH, max_rows=BATCH):
             for doc, ids in zip(piece.column("doc_id").to_pylist(), tokenizer.encode(texts(piece, "text")), strict=True):
                 held += [ids, end]
                 size += len(ids) + 1
@@ -156,7 +209,7 @@ def document_tokens(segments: DataFrame) -> DataFrame:
     ``start`` counts the tokens of all documents before; the checksum is over the ids as 32-bit
     little-endian integers.
     """
-    # One row for each file.
+    # One row for each file, small enough for every task.
     shards = segments.groupBy("shard").agg(F.sum("n_tokens").alias("total"))
     shards = shards.select("shard", (F.sum("total").over(Window.orderBy("shard")) - F.col("total")).alias("shard_start"))
 
@@ -173,7 +226,7 @@ def document_tokens(segments: DataFrame) -> DataFrame:
                 start = end
         return out
 
-    return map_columns(segments.join(shards, "shard"), run, "doc_id long, start long, n_tokens long, ids_crc32 long")
+    return map_columns(segments.join(F.broadcast(shards), "shard"), run, "doc_id long, start long, n_tokens long, ids_crc32 long")
 
 
 def open_segment(spark: SparkSession, path: str, shard: int, segment: int) -> WaveletMatrix:
