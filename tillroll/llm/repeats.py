@@ -28,7 +28,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm.arrow import map_columns, slices
@@ -107,6 +107,12 @@ def _stretch_rows(length: int):
     return run
 
 
+def _place() -> Column:
+    """A place in the corpus as one number, by document and offset.  Spark finds the least number
+    of a group by hashing; for pairs it would sort."""
+    return F.col("doc").cast("decimal(20,0)") * F.lit(1 << 31).cast("decimal(10,0)") + F.col("start").cast("decimal(10,0)")
+
+
 def _anchor_rows(length: int):
     """What a buffer says about each anchor: how often it occurs, and the least and greatest stretch around it."""
     schema = pa.schema([("core", pa.int64()), ("least", pa.int64()), ("most", pa.int64()), ("n", pa.int64())])
@@ -132,9 +138,9 @@ def _sorted_stretches(docs: DataFrame, length: int) -> DataFrame:
     rows = rows.join(shared, F.col("core") == F.col("shared"), "left").where("whole IS NULL OR shared IS NOT NULL")
     rows = stored(rows.drop("shared"), "repeats")
     again = rows.where("whole IS NOT NULL").groupBy(F.col("core").alias("at"), F.col("whole").alias("like"))
-    again = again.agg(F.min(F.struct("doc", "start")).alias("head"), F.count("*").alias("times")).where("times > 1")
+    again = again.agg(F.min(_place()).alias("head"), F.count("*").alias("times")).where("times > 1")
     rows = rows.join(again, (F.col("core") == F.col("at")) & (F.col("whole") == F.col("like")), "left")
-    settled = F.col("whole").isNull() | F.coalesce(F.col("head") < F.struct("doc", "start"), F.lit(False))
+    settled = F.col("whole").isNull() | F.coalesce(F.col("head") < _place(), F.lit(False))
     return rows.where(settled | F.col("mixed")).select("doc", "start", "n", (~settled).alias("open"))
 
 
@@ -204,10 +210,9 @@ def remove_repeats(docs: DataFrame, length: int = 100, id_col: str = "doc_id", t
 def _single_windows(docs: DataFrame, still_open: DataFrame, length: int) -> DataFrame:
     texts = docs.join(_by_document(still_open), F.coalesce("doc_id", F.lit(NO_ID)) == F.col("doc"))
     names = stored(map_columns(texts.select("doc", "text", "runs"), _window_names(length), "name long, doc long, start int"), "repeats")
-    place = F.struct("doc", "start")
-    again = names.groupBy(F.col("name").alias("like")).agg(F.min(place).alias("head"), F.count("*").alias("times")).where("times > 1")
+    again = names.groupBy(F.col("name").alias("like")).agg(F.min(_place()).alias("head"), F.count("*").alias("times")).where("times > 1")
     again = stored(again.drop("times"), "repeats")
-    return names.join(again, F.col("name") == F.col("like")).where(F.col("head") < place).select("doc", "start", F.lit(1).alias("n"))
+    return names.join(again, F.col("name") == F.col("like")).where(F.col("head") < _place()).select("doc", "start", F.lit(1).alias("n"))
 
 
 def repeat_digest(docs: DataFrame, length: int = 100) -> DataFrame:
