@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from tests.fixtures import rows_of
 from tillroll.operators import latest_per_key
 from tillroll.plans import jobs, ledger, loyalty, sales
-from tillroll.sources import ingest, read_table
+from tillroll.sources import batches, ingest, read_table
 from tillroll.sources.batches import compact, read_batches, read_current, write_batch
-from tillroll.sources.tables import latest_version, output_root, publish, read_latest, write_version
+from tillroll.sources.tables import is_committed, latest_version, output_root, publish, read_latest, write_version
 
 
 @pytest.fixture(scope="module")
@@ -177,3 +177,17 @@ def test_newest_version_does_not_depend_on_clocks(spark, scratch):
 def test_data_sets_that_differ_in_punctuation_stay_apart(spark):
     assert output_root(spark, "/data/shop-1") != output_root(spark, "/data/shop_1")
     assert output_root(spark, "/data/shop-1/") == output_root(spark, "/data/shop-1")
+
+
+def test_folded_batches_are_not_looked_at_again(spark, scratch, monkeypatch):
+    """However many batches went before, a read checks the folded folder and the few after it."""
+    monkeypatch.setattr(batches, "COMPACT_EVERY", 4)
+    checked = []
+    monkeypatch.setattr(batches, "is_committed", lambda spark, table, name: checked.append(name) or is_committed(spark, table, name))
+    for n in range(10):
+        write_batch(spark.range(n, n + 2).withColumn("seen", F.lit(n)), scratch, n, ["id"])
+    checked.clear()
+    assert {(r.id, r.seen) for r in read_current(spark, scratch, ["id"]).collect()} == {(i, min(i, 9)) for i in range(11)}
+    assert len(checked) == 3
+    # A batch that runs again sees what came before it, not what was folded since.
+    assert read_batches(spark, scratch, 6).agg(F.max("_batch")).first()[0] == 6

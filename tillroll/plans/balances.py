@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions import month_start, signed_amount, utc_date
-from tillroll.functions.columns import CREDIT_TYPES, DEBIT_TYPES
+from tillroll.functions.columns import CREDIT_TYPES, DEBIT_TYPES, credit_amount, debit_amount
 from tillroll.operators import month_sequence, spread_months
 
 # Days after a month's end on which its books are still open.
@@ -59,6 +59,21 @@ def _first_open_month(at: Column, close_days: int) -> Column:
     return month_start(F.date_sub(utc_date(at), close_days))
 
 
+def _versions(transactions: DataFrame, *amounts: Column) -> DataFrame:
+    """Each dated version of a transaction once, with when it was loaded, replaced and first known."""
+    by_load = Window.partitionBy("txn_id").orderBy("loaded_at")
+    versions = transactions.select(
+        "customer_id",
+        "txn_date",
+        "loaded_at",
+        *amounts,
+        F.lead("loaded_at").over(by_load).alias("next_load"),
+        F.min("loaded_at").over(Window.partitionBy("txn_id")).alias("first_load"),
+    )
+    # Of identical copies the last one stays.
+    return versions.where("txn_date IS NOT NULL AND NOT (next_load <=> loaded_at)")
+
+
 def balance_restatements(
     transactions: DataFrame,
     close_days: int = CLOSE_DAYS,
@@ -75,17 +90,7 @@ def balance_restatements(
     loaded, if later) to the last one closed before the next version.  So each adds an amount in
     one month and takes it back in another, and running sums over those months give the balances.
     """
-    by_load = Window.partitionBy("txn_id").orderBy("loaded_at")
-    versions = transactions.select(
-        "customer_id",
-        "txn_date",
-        "loaded_at",
-        signed_amount(credit_types, debit_types).alias("amount"),
-        F.lead("loaded_at").over(by_load).alias("next_load"),
-        F.min("loaded_at").over(Window.partitionBy("txn_id")).alias("first_load"),
-    )
-    # Of identical copies the last one stays.
-    versions = versions.where("txn_date IS NOT NULL AND NOT (next_load <=> loaded_at)")
+    versions = _versions(transactions, signed_amount(credit_types, debit_types).alias("amount"))
     opened = lambda load: _first_open_month(F.col(load), close_days)
     month, nothing = month_start("txn_date"), F.lit(0).cast("bigint")
     amount, current = F.coalesce("amount", nothing), F.col("next_load").isNull()
@@ -124,3 +129,51 @@ def balance_restatements(
         (F.col("now") - F.col("reported") - F.col("late")).alias("corrected_amount"),
         F.col("now").alias("current_balance"),
     )
+
+
+def account_statements(
+    transactions: DataFrame,
+    close_days: int = CLOSE_DAYS,
+    credit_types: Sequence[str] = CREDIT_TYPES,
+    debit_types: Sequence[str] = DEBIT_TYPES,
+) -> DataFrame:
+    """Every account's statement for each month of its range, as it was when the month's books closed.
+
+    ``deposits`` and ``expenses`` are those of the month itself.  What was loaded or corrected
+    after a month's close is an adjustment on the next statement, so that opening_balance +
+    deposits - expenses + adjustments = closing_balance, and no statement ever changes.  Months
+    close as in ``balance_restatements``; what arrives after the last one's close is on no statement.
+    """
+    nothing = F.lit(0).cast("bigint")
+    deposit, expense = (F.coalesce(c, nothing) for c in (credit_amount(credit_types), debit_amount(debit_types)))
+    versions = _versions(transactions, deposit.alias("deposit"), expense.alias("expense"))
+    month = month_start("txn_date")
+    known = F.greatest(month, _first_open_month(F.col("loaded_at"), close_days))
+    replaced = F.greatest(month, _first_open_month(F.col("next_load"), close_days))
+    amount, in_time = F.col("deposit") - F.col("expense"), (known == month) & (F.col("next_load").isNull() | (replaced > month))
+
+    def line(at: Column, moved: Column, counted: Column) -> Column:
+        own = [F.when(counted, F.col(c)).otherwise(nothing).alias(f"{c}s") for c in ("deposit", "expense")]
+        return F.struct(at.alias("month_start"), moved.alias("moved"), *own)
+
+    never = F.lit(False)
+    lines = F.array(line(month, nothing, in_time), line(known, amount, never), F.when(F.col("next_load").isNotNull(), line(replaced, -amount, never)))
+    monthly = (
+        versions.select("customer_id", month.alias("active"), F.inline(F.array_compact(lines)))
+        .groupBy("customer_id", "month_start")
+        .agg(F.max("active").alias("active"), *[F.sum(c).alias(c) for c in ("moved", "deposits", "expenses")])
+    )
+    account = Window.partitionBy("customer_id")
+    upto = account.orderBy("month_start").rowsBetween(Window.unboundedPreceding, 0)
+    sums = monthly.withColumns({"last_active": F.max("active").over(account), "closing_balance": F.sum("moved").over(upto)})
+    months = spread_months(sums.where("month_start <= last_active"), ["customer_id"], "month_start")
+    own = lambda c: F.when(F.col("_pos") == 0, F.col(c)).otherwise(nothing)
+    return months.select(
+        "customer_id",
+        "month_start",
+        (F.col("closing_balance") - own("moved")).alias("opening_balance"),
+        own("deposits").alias("deposits"),
+        own("expenses").alias("expenses"),
+        (own("moved") - own("deposits") + own("expenses")).alias("adjustments"),
+        "closing_balance",
+    )

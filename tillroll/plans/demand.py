@@ -13,18 +13,22 @@ HORIZON = 28
 WEEKS = 12
 
 
+def visits(purchases: DataFrame, menu: DataFrame) -> DataFrame:
+    """(customer_id, order_date, items): the distinct item names that a customer bought on a day, in order."""
+    names = menu.where("product_name IS NOT NULL").select("product_id", "product_name").distinct()
+    bought = purchases.where("customer_id IS NOT NULL AND order_date IS NOT NULL")
+    bought = bought.select("customer_id", "order_date", "product_id").distinct().join(names, "product_id")
+    return bought.groupBy("customer_id", "order_date").agg(F.sort_array(F.collect_set("product_name")).alias("items"))
+
+
 def items_bought_together(purchases: DataFrame, menu: DataFrame) -> DataFrame:
     """Pairs of item names bought by one customer on one day, with their lift over chance.
 
     Visits with the same set of items are counted first.  Pairs are made once for each such
     set, which is no larger than the menu.
     """
-    names = menu.where("product_name IS NOT NULL").select("product_id", "product_name").distinct()
-    bought = purchases.where("customer_id IS NOT NULL AND order_date IS NOT NULL")
-    bought = bought.select("customer_id", "order_date", "product_id").distinct().join(names, "product_id")
-    visits = bought.groupBy("customer_id", "order_date").agg(F.sort_array(F.collect_set("product_name")).alias("items"))
     # Spark adds this filter to one of the two uses below; in both, they share one scan and shuffle.
-    sets = visits.where(F.size("items") > 0).groupBy("items").agg(F.count(F.lit(1)).alias("baskets"))
+    sets = visits(purchases, menu).where(F.size("items") > 0).groupBy("items").agg(F.count(F.lit(1)).alias("baskets"))
     # An item paired with itself stands for the item alone.
     firsts = sets.select("items", "baskets", F.posexplode("items").alias("at", "item_a"))
     pairs = firsts.select("baskets", "item_a", F.explode(F.expr("slice(items, at + 1, size(items))")).alias("item_b"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.plans import approx, expiry, ledger, loyalty, pricing, sales
+from tillroll.plans import approx, balances, expiry, ledger, loyalty, pricing, sales
 from tillroll.sources.tables import publish
 
 # Analyses of purchases and the menu alone.
@@ -62,6 +62,11 @@ def closing_balance_job(spark: SparkSession, transactions: DataFrame, out_root:
     return publish(spark, ledger.monthly_closing_balance(transactions), f"{out_root}/monthly_closing_balance")
 
 
+def account_statements_job(spark: SparkSession, transactions: DataFrame, out_root: str) -> DataFrame:
+    """Publish every account's monthly statements and return the published rows."""
+    return publish(spark, balances.account_statements(transactions), f"{out_root}/account_statements")
+
+
 def priced_purchases_job(spark: SparkSession, purchases: DataFrame, menu: DataFrame, out_root: str) -> DataFrame:
     """Publish every purchase with the name and price in force on its day and return the published rows."""
     return publish(spark, pricing.priced_purchases(purchases, menu), f"{out_root}/priced_purchases")

@@ -15,12 +15,30 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.plans import approx, balances, demand, history, identity, jobs, ledger, loyalty, nodes, propensity, quality, sales, segments, shifts, survival
+from tillroll.plans import (
+    approx,
+    balances,
+    demand,
+    history,
+    identity,
+    jobs,
+    ledger,
+    loyalty,
+    nodes,
+    propensity,
+    quality,
+    sales,
+    segments,
+    sequences,
+    shifts,
+    survival,
+    unusual,
+)
 from tillroll.sources import dataset_row_counts as _dataset_row_counts
 from tillroll.sources import ingest, read_table
 from tillroll.sources.batches import read_current
 from tillroll.sources.tables import output_root
-from tillroll.streaming import dormancy
+from tillroll.streaming import dormancy, redemptions
 from tillroll.streaming import ledger as ledger_streams
 from tillroll.streaming import purchases as purchase_streams
 from tillroll.streaming.feeds import run_to_end, table_stream
@@ -374,6 +392,11 @@ def items_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
     return demand.items_bought_together(*_sales(spark, data_dir))
 
 
+def visit_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What customers buy first, next and after that within a month, and how many do."""
+    return sequences.visit_sequences(*_sales(spark, data_dir))
+
+
 def item_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Units expected per menu product and day over four weeks, beside the units sold."""
     return demand.item_demand_forecast(*_sales(spark, data_dir))
@@ -468,6 +491,11 @@ def closing_balance_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.closing_balance_job(spark, _ledger(spark, data_dir), f"{output_root(spark, data_dir)}/closing_balance")
 
 
+def account_statements_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish every account's monthly statements as issued, later changes as adjustments on the next one."""
+    return jobs.account_statements_job(spark, _ledger(spark, data_dir), f"{output_root(spark, data_dir)}/account_statements")
+
+
 def priced_purchases_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish every purchase with the item name and price in force on its day, NULL when not listed then."""
     return jobs.priced_purchases_job(spark, *_sales(spark, data_dir), f"{output_root(spark, data_dir)}/priced_purchases")
@@ -496,6 +524,11 @@ def balance_shift_days(spark: SparkSession, data_dir: str) -> DataFrame:
     return shifts.balance_shift_days(_ledger(spark, data_dir))
 
 
+def unusual_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payments of more than ten times what the account usually spends."""
+    return unusual.unusual_transactions(_ledger(spark, data_dir))
+
+
 def membership_survival(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of shoppers who have not joined the loyalty programme, by days since their first purchase."""
     purchases, _, members = _loyalty(spark, data_dir)
@@ -578,3 +611,11 @@ def stream_dormant_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     out = _stream_dir(spark, data_dir)
     run_to_end(*dormancy.start_dormant_accounts(table_stream(spark, data_dir, "customer_transactions"), out))
     return dormancy.read_dormant_accounts(spark, out)
+
+
+def stream_redemption_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Redemptions by shoppers without a purchase in the 30 days before; late redemptions go to a side table."""
+    out = _stream_dir(spark, data_dir)
+    feeds = (table_stream(spark, data_dir, name) for name in ("purchases", "point_redemptions"))
+    run_to_end(*redemptions.start_redemption_check(spark, *feeds, out))
+    return redemptions.read_redemption_alerts(spark, out)

@@ -42,26 +42,24 @@ def write_version(df: DataFrame, table_dir: str) -> str:
     return path
 
 
-def committed_folders(spark: SparkSession, table_dir: str) -> list[str]:
-    """Names of the folders below ``table_dir`` whose write has finished."""
+def folder_names(spark: SparkSession, table_dir: str) -> list[str]:
+    """Names of the folders below ``table_dir``, finished or not, from one listing."""
     fs, root = _fs(spark, table_dir)
-    if not fs.exists(root):
-        return []
-    names = []
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        if status.isDirectory() and not name.startswith(("_", ".")):
-            if fs.exists(spark._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-                names.append(name)
-    return sorted(names)
+    found = [s.getPath().getName() for s in fs.listStatus(root) if s.isDirectory()] if fs.exists(root) else []
+    return sorted(name for name in found if not name.startswith(("_", ".")))
+
+
+def is_committed(spark: SparkSession, table_dir: str, name: str) -> bool:
+    """Whether the write of folder ``name`` has finished."""
+    fs, marker = _fs(spark, f"{table_dir}/{name}/_SUCCESS")
+    return fs.exists(marker)
 
 
 def latest_version(spark: SparkSession, table_dir: str) -> str | None:
     """The newest committed version folder of a table, or None when it has none."""
-    names = committed_folders(spark, table_dir)
-    if not names:
-        return None
-    return f"{table_dir.rstrip('/')}/{max(names, key=lambda n: (_version_number(n), n))}"
+    newest_first = sorted(folder_names(spark, table_dir), key=lambda n: (_version_number(n), n), reverse=True)
+    name = next((n for n in newest_first if is_committed(spark, table_dir, n)), None)
+    return name and f"{table_dir.rstrip('/')}/{name}"
 
 
 def read_latest(spark: SparkSession, table_dir: str, schema: str | None = None) -> DataFrame | None:

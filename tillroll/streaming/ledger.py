@@ -40,11 +40,11 @@ def start_monthly_closing_balance(
     daily_dir = f"{out_dir}/ledger_daily_totals"
 
     def apply(changed: DataFrame, batch_id: int) -> None:
-        write_batch(changed, daily_dir, batch_id)
+        write_batch(changed, daily_dir, batch_id, ["customer_id", "txn_date"])
         touched = read_batches(spark, daily_dir, batch_id).where(F.col("_batch") == batch_id).select("customer_id").distinct()
         days = read_current(spark, daily_dir, ["customer_id", "txn_date"], upto=batch_id)
         fresh = ledger.closing_balance_from_daily(days.join(touched, "customer_id", "left_semi"))
-        write_batch(fresh, f"{out_dir}/monthly_closing_balance", batch_id)
+        write_batch(fresh, f"{out_dir}/monthly_closing_balance", batch_id, ["customer_id", "month_start"])
 
     writer = daily.writeStream.outputMode("update").foreachBatch(apply)
     return [start(writer, f"{out_dir}/_checkpoints/monthly_closing_balance", until_caught_up)]
@@ -62,7 +62,7 @@ def start_upsert(
     """Add each batch's latest row per key; ``read_current`` by ``version_col`` gives the merged table."""
 
     def add(batch: DataFrame, batch_id: int) -> None:
-        write_batch(latest_per_key(batch, key, version_col), table_dir, batch_id)
+        write_batch(latest_per_key(batch, key, version_col), table_dir, batch_id, key, version_col)
 
     return [start(stream.writeStream.foreachBatch(add), checkpoint, until_caught_up)]
 
@@ -97,7 +97,7 @@ def start_overdraft_alerts(
         balances = steps.groupBy("customer_id").agg(
             F.max("loaded_at").alias("loaded_at"), (F.sum("step") + F.max("brought")).alias("balance")
         )
-        write_batch(balances, balance_dir, batch_id)
+        write_batch(balances, balance_dir, batch_id, ["customer_id"])
         changed.unpersist()
 
     writer = versions.writeStream.outputMode("update").foreachBatch(apply)

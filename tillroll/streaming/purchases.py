@@ -35,7 +35,7 @@ def start_result(result: DataFrame, out_dir: str, name: str, until_caught_up: bo
     """Keep the result table ``name`` current with the groups that each batch changes."""
 
     def write(changed: DataFrame, batch_id: int) -> None:
-        write_batch(changed, f"{out_dir}/{name}", batch_id)
+        write_batch(changed, f"{out_dir}/{name}", batch_id, RESULT_KEYS[name])
 
     return start(result.writeStream.outputMode("update").foreachBatch(write), f"{out_dir}/_checkpoints/{name}", until_caught_up)
 
