@@ -3,6 +3,7 @@
 import datetime as dt
 import math
 import os
+import re
 from collections import defaultdict
 
 import pytest
@@ -88,3 +89,10 @@ def test_code_links(spark):
     got = sorted(map(tuple, shopper_code_links(purchases, members, redemptions).collect()))
     spelling = [("  ", "", "spelling"), ("c 10", "C10", "spelling"), ("m70", "M70", "spelling")]
     assert got == sorted([*spelling, ("C11", "C10", "digit"), ("D2", "D1", "digit"), ("d2 ", "D1", "digit")])
+
+
+def test_shift_days_sort_an_accounts_days_once(spark):
+    """Each further sort would hold all rows of a task again."""
+    table = spark.createDataFrame([(1, dt.date(2024, 3, 1), "deposit", 5)], "customer_id long, txn_date date, txn_type string, txn_amount long")
+    plan = balance_shift_days(table)._jdf.queryExecution().executedPlan().toString()
+    assert len(re.findall(r"\bSort \[", plan)) == 1

@@ -19,8 +19,9 @@ def balance_shift_days(transactions: DataFrame) -> DataFrame:
     """
     daily = customer_daily_net_flow(transactions).where("txn_date IS NOT NULL").select("customer_id", "txn_date", "net")
     wide = lambda c: F.col(c).cast("decimal(38,0)")
-    account = Window.partitionBy("customer_id")
-    ordered = account.orderBy("txn_date")
+    ordered = Window.partitionBy("customer_id").orderBy("txn_date")
+    # All of an account's days, in the order that the running sum needs: they are sorted once.
+    account = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     days = daily.select(
         "customer_id",
         "txn_date",
@@ -32,10 +33,13 @@ def balance_shift_days(transactions: DataFrame) -> DataFrame:
         F.lead("txn_date").over(ordered).alias("next_day"),
     ).where("next_day IS NOT NULL")
     # Days up to and including the active day, and up to the day before the next one.
-    ends = F.explode(F.array(F.datediff("txn_date", "first_day") + 1, F.datediff("next_day", "first_day"))).alias("before")
-    marks = days.select("*", ends).withColumn("strayed", F.abs(F.col("days") * F.col("so_far") - F.col("before") * F.col("total")))
-    furthest = F.max_by(F.struct("before", "so_far", "strayed"), F.struct("strayed", -F.col("before"))).alias("at")
-    found = marks.groupBy("customer_id", "first_day", "days", "total", "squares").agg(furthest)
+    ends = (F.datediff("txn_date", "first_day") + 1, F.datediff("next_day", "first_day"))
+    strayed = lambda before: F.abs(F.col("days") * F.col("so_far") - before * F.col("total"))
+    marks = [F.struct(strayed(b).alias("strayed"), (-b).alias("sooner"), b.alias("before"), "so_far") for b in ends]
+    furthest = F.max(F.greatest(*marks)).alias("at")
+    # Grouped by the account alone, the days stay in the order they have.
+    same = [F.first(c).alias(c) for c in ("first_day", "days", "total", "squares")]
+    found = days.groupBy("customer_id").agg(*same, furthest)
     spread = (wide("days") * F.col("squares") - wide("total") * wide("total")).cast("double")
     after = (F.col("total") - F.col("at.so_far")) / (F.col("days") - F.col("at.before"))
     return found.where(spread > 0).select(
