@@ -78,3 +78,16 @@ def test_sequences_equal_a_search_through_all_visits(spark, window):
     tables = spark.createDataFrame(rows, "customer_id string, order_date date, product_id long"), spark.createDataFrame(menu, "product_id long, product_name string")
     got = visit_sequences(*tables, window_days=window)
     assert {tuple(r) for r in got.collect()} == expected and (window == 1 or expected)
+
+
+def test_frequent_customers_count_once_and_only_counts_leave_a_task(spark, monkeypatch):
+    """Three made-up customers; two of them come more often than fits in one part."""
+    rows = [(c, DAY(2024, 1, 1) + dt.timedelta(d), d % 3) for c, days in (("c1", 20), ("c2", 9), ("c3", 4)) for d in range(days)]
+    tables = spark.createDataFrame(rows, "customer_id string, order_date date, product_id long"), spark.createDataFrame([(0, "a"), (1, "b"), (2, "c")], "product_id long, product_name string")
+    whole = visit_sequences(*tables)
+    expected = {tuple(r) for r in whole.collect()}
+    assert ("a", "b", "c", 3, 3, 1.0) in expected and ("a", "a", "b", 2, 3, 2 / 3) in expected
+    monkeypatch.setattr("tillroll.plans.sequences.VISITS_AT_ONCE", 4)
+    assert {tuple(r) for r in visit_sequences(*tables).collect()} == expected
+    # Sorting visits by customer would hold all visits of a task, and what follows each of them.
+    assert "Sort [customer_id" not in whole._jdf.queryExecution().executedPlan().toString()
