@@ -17,6 +17,7 @@ from tillroll.sources import read_table
 from tillroll.reference import reference_sql
 from tillroll.sources.batches import read_current
 from tillroll.sources.dataset import table_path
+from tillroll.streaming import feeds
 from tillroll.streaming import ledger as ledger_streams
 from tillroll.streaming import purchases as purchase_streams
 from tillroll.streaming.feeds import run_to_end, table_stream
@@ -188,3 +189,30 @@ def test_overdraft_alerts_in_batches_equal_those_at_once(spark, data_root, tmp_p
     run_in_two_sessions(spark, feed_dir, parts, start_jobs)
     at_once = duck_connection(src).sql(reference_sql("stream_overdraft_alerts")).fetchall()
     assert duck_bag(ledger_streams.read_overdraft_alerts(spark, scratch).collect()) == duck_bag(at_once)
+
+
+def test_busy_account_meets_its_stored_balance_in_many_tasks(spark):
+    versions = spark.range(1000).selectExpr(
+        "1L AS customer_id", "id AS txn_id", "array(named_struct('loaded_at', timestamp_seconds(id * 86400), 'amount', 1L)) AS versions"
+    )
+    before = spark.sql("SELECT 1L AS customer_id, timestamp_seconds(10 * 86400) AS loaded_at, 5L AS balance")
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # as within a stream
+    try:
+        steps = ledger_streams.new_steps(ledger_streams.balance_steps(versions), before)
+        rows = [r["count"] for r in steps.where("brought = 5").groupBy(F.spark_partition_id()).count().collect()]
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    assert sum(rows) == 989
+    assert max(rows) < 400
+
+
+def test_stream_has_as_many_parts_as_its_backlog_needs(spark, data_root, scratch, monkeypatch):
+    src = os.path.join(data_root, "odd")
+    monkeypatch.setattr(feeds, "PART_BYTES", -(-os.path.getsize(table_path(src, "customer_transactions")) // 20))
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    with feeds.parts_for_backlog(spark, src, "customer_transactions"):
+        running = ledger_streams.start_transactions_dedup(table_stream(spark, src, "customer_transactions"), scratch)
+    run_to_end(*running)
+    assert running[0].lastProgress["stateOperators"][0]["numShufflePartitions"] == 20
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before

@@ -41,7 +41,7 @@ from tillroll.sources.tables import output_root
 from tillroll.streaming import dormancy, redemptions
 from tillroll.streaming import ledger as ledger_streams
 from tillroll.streaming import purchases as purchase_streams
-from tillroll.streaming.feeds import run_to_end, table_stream
+from tillroll.streaming.feeds import parts_for_backlog, run_to_end, table_stream
 
 
 def _sales(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -602,7 +602,9 @@ def stream_monthly_closing_balance(spark: SparkSession, data_dir: str) -> DataFr
 def stream_overdraft_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """An alert for each time an account became overdrawn, in the order the ledger rows were loaded."""
     out = _stream_dir(spark, data_dir)
-    run_to_end(*ledger_streams.start_overdraft_alerts(spark, table_stream(spark, data_dir, "customer_transactions"), out))
+    with parts_for_backlog(spark, data_dir, "customer_transactions"):
+        running = ledger_streams.start_overdraft_alerts(spark, table_stream(spark, data_dir, "customer_transactions"), out)
+    run_to_end(*running)
     return ledger_streams.read_overdraft_alerts(spark, out)
 
 

@@ -13,6 +13,9 @@ from tillroll.session import STATE_STORE
 from tillroll.sources.dataset import table_path
 from tillroll.sources.schemas import SCHEMAS
 
+# Compressed bytes of a feed's files for each part of a stream: about half a million ledger rows.
+PART_BYTES = 8 << 20
+
 
 def table_stream(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Files of table ``name`` as a stream, oldest first, read with the declared schema.
@@ -55,6 +58,25 @@ def state_on_disk(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(setting, before) if before else spark.conf.unset(setting)
 
 
+@contextmanager
+def parts_for_backlog(spark: SparkSession, data_dir: str, name: str) -> Iterator[None]:
+    """Streams started inside work in as many parts as table ``name`` needs to keep each small.
+
+    Spark cuts a stream's state and batches into ``spark.sql.shuffle.partitions`` parts, whatever
+    their size, and keeps to the number that the stream first started with.
+    """
+    setting = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(setting)
+    path = spark._jvm.org.apache.hadoop.fs.Path(table_path(data_dir, name))
+    fs = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    waiting = fs.getContentSummary(path).getLength() if fs.exists(path) else 0
+    spark.conf.set(setting, str(max(int(before), -(-waiting // PART_BYTES))))
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def run_to_end(*queries: StreamingQuery) -> None:
     """Wait for caught-up streams to finish, raising the first failure."""
     for query in queries:

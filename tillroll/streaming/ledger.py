@@ -82,36 +82,48 @@ def start_overdraft_alerts(
     the few versions of each transaction; a table of balances carries over from batch to batch.
     """
     amount = F.when(F.col("txn_date").isNotNull(), signed_amount(credit_types, debit_types))
-    version = F.struct("loaded_at", F.coalesce(amount, F.lit(0)).alias("amount"))
-    versions = stream.groupBy("customer_id", "txn_id").agg(F.sort_array(F.collect_set(version)).alias("versions"))
+    version = F.struct("loaded_at", F.coalesce(amount, F.lit(0)).alias("amount")).alias("version")
+    # Dealt first: hardly any row has a copy to fold before, and a file's share of rows can be large.
+    dealt = stream.select("customer_id", "txn_id", version).repartition("customer_id", "txn_id")
+    versions = dealt.groupBy("customer_id", "txn_id").agg(F.sort_array(F.collect_set("version")).alias("versions"))
     balance_dir = f"{out_dir}/overdraft_balances"
 
     def apply(changed: DataFrame, batch_id: int) -> None:
-        changed = changed.persist()
+        found = balance_steps(changed).persist()
         before = read_current(spark, balance_dir, ["customer_id"], upto=batch_id - 1)
         if before is None:
             before = spark.createDataFrame([], "customer_id long, loaded_at timestamp, balance long")
-        before = before.select("customer_id", F.col("loaded_at").alias("seen_until"), F.col("balance").alias("brought"))
-        steps = balance_steps(changed.join(before, "customer_id", "left"))
+        steps = new_steps(found, before)
         write_batch(overdrafts(steps), f"{out_dir}/overdraft_alerts", batch_id)
         balances = steps.groupBy("customer_id").agg(
             F.max("loaded_at").alias("loaded_at"), (F.sum("step") + F.max("brought")).alias("balance")
         )
         write_batch(balances, balance_dir, batch_id, ["customer_id"])
-        changed.unpersist()
+        found.unpersist()
 
     writer = versions.writeStream.outputMode("update").foreachBatch(apply)
     return [start(writer, f"{out_dir}/_checkpoints/overdraft_alerts", until_caught_up)]
 
 
 def balance_steps(changed: DataFrame) -> DataFrame:
-    """(customer_id, loaded_at, brought, step): how much each new load time moves a customer's balance."""
-    each = changed.select("customer_id", "seen_until", "brought", "versions", F.posexplode("versions").alias("at", "version"))
+    """(customer_id, day, loaded_at, step): how much each load time moves a customer's balance.
+
+    Rows are dealt by customer and day, as all later steps need them, so a busy account spreads over tasks.
+    """
+    each = changed.select("customer_id", "versions", F.posexplode("versions").alias("at", "version"))
     replaced = F.when(F.col("at") > 0, F.expr("versions[at - 1].amount")).otherwise(0)
-    new = each.where("seen_until IS NULL OR version.loaded_at > seen_until")
-    return new.groupBy("customer_id", "version.loaded_at").agg(
-        F.coalesce(F.max("brought"), F.lit(0)).alias("brought"), F.sum(F.col("version.amount") - replaced).alias("step")
-    )
+    each = each.select("customer_id", "version.loaded_at", (F.col("version.amount") - replaced).alias("step"))
+    dealt = each.withColumn("day", utc_date("loaded_at")).repartition("customer_id", "day")
+    return dealt.groupBy("customer_id", "day", "loaded_at").agg(F.sum("step").alias("step"))
+
+
+def new_steps(steps: DataFrame, before: DataFrame) -> DataFrame:
+    """The steps after the load time up to which ``before`` has a customer's balance, with that balance as ``brought``."""
+    before = before.select("customer_id", F.col("loaded_at").alias("seen_until"), F.col("balance").alias("brought"))
+    # One row a day, not one a step, meets the customer's balance.
+    days = steps.select("customer_id", "day").distinct().join(before, "customer_id")
+    new = steps.join(days, ["customer_id", "day"], "left").where("seen_until IS NULL OR loaded_at > seen_until")
+    return new.select("customer_id", "day", "loaded_at", "step", F.coalesce("brought", F.lit(0)).alias("brought"))
 
 
 def overdrafts(steps: DataFrame) -> DataFrame:
@@ -119,7 +131,6 @@ def overdrafts(steps: DataFrame) -> DataFrame:
 
     Running sums are taken within each day and over the days, so a busy account spreads over tasks.
     """
-    steps = steps.withColumn("day", utc_date("loaded_at"))
     past = Window.partitionBy("customer_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
     days = steps.groupBy("customer_id", "day").agg(F.sum("step").alias("moved"))
     days = days.select("customer_id", "day", F.coalesce(F.sum("moved").over(past), F.lit(0)).alias("earlier"))
