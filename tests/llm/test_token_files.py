@@ -42,6 +42,21 @@ def test_word_by_word_equals_whole_text():
         assert a.tolist() == b, repr(text)
 
 
+def test_plain_words_with_signs_and_line_ends_need_no_run_through_the_library(monkeypatch):
+    rng = random.Random(5)
+    signs = ["", ".", "&&&", "?!", "***", "$$$", "--", "_", '"', ")."]
+    word = lambda: "".join(rng.choice("abcdeéüñTHS") for _ in range(rng.randint(1, 9))) + rng.choice(signs)
+    batch = [" ".join(word() + rng.choice(["", "\n" + word()]) for _ in range(rng.randint(2, 40))) for _ in range(500)]
+    library = Tokenizer.from_file(PATH)
+    with open(PATH, encoding="utf-8") as file:
+        own = WordTokenizer(file.read())
+    runs, whole = [], own._whole
+    monkeypatch.setattr(own, "_whole", lambda texts: runs.extend(t for t in texts if t.count(" ") > 1) or whole(texts))
+    for text, ids in zip(batch, own.encode(batch), strict=True):
+        assert ids.tolist() == library.encode(text, add_special_tokens=False).ids, repr(text)
+    assert not runs
+
+
 def test_files_hold_every_document_in_order(spark, monkeypatch, data_root):
     docs = spark.read.parquet(f"{data_root}/odd/documents.parquet")
     rows = sorted((r.doc_id, r.text or "") for r in docs.select("doc_id", "text").collect())

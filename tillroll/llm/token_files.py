@@ -10,6 +10,7 @@ document.
 from __future__ import annotations
 
 import re
+import string
 import zlib
 from array import array
 from collections.abc import Iterator
@@ -44,9 +45,11 @@ SCHEMA = (
 
 # Characters that the tokenizer's split pattern, or Python, takes for white space.
 _SPACES = [chr(c) for c in range(0x3001) if chr(c).isspace()]
-_AFTER_SPACE = [c + " " for c in _SPACES]
+_AFTER_SPACE = f"[{''.join(rf'\x{{{ord(c):x}}}' for c in _SPACES)}] "
 _CUT = re.compile(r"(?<!\s) ")
-_STOPS = ".,;:!?"
+# An apostrophe may belong to the letters around it.
+_STOPS = string.punctuation.replace("'", "")
+KNOWN_STOPS = 10_000
 _LATIN_END = "\u0250"
 # Byte-level vocabularies write a byte as a visible character: itself, or one from U+0100 on.
 _VISIBLE = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
@@ -54,6 +57,10 @@ SPACE = "\u0120"
 _BYTE_SIGNS = {b: 0x100 + i for i, b in enumerate(b for b in range(256) if b not in _VISIBLE)}
 
 
+def _latin(word: str) -> bool:
+    return word.isalpha() and (word.isascii() or max(word) < _LATIN_END)
+
+
 class WordTokenizer:
     """Byte-level BPE with a memory of words.
 
@@ -83,21 +90,35 @@ class WordTokenizer:
         return array(self.code, [t.id for t in self.library.model.tokenize(piece)]).tobytes()
 
     def _stops(self, stops: str) -> bytes:
+        """The ids of signs, with or without a line end, that follow a letter."""
         if stops not in self.stops:
-            self.stops[stops] = self._token_ids(stops)
+            if len(self.stops) >= KNOWN_STOPS:
+                self.stops = {}
+            self.stops[stops] = self._whole(["a" + stops])[0][1:].tobytes()
         return self.stops[stops]
 
+    def _over_line_end(self, word: str) -> bytes | None:
+        """The ids of two words of Latin letters with a line end between them; None for all else."""
+        first, _, second = word.partition("\n")
+        before, after = first.rstrip(_STOPS), second.rstrip(_STOPS)
+        if not (_latin(before) and _latin(after)):
+            return None
+        ids = self.known.get(before) or self._token_ids(before, before=SPACE)
+        return ids + self._stops(first[len(before) :] + "\n") + self._token_ids(after) + self._stops(second[len(after) :])
+
     def _learn(self, words: list[str]) -> None:
         """Encode new words: a word of Latin letters by itself, most others in long runs that are cut by the tokens' lengths."""
         rest = []
         for word in words:
             letters = word.rstrip(_STOPS)
-            if letters.isalpha() and max(letters) < _LATIN_END:
+            if _latin(letters):
                 # No split pattern divides such a word, nor joins it to the stops after it.
                 ids = self.known.get(letters) or self._token_ids(letters, before=SPACE)
                 self.known[letters] = ids
                 if letters != word:
                     self.known[word] = ids + self._stops(word[len(letters) :])
+            elif ids := self._over_line_end(word):
+                self.known[word] = ids
             else:
                 rest.append(word)
         alone = [w for w in rest if w.startswith("\0 ") or not w or w[-1].isspace()]
@@ -135,7 +156,8 @@ class WordTokenizer:
         whole = [i for i, text in enumerate(batch) if any(t in text for t in self.added)]
         for i, ids in zip(whole, self._whole([batch[i] for i in whole]), strict=True):
             out[i] = ids
-        odd = [i for i, text in enumerate(batch) if out[i] is None and any(c in text for c in _AFTER_SPACE)]
+        spaced = pc.match_substring_regex(pa.array(batch, pa.string()), _AFTER_SPACE).to_pylist()
+        odd = [i for i, found in enumerate(spaced) if found and out[i] is None]
         cut = {i: _CUT.split(batch[i]) for i in odd}
         even = [i for i in range(len(batch)) if out[i] is None and i not in cut]
         tails = [batch[i].partition(" ")[1:] for i in even]
